@@ -104,3 +104,48 @@ def test_matches_reference_sql(spark, name, folder_name):
     folder = os.path.join(data_root(), folder_name)
     job, sql = CASES[name]
     assert_same_rows(job(spark, folder), duck_for(folder), sql)
+
+
+def _more_cases():
+    from clickreef.plans import activity, cleaning, journeys
+
+    return {
+        "handle_missing_values": (cleaning.handle_missing_values, cleaning.HANDLE_MISSING_VALUES_SQL),
+        "standardize_event_names": (cleaning.standardize_event_names, cleaning.STANDARDIZE_EVENT_NAMES_SQL),
+        "deduplicate_events": (cleaning.deduplicate_events, cleaning.DEDUPLICATE_EVENTS_SQL),
+        "clean_events": (cleaning.clean_events, cleaning.CLEAN_EVENTS_SQL),
+        "daily_traffic": (activity.daily_traffic, activity.DAILY_TRAFFIC_SQL),
+        "visit_durations": (activity.visit_durations, activity.VISIT_DURATIONS_SQL),
+        "time_to_purchase": (activity.time_to_purchase, activity.TIME_TO_PURCHASE_SQL),
+        "peak_activity": (activity.peak_activity, activity.PEAK_ACTIVITY_SQL),
+        "late_arrival_report": (activity.late_arrival_report, activity.LATE_ARRIVAL_REPORT_SQL),
+        "user_activity_summary": (activity.user_activity_summary, activity.USER_ACTIVITY_SUMMARY_SQL),
+        "weekly_cohort_retention": (activity.weekly_cohort_retention, activity.WEEKLY_COHORT_RETENTION_SQL),
+        "user_segment_profile": (activity.user_segment_profile, activity.USER_SEGMENT_PROFILE_SQL),
+        "multi_user_visits": (activity.multi_user_visits, activity.MULTI_USER_VISITS_SQL),
+        "orphan_event_report": (activity.orphan_event_report, activity.ORPHAN_EVENT_REPORT_SQL),
+        "event_campaign_attribution": (
+            activity.event_campaign_attribution,
+            activity.EVENT_CAMPAIGN_ATTRIBUTION_SQL,
+        ),
+        "common_event_sequences": (journeys.common_event_sequences, journeys.COMMON_EVENT_SEQUENCES_SQL),
+        "top_navigation_paths": (journeys.top_navigation_paths, journeys.TOP_NAVIGATION_PATHS_SQL),
+        "section_flow": (journeys.section_flow, journeys.SECTION_FLOW_SQL),
+        "page_drop_off": (journeys.page_drop_off, journeys.PAGE_DROP_OFF_SQL),
+        "product_pairs_in_cart": (journeys.product_pairs_in_cart, journeys.PRODUCT_PAIRS_IN_CART_SQL),
+    }
+
+
+MORE_CASES = _more_cases()
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+def test_more_matches_reference_sql(spark, name, folder_name):
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), folder_name)
+    job, sql = MORE_CASES[name]
+    assert_same_rows(job(spark, folder), duck_for(folder), sql)

@@ -102,26 +102,59 @@ def visit_summary(cs: Clickstream) -> DataFrame:
     return _finish(per_user, cs, inclusive=False)
 
 
-def visit_summary_corrected(cs: Clickstream, events: DataFrame | None = None) -> DataFrame:
-    """One row per non-NULL visit with its lowest user, keeping unknown cookies.
-
-    Every event row counts once; ``page_views`` counts Page View rows only; the
-    campaign is the lowest one whose days include the start date.
+def visit_state(cs: Clickstream, events: DataFrame | None = None, by=()) -> DataFrame:
+    """Mergeable per-visit state of the corrected summary, before rendering.
+
+    Columns: ``by`` keys, ``visit_id``, ``user_id`` (lowest so far),
+    ``visit_start_time``, the five counts and ``cart`` (unsorted (time, id,
+    page) entries). States of the same visit merge with
+    :func:`merge_visit_states`. ``by`` adds grouping columns of ``events``,
+    e.g. an arrival day, to build many independent partial states at once.
     """
     v = cs.vocabulary
     src = events if events is not None else cs.events
+    keys = [*by, "visit_id"]
     events = src.select(
-        "event_id", "visit_id", "cookie_id", "page_id", "event_type", "event_time"
+        *by, "event_id", "visit_id", "cookie_id", "page_id", "event_type", "event_time"
     ).filter(F.col("visit_id").isNotNull())
     joined = with_pages(with_event_names(events, cs.event_types), cs.pages)
-    partials = _partials(joined, v, _name_is(v.page_view), ["visit_id", "cookie_id"])
+    partials = _partials(joined, v, _name_is(v.page_view), [*keys, "cookie_id"])
     users = lowest_user_per_cookie(cs.users)
-    per_visit = _combine(
+    return _combine(
         partials.join(users, "cookie_id", "left"),
-        ["visit_id"],
+        keys,
         extra=[F.min("user_id").alias("user_id")],
     )
-    return _finish(per_visit, cs, inclusive=True)
+
+
+VISIT_COUNTS = ["page_views", "cart_adds", "purchase", "impressions", "click"]
+
+
+STATE_COLUMNS = ["visit_id", "user_id", "visit_start_time", *VISIT_COUNTS, "cart"]
+
+
+def merge_visit_states(*states: DataFrame) -> DataFrame:
+    """Combine visit states by ``visit_id``: sums, minimums and concatenated carts."""
+    union = states[0].select(*STATE_COLUMNS)
+    for s in states[1:]:
+        union = union.unionByName(s.select(*STATE_COLUMNS))
+    return _combine(union, ["visit_id"], extra=[F.min("user_id").alias("user_id")]).select(
+        *STATE_COLUMNS
+    )
+
+
+def render_visit_state(state: DataFrame, cs: Clickstream) -> DataFrame:
+    """Visit summary rows from visit state: inclusive campaign days, rendered cart."""
+    return _finish(state, cs, inclusive=True)
+
+
+def visit_summary_corrected(cs: Clickstream, events: DataFrame | None = None) -> DataFrame:
+    """One row per non-NULL visit with its lowest user, keeping unknown cookies.
+
+    Every event row counts once; ``page_views`` counts Page View rows only; the
+    campaign is the lowest one whose days include the start date.
+    """
+    return render_visit_state(visit_state(cs, events), cs)
 
 
 def lowest_user_per_cookie(users: DataFrame) -> DataFrame:

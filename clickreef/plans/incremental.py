@@ -42,7 +42,12 @@ def validate_events(events: DataFrame, event_types: DataFrame, pages: DataFrame)
 
 
 def run_ingest(
-    spark: SparkSession, cs: Clickstream, source_folder: str, out: str, once: bool = True
+    spark: SparkSession,
+    cs: Clickstream,
+    source_folder: str,
+    out: str,
+    once: bool = True,
+    file_name: str = "site_events.parquet",
 ):
     """Land events from ``source_folder`` into ``out/events`` partitioned by event date.
 
@@ -52,7 +57,7 @@ def run_ingest(
     any point and restarted stores every input row exactly as often as it
     occurs. Repeated rows are kept.
     """
-    stream = read_event_stream(spark, source_folder)
+    stream = read_event_stream(spark, source_folder, file_name=file_name)
     checked = validate_events(stream, cs.event_types, cs.pages)
     valid = checked.filter(F.col("reason").isNull()).select(
         *EVENT_COLUMNS, F.to_date("event_time").alias("event_date")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import date, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,32 +96,44 @@ class VisitSummaryStore:
 
     Merge-on-read: each batch is reduced to mergeable per-visit state (sums,
     minimums, unsorted cart entries) and written to its own partition
-    ``root/partials/received_day=<day>``; a marker ``root/_applied/<day>``,
-    written after the partition, commits it. The stored table is the merge by
-    ``visit_id`` of the compacted base and every committed partition, so a
-    batch costs a write of its own size, not a rewrite of the whole table.
+    ``root/partials/received_day=<day>``. A commit record listing the applied
+    days is written after the partitions (``root/_applied``), so the stored
+    table -- the merge by ``visit_id`` of the compacted base and every
+    committed partition -- never sees half a batch. A batch costs a write of
+    its own size, not a rewrite of the whole table.
 
     Re-applying a committed batch is a no-op; a batch interrupted before its
-    marker is simply written again (the partition is overwritten, never
+    commit record is written again (its partition is overwritten, never
     appended). :meth:`compact` folds committed partitions into a new base.
+    All bookkeeping goes through Spark, so ``root`` may be on any file system
+    Spark writes to.
     """
 
     def __init__(self, spark: SparkSession, cs: Clickstream, root: str):
         self.spark, self.cs, self.root = spark, cs, root
         self._applied_dir = os.path.join(root, "_applied")
+        self._compacted_dir = os.path.join(root, "_compacted")
         self._partials = os.path.join(root, "partials")
         self._bases = os.path.join(root, "base")
 
-    def applied_days(self) -> list[date]:
-        if not os.path.isdir(self._applied_dir):
+    def _records(self, folder: str) -> list[date]:
+        try:
+            df = self.spark.read.option("recursiveFileLookup", "true").schema("day date").json(folder)
+            return sorted(r["day"] for r in df.distinct().collect())
+        except AnalysisException:
             return []
-        return sorted(date.fromisoformat(n) for n in os.listdir(self._applied_dir))
+
+    def _record(self, folder: str, days: list[date]) -> None:
+        key = f"{days[0].isoformat()}_{days[-1].isoformat()}_{len(days)}"
+        rows = self.spark.createDataFrame([(d,) for d in days], "day date")
+        rows.coalesce(1).write.mode("overwrite").json(os.path.join(folder, key))
+
+    def applied_days(self) -> list[date]:
+        return self._records(self._applied_dir)
 
     def _base_day(self) -> date | None:
-        if not os.path.isdir(self._bases):
-            return None
-        done = [n for n in os.listdir(self._bases) if os.path.exists(os.path.join(self._bases, n, "_SUCCESS"))]
-        return max((date.fromisoformat(n.split("=", 1)[1]) for n in done), default=None)
+        days = self._records(self._compacted_dir)
+        return days[-1] if days else None
 
     def state(self) -> DataFrame | None:
         """Merged visit state over the base and every committed partition after it."""
@@ -143,25 +156,20 @@ class VisitSummaryStore:
         """The stored visit summary after the newest applied batch."""
         return visits.render_visit_state(self.state(), self.cs)
 
-    def _commit(self, day: date) -> None:
-        os.makedirs(self._applied_dir, exist_ok=True)
-        with open(os.path.join(self._applied_dir, day.isoformat()), "w") as f:
-            f.write("applied\n")
-
     def apply(self, day: date, batch: DataFrame) -> bool:
         """Merge the events received on ``day`` into the stored summary."""
         if day in self.applied_days():
             return False
         partial = visits.visit_state(self.cs, batch).withColumn("received_day", F.lit(day))
         self._write_partials(partial)
-        self._commit(day)
+        self._record(self._applied_dir, [day])
         return True
 
     def apply_backlog(self, events: DataFrame, days: list[date]) -> list[date]:
         """Apply many pending daily batches with one pass over ``events``.
 
         Every day's partial state is computed in the same job and written to
-        its own partition; markers follow in day order.
+        its own partition; one commit record then lists all of them.
         """
         todo = sorted(set(days) - set(self.applied_days()))
         if not todo:
@@ -170,8 +178,7 @@ class VisitSummaryStore:
             F.col("received_day").isin([F.lit(d) for d in todo])
         )
         self._write_partials(visits.visit_state(self.cs, keyed, by=["received_day"]))
-        for day in todo:
-            self._commit(day)
+        self._record(self._applied_dir, todo)
         return todo
 
     def _write_partials(self, partial: DataFrame) -> None:
@@ -189,6 +196,7 @@ class VisitSummaryStore:
             return None
         upto = applied[-1]
         self.state().write.mode("overwrite").parquet(os.path.join(self._bases, f"upto={upto.isoformat()}"))
+        self._record(self._compacted_dir, [upto])
         return upto
 
 

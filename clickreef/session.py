@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "clickreef") -> SparkSession:
@@ -42,3 +42,13 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), "clickreef-runs", job, uuid.uuid4().hex)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut ``df``'s lineage by writing it to the shared checkpoint folder.
+
+    Used before iterative work (model fitting) so that a lost executor
+    recomputes from the checkpoint, not from the whole join chain.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickreef.functions.text import is_blank
 from clickreef.model import EVENT_COLUMNS, Clickstream
 from clickreef.operators import visits
+from clickreef.plans import visits as plan_visits
 from clickreef.session import run_folder
 from clickreef.sources.tables import load_clickstream
 from clickreef.streaming.events import read_event_stream
@@ -231,3 +232,18 @@ def run_upsert(spark: SparkSession, cs: Clickstream, root: str, days: list[date]
 def visit_summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
     cs = load_clickstream(spark, folder)
     return run_upsert(spark, cs, run_folder(spark, "visit_summary_upsert"))
+
+
+# ----------------------------------------------------------- reference SQL
+
+VISIT_SUMMARY_UPSERT_SQL = plan_visits.VISIT_SUMMARY_CORRECTED_SQL
+
+INGEST_SITE_EVENTS_SQL = """
+SELECT e.*, CAST(e.event_time AS DATE) AS event_date
+FROM site_events e
+WHERE NOT regexp_full_match(coalesce(e.visit_id, ''), '[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]*')
+  AND NOT regexp_full_match(coalesce(e.cookie_id, ''), '[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]*')
+  AND e.event_time IS NOT NULL
+  AND e.event_type IN (SELECT event_type FROM event_types)
+  AND e.page_id IN (SELECT page_id FROM page_hierarchy)
+"""

@@ -153,3 +153,21 @@ ENRICHED_EVENTS_CORRECTED_SQL = _ENRICHED_SELECT + (
     "LEFT JOIN campaigns c ON c.products = p.product_id"
     " AND CAST(e.event_time AS DATE) BETWEEN c.start_date AND c.end_date"
 )
+
+
+def _build_counts_sql() -> str:
+    from clickreef.plans import funnels, visits
+
+    parts = {
+        "enriched_events": ENRICHED_EVENTS_SQL,
+        "product_funnel": funnels.PRODUCT_FUNNEL_SQL,
+        "category_funnel": funnels.CATEGORY_FUNNEL_SQL,
+        "visit_summary": visits.VISIT_SUMMARY_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql}) t"
+        for name, sql in parts.items()
+    )
+
+
+BUILD_CLICKSTREAM_TABLES_SQL = _build_counts_sql()

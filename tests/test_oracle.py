@@ -149,3 +149,40 @@ def test_more_matches_reference_sql(spark, name, folder_name):
     folder = os.path.join(data_root(), folder_name)
     job, sql = MORE_CASES[name]
     assert_same_rows(job(spark, folder), duck_for(folder), sql)
+
+
+def _stream_cases():
+    from clickreef.plans import incremental, streams
+
+    return {
+        "ingest_site_events": (incremental.ingest_site_events, incremental.INGEST_SITE_EVENTS_SQL),
+        "visit_summary_upsert": (incremental.visit_summary_upsert, incremental.VISIT_SUMMARY_UPSERT_SQL),
+        "build_clickstream_tables": (tables.build_clickstream_tables, tables.BUILD_CLICKSTREAM_TABLES_SQL),
+        "stream_enriched_events": (streams.stream_enriched_events, streams.STREAM_ENRICHED_EVENTS_SQL),
+        "stream_dedupe_events": (streams.stream_dedupe_events, streams.STREAM_DEDUPE_EVENTS_SQL),
+        "stream_hourly_event_counts": (
+            streams.stream_hourly_event_counts,
+            streams.STREAM_HOURLY_EVENT_COUNTS_SQL,
+        ),
+        "stream_visit_summary": (streams.stream_visit_summary, streams.STREAM_VISIT_SUMMARY_SQL),
+        "stream_product_funnel": (streams.stream_product_funnel, streams.STREAM_PRODUCT_FUNNEL_SQL),
+        "stream_campaign_visit_counts": (
+            streams.stream_campaign_visit_counts,
+            streams.STREAM_CAMPAIGN_VISIT_COUNTS_SQL,
+        ),
+    }
+
+
+STREAM_CASES = _stream_cases()
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_jobs_with_storage_match_reference_sql(spark, name, folder_name):
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), folder_name)
+    job, sql = STREAM_CASES[name]
+    assert_same_rows(job(spark, folder), duck_for(folder), sql)

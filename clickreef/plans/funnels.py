@@ -9,7 +9,6 @@ in DuckDB to check the Spark plans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickreef.operators import funnel, reports
 from clickreef.sources.tables import load_clickstream

@@ -20,6 +20,7 @@ from clickreef.operators import funnel, visits
 from clickreef.operators.enrich import enriched_events
 from clickreef.plans import incremental
 from clickreef.sources.tables import load_clickstream
+from clickreef.streaming import deltas
 from clickreef.streaming import events as st
 from tests.conftest import rows_of_spark
 
@@ -119,16 +120,16 @@ def test_visit_summary_stream_equals_corrected_summary(spark, cs, stream_source)
 
 def test_product_funnel_stream_equals_corrected_funnel(spark, cs, stream_source):
     out = tempfile.mkdtemp(prefix="clickreef-out-")
-    st.run_product_funnel_stream(_stream(spark, stream_source), cs, out, os.path.join(out, "_c"))
-    got = st.latest_funnel(out, spark)
+    result = deltas.run_funnel_delta_stream(_stream(spark, stream_source), cs, out, os.path.join(out, "_c"))
+    got = result.latest()
     want = funnel.product_funnel(cs.with_events(_first_arrivals(cs)), corrected=True)
     _same(got.select(*want.columns), want)
 
 
 def test_campaign_counts_stream_equals_counts_of_corrected_summary(spark, cs, stream_source):
     out = tempfile.mkdtemp(prefix="clickreef-out-")
-    st.run_campaign_counts_stream(_stream(spark, stream_source), cs, out, os.path.join(out, "_c"))
-    got = st.latest_counts(out, spark)
+    result = deltas.run_campaign_delta_stream(_stream(spark, stream_source), cs, out, os.path.join(out, "_c"))
+    got = deltas.without_empty_rows(result.latest(), "visits")
     want = st.campaign_visit_counts(visits.visit_summary_corrected(cs, _first_arrivals(cs)))
     _same(got.select(*want.columns), want)
 

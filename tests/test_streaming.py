@@ -110,9 +110,13 @@ def test_hourly_counts_stream_with_tail_equals_batch_counts(spark, cs, stream_so
     assert written.count() > 0
 
 
-def test_visit_summary_stream_equals_corrected_summary(spark, cs, stream_source):
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_visit_summary_stream_equals_corrected_summary(spark, cs, stream_source, compact_every):
     out = tempfile.mkdtemp(prefix="clickreef-out-")
-    st.run_visit_summary_stream(_stream(spark, stream_source), cs, os.path.join(out, "v"), os.path.join(out, "c"))
+    st.run_visit_summary_stream(
+        _stream(spark, stream_source), cs, os.path.join(out, "v"), os.path.join(out, "c"),
+        compact_every=compact_every,
+    )
     got = st.latest_rows(os.path.join(out, "v"), spark, ["visit_id"])
     want = visits.visit_summary_corrected(cs, _first_arrivals(cs))
     _same(got.select(*want.columns), want)

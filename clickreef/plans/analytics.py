@@ -20,13 +20,22 @@ def page_conversion_probability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_purchase_propensity(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, float]:
-    """Train, store the fitted model under ``out/model`` and report the held-out AUC."""
+    """Train, store the fitted model under ``out/model``, score the held-out visits
+    into ``out/scores`` and write the held-out area under the ROC curve to
+    ``out/metrics``."""
     scored, _ = models.visit_purchase_propensity(
         load_clickstream(spark, folder), model_path=os.path.join(out, "model")
     )
     sinks.replace_table(scored, os.path.join(out, "scores"))
     stored = spark.read.parquet(os.path.join(out, "scores"))
-    return stored, models.held_out_auc(stored)
+    auc = models.held_out_auc(stored)
+    metrics = stored.agg(
+        F.lit(auc).alias("area_under_roc"),
+        F.count("*").alias("scored_visits"),
+        F.sum("label").cast("bigint").alias("purchasing_visits"),
+    )
+    metrics.coalesce(1).write.mode("overwrite").json(os.path.join(out, "metrics"))
+    return stored, auc
 
 
 def visit_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,6 +155,8 @@ def test_propensity_beats_required_auc_on_later_visits(spark, sf001):
     assert auc >= 0.70
     assert scored.filter((F.col("purchase_probability") < 0) | (F.col("purchase_probability") > 1)).count() == 0
     assert os.path.isdir(os.path.join(out, "model"))
+    reported = spark.read.json(os.path.join(out, "metrics")).first()
+    assert abs(reported["area_under_roc"] - auc) < 1e-12
     feats = models.visit_features(load_clickstream(spark, sf001))
     later = feats.filter(F.col("visit_start") >= F.lit("2025-11-01").cast("timestamp_ntz")).count()
     assert scored.count() == later

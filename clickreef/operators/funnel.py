@@ -129,3 +129,46 @@ def product_funnel_by_campaign(cs: Clickstream) -> DataFrame:
         ["campaign", "page_name"],
         corrected=True,
     )
+
+
+def campaign_product_lift(cs: Clickstream) -> DataFrame:
+    """Per campaign and promoted product: cart and purchase rates inside the
+    campaign against visits that start on no campaign day.
+
+    A visit counts for a product when it has a row on one of the product's
+    pages; it carted when it added the product at least once, and bought when
+    it carted and purchased. Rates are percentages of those visits to two places.
+    """
+    from clickreef.functions.metrics import percent
+    from clickreef.operators.campaigns import attach_campaign
+
+    grain = visit_grain(cs, ["product_id"], require_known_type=False).filter(F.col("visit_id").isNotNull())
+    labelled = attach_campaign(grain, "visit_start", cs.campaigns, inclusive=True)
+    per_side = labelled.groupBy("campaign_id", "product_id").agg(
+        F.count("*").alias("visits"),
+        F.count_if(F.col("a") > 0).alias("carted"),
+        F.count_if((F.col("a") > 0) & F.col("purchased")).alias("bought"),
+    )
+    inside = per_side.filter(F.col("campaign_id").isNotNull())
+    outside = per_side.filter(F.col("campaign_id").isNull()).select(
+        "product_id",
+        F.col("visits").alias("out_visits"),
+        F.col("carted").alias("out_carted"),
+        F.col("bought").alias("out_bought"),
+    )
+    promoted = cs.campaigns.select(
+        "campaign_id", "campaign_name", F.col("products").alias("product_id")
+    ).distinct()
+    rows = promoted.join(inside, ["campaign_id", "product_id"], "left").join(outside, "product_id", "left")
+    counts = ["visits", "carted", "bought", "out_visits", "out_carted", "out_bought"]
+    rows = rows.fillna(0, counts)
+    return rows.select(
+        "campaign_id",
+        "campaign_name",
+        "product_id",
+        *[F.col(c).cast("bigint").alias(c) for c in counts],
+        percent("carted", "visits").alias("cart_rate"),
+        percent("out_carted", "out_visits").alias("out_cart_rate"),
+        percent("bought", "visits").alias("buy_rate"),
+        percent("out_bought", "out_visits").alias("out_buy_rate"),
+    )

@@ -281,3 +281,55 @@ JOIN attributed a ON s.visit_id = a.visit_id
 LEFT JOIN buyers b ON s.visit_id = b.visit_id
 GROUP BY a.campaign, s.page_name
 """
+
+
+def campaign_product_lift(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.campaign_product_lift(_cs(spark, folder))
+
+
+CAMPAIGN_PRODUCT_LIFT_SQL = """
+WITH starts AS (
+  SELECT visit_id, min(event_time) AS visit_start FROM site_events WHERE visit_id IS NOT NULL GROUP BY visit_id
+), windows AS (
+  SELECT DISTINCT campaign_id, campaign_name, start_date, end_date FROM campaigns
+), attributed AS (
+  SELECT s.visit_id, min(w.campaign_id) AS campaign_id
+  FROM starts s LEFT JOIN windows w ON CAST(s.visit_start AS DATE) BETWEEN w.start_date AND w.end_date
+  GROUP BY s.visit_id
+), buyers AS (
+  SELECT DISTINCT e.visit_id FROM site_events e JOIN event_types t ON e.event_type = t.event_type
+  WHERE t.event_name = 'Purchase' AND e.visit_id IS NOT NULL
+), grain AS (
+  SELECT e.visit_id, p.product_id,
+         count(*) FILTER (WHERE t.event_name = 'Add to Cart') AS a
+  FROM site_events e
+  JOIN page_hierarchy p ON e.page_id = p.page_id
+  LEFT JOIN event_types t ON e.event_type = t.event_type
+  WHERE e.visit_id IS NOT NULL AND p.product_id IS NOT NULL
+  GROUP BY e.visit_id, p.product_id
+), sides AS (
+  SELECT a.campaign_id, g.product_id, count(*) AS visits,
+         count(*) FILTER (WHERE g.a > 0) AS carted,
+         count(*) FILTER (WHERE g.a > 0 AND b.visit_id IS NOT NULL) AS bought
+  FROM grain g JOIN attributed a ON g.visit_id = a.visit_id
+  LEFT JOIN buyers b ON g.visit_id = b.visit_id
+  GROUP BY a.campaign_id, g.product_id
+), promoted AS (SELECT DISTINCT campaign_id, campaign_name, products AS product_id FROM campaigns),
+j AS (
+  SELECT pr.campaign_id, pr.campaign_name, pr.product_id,
+         coalesce(i.visits, 0) AS visits, coalesce(i.carted, 0) AS carted, coalesce(i.bought, 0) AS bought,
+         coalesce(o.visits, 0) AS out_visits, coalesce(o.carted, 0) AS out_carted, coalesce(o.bought, 0) AS out_bought
+  FROM promoted pr
+  LEFT JOIN sides i ON i.campaign_id = pr.campaign_id AND i.product_id = pr.product_id
+  LEFT JOIN sides o ON o.campaign_id IS NULL AND o.product_id = pr.product_id
+)
+SELECT campaign_id, campaign_name, product_id,
+       CAST(visits AS BIGINT) AS visits, CAST(carted AS BIGINT) AS carted, CAST(bought AS BIGINT) AS bought,
+       CAST(out_visits AS BIGINT) AS out_visits, CAST(out_carted AS BIGINT) AS out_carted,
+       CAST(out_bought AS BIGINT) AS out_bought,
+       CASE WHEN visits = 0 THEN NULL ELSE ((20000 * carted + visits) // (2 * visits)) / 100.0 END AS cart_rate,
+       CASE WHEN out_visits = 0 THEN NULL ELSE ((20000 * out_carted + out_visits) // (2 * out_visits)) / 100.0 END AS out_cart_rate,
+       CASE WHEN visits = 0 THEN NULL ELSE ((20000 * bought + visits) // (2 * visits)) / 100.0 END AS buy_rate,
+       CASE WHEN out_visits = 0 THEN NULL ELSE ((20000 * out_bought + out_visits) // (2 * out_visits)) / 100.0 END AS out_buy_rate
+FROM j
+"""

@@ -9,11 +9,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "clickreef") -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+def build_session(
+    master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "clickreef"
+) -> SparkSession:
+    """A session with adaptive execution on and the web UI off.
+
+    ``master=None`` keeps the master given by ``spark-submit`` or the cluster.
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
+        builder.appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

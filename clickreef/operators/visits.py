@@ -45,15 +45,23 @@ def render_cart(items: Column) -> Column:
 
 
 def _partials(joined: DataFrame, v: Vocabulary, views: Column, keys: list[str]) -> DataFrame:
-    return joined.groupBy(*keys).agg(
+    """Per ``keys``: start, the five counts and the cart entries, as two partial row sets.
+
+    Counts come from a hash aggregation over every row; cart entries from a
+    separate aggregation over Add to Cart rows only, so the object aggregate
+    that collects lists never sees the other rows. :func:`_combine` merges both.
+    """
+    counts = joined.groupBy(*keys).agg(
         F.min("event_time").alias("visit_start_time"),
         F.count_if(views).alias("page_views"),
         F.count_if(_name_is(v.add_to_cart)).alias("cart_adds"),
         F.count_if(_name_is(v.purchase)).alias("purchase"),
         F.count_if(_name_is(v.ad_impression)).alias("impressions"),
         F.count_if(_name_is(v.ad_click)).alias("click"),
-        F.collect_list(cart_item(v)).alias("cart"),
     )
+    item = cart_item(v)
+    carts = joined.filter(item.isNotNull()).groupBy(*keys).agg(F.collect_list(item).alias("cart"))
+    return counts.unionByName(carts, allowMissingColumns=True)
 
 
 def _combine(partials: DataFrame, keys: list[str], extra=()) -> DataFrame:

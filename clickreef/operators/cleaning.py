@@ -48,8 +48,10 @@ def deduplicate_events(events: DataFrame, key=tuple(ACTION_KEY)) -> DataFrame:
 
     Exact repeats and replays of one action (same visit, cookie, page, type
     and time under a new id) collapse to one row. NULL key values compare
-    equal. This is an aggregation, so it combines map-side before the shuffle
-    and a hot visit's copies never meet in a single task unreduced.
+    equal. This is an aggregation rather than a ``row_number`` window: it
+    combines copies map-side before the shuffle, so one action replayed a
+    huge number of times is reduced in every task instead of landing whole in
+    one.
     """
     others = [c for c in events.columns if c not in key]
     kept = events.groupBy(*key).agg(

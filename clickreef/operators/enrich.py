@@ -30,7 +30,7 @@ ENRICHED_EXTRA = [
 def enriched_events(cs: Clickstream, dated: bool = False, events: DataFrame | None = None) -> DataFrame:
     """Join each event to its type, page, every user row of its cookie and campaign rows.
 
-    As written (``dated=False``) a campaign row joins on the page's product
+    In the classic table (``dated=False``) a campaign row joins on the page's product
     alone, whatever the date. ``dated=True`` also requires the event's date to
     lie between the campaign's start and end dates, both included.
     ``start_date`` is the user row's exported start date read as a day-first date.

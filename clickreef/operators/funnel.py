@@ -70,7 +70,7 @@ def visit_grain(
 def rollup_funnel(grain: DataFrame, keys: list[str], corrected: bool = False) -> DataFrame:
     """Sum a visit grain to the funnel's four counts per ``keys``.
 
-    As written, a (visit, page) group counts as abandoned or bought only when it
+    In the classic definition a (visit, page) group counts as abandoned or bought only when it
     has exactly one add; ``corrected=True`` counts one or more adds.
     """
     carted = (F.col("a") >= 1) if corrected else (F.col("a") == 1)

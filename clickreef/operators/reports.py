@@ -34,7 +34,7 @@ def _cookies_per_user(users: DataFrame) -> DataFrame:
 def avg_cookies_per_user(users: DataFrame, corrected: bool = False) -> DataFrame:
     """Average distinct cookies per user.
 
-    As written the sum is divided by the user count as integers before the cast,
+    In the classic definition the sum is divided by the user count as integers before the cast,
     so 2.9 becomes 2.0; ``corrected=True`` gives the true mean to two places.
     """
     agg = _cookies_per_user(users).agg(F.sum("c").alias("s"), F.count("*").alias("n"))
@@ -50,7 +50,7 @@ def avg_cookies_per_user(users: DataFrame, corrected: bool = False) -> DataFrame
 def monthly_visits(events: DataFrame, corrected: bool = False) -> DataFrame:
     """Distinct visits per calendar month of the event.
 
-    As written the same month of different years merges; ``corrected=True``
+    In the classic definition the same month of different years merges; ``corrected=True``
     adds the year to the key.
     """
     ev = events.filter(F.col("event_time").isNotNull())
@@ -93,7 +93,7 @@ def purchase_visit_rate(cs: Clickstream) -> DataFrame:
 def checkout_abandonment(cs: Clickstream, corrected: bool = False) -> DataFrame:
     """Checkout abandonment.
 
-    As written: ``100 - round(100 * purchase events / non-purchase checkout
+    Classic definition: ``100 - round(100 * purchase events / non-purchase checkout
     events, 2)``, which compares event totals and can go negative.
     ``corrected=True``: of visits that viewed the checkout page, the
     percentage with no purchase.
@@ -129,7 +129,7 @@ def checkout_abandonment(cs: Clickstream, corrected: bool = False) -> DataFrame:
 def top_pages(cs: Clickstream, k: int = 3, corrected: bool = False) -> DataFrame:
     """Pages with the most events.
 
-    As written every event type counts as a view; ``corrected=True`` counts
+    In the classic definition every event type counts as a view; ``corrected=True`` counts
     Page View events only.
     """
     ev = cs.events.select("visit_id", "page_id", "event_type")
@@ -188,7 +188,7 @@ def _leader(label: str, measure: str) -> Column:
 def funnel_leaders(funnel: DataFrame, label: str, corrected: bool = False) -> DataFrame:
     """The leading label on views, cart adds, carts not purchased and purchases.
 
-    As written the "not purchased" question sorts on ``cart_adds``;
+    In the classic definition the "not purchased" question sorts on ``cart_adds``;
     ``corrected=True`` sorts it on ``cart_add_not_purchase``.
     """
     not_purchased = "cart_add_not_purchase" if corrected else "cart_adds"
@@ -243,7 +243,7 @@ def campaign_user_impressions(visits: DataFrame) -> DataFrame:
 def ad_click_purchase_share(visits: DataFrame, corrected: bool = False) -> DataFrame:
     """Of visits with an impression and a purchase, the share that also clicked.
 
-    As written counts must equal exactly 1 and the percentage is truncated;
+    In the classic definition counts must equal exactly 1 and the percentage is truncated;
     ``corrected=True`` tests ``> 0`` and rounds to two places.
     """
     if corrected:
@@ -260,7 +260,7 @@ def ad_click_purchase_share(visits: DataFrame, corrected: bool = False) -> DataF
 def purchase_ad_exposure_mix(visits: DataFrame, corrected: bool = False) -> DataFrame:
     """Of purchasing visits, the shares by (impression, click) exposure.
 
-    Each column holds what its name says. As written counts must equal
+    Each column holds what its name says. In the classic definition counts must equal
     exactly 1 (or 0) and percentages are truncated; ``corrected=True`` tests
     ``> 0`` and rounds to two places.
     """

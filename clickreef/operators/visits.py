@@ -93,7 +93,7 @@ def _finish(visits: DataFrame, cs: Clickstream, inclusive: bool) -> DataFrame:
 
 
 def visit_summary(cs: Clickstream) -> DataFrame:
-    """One row per (visit, user) as the original report builds it.
+    """One row per (visit, user) by the classic report definition.
 
     Inner joins to event types, every ``shop_users`` row of the cookie and
     pages: unknown cookies, pages and types drop out, a cookie shared by two

@@ -64,7 +64,7 @@ def approx_visit_length_quantiles(spark: SparkSession, folder: str) -> DataFrame
     return quality.approx_visit_length_quantiles(read_table(spark, folder, "site_events"))
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- checking SQL
 
 _SECONDS = "(epoch_us({end}) - epoch_us({start})) / 1000000.0"
 

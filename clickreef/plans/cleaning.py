@@ -47,7 +47,7 @@ def run_clean_events(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return cleaning.clean_report(events, stored_q, stored_c)
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- checking SQL
 
 HANDLE_MISSING_VALUES_SQL = """
 WITH b AS (

@@ -105,7 +105,7 @@ def avg_cart_to_purchase_category(spark: SparkSession, folder: str) -> DataFrame
     return reports.avg_cart_to_purchase(_level(spark, folder, "category")[0])
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- checking SQL
 
 def _funnel_sql(keys: list[str], corrected: bool) -> str:
     key_list = ", ".join(f"p.{k}" for k in keys)

@@ -234,7 +234,7 @@ def visit_summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return run_upsert(spark, cs, run_folder(spark, "visit_summary_upsert"))
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- checking SQL
 
 VISIT_SUMMARY_UPSERT_SQL = plan_visits.VISIT_SUMMARY_CORRECTED_SQL
 

@@ -28,7 +28,7 @@ def product_pairs_in_cart(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.product_pairs_in_cart(load_clickstream(spark, folder))
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- checking SQL
 
 COMMON_EVENT_SEQUENCES_SQL = """
 WITH e AS (

@@ -112,7 +112,7 @@ def build_clickstream_tables(spark: SparkSession, folder: str) -> DataFrame:
     return build_tables(spark, folder, run_folder(spark, "build_clickstream_tables"))
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- checking SQL
 
 TABLE_ROW_COUNTS_SQL = """
 SELECT 'campaigns' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM campaigns

@@ -56,7 +56,7 @@ def top_products_by_purchase(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_products_by_purchase(load_clickstream(spark, folder))
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- checking SQL
 
 USER_COUNT_SQL = "SELECT CAST(count(DISTINCT user_id) AS BIGINT) AS total_users FROM shop_users"
 

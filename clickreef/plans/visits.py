@@ -59,7 +59,7 @@ def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
     return reports.campaign_performance(visit_summary_corrected(spark, folder))
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- checking SQL
 
 _CAMPAIGN_WINDOWS = "SELECT DISTINCT campaign_id, campaign_name, start_date, end_date FROM campaigns"
 

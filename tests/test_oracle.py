@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement matches DuckDB on the same tables.
+"""Every job with a checking SQL statement matches DuckDB on the same tables.
 
 Runs on the sf0.01 tables and on the small table copy with NULLs, repeated
 rows and repeated keys.

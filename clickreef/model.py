@@ -108,9 +108,11 @@ DEFAULT_VOCABULARY = Vocabulary()
 class Clickstream:
     """The five inputs of every clickstream job.
 
-    ``events`` and ``users`` grow with traffic and are never broadcast.
-    ``event_types``, ``pages`` and ``campaigns`` are fixed-size lookups
-    (a handful of rows each) and are broadcast by the operators.
+    ``events`` and ``users`` grow with traffic. ``event_types``, ``pages``
+    and ``campaigns`` are fixed-size lookups (a handful of rows each); joins
+    to them carry no hint, so Spark's size check decides: it broadcasts a side
+    measured under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles any
+    larger one.
     """
 
     events: DataFrame

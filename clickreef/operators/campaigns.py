@@ -4,8 +4,9 @@
 campaign windows, which are expanded into a *day table*: one row per calendar
 day covered by any campaign, holding the candidate campaigns of that day sorted
 by ``campaign_id``. Its size is bounded by the total length of the campaigns
-(a fixed-size lookup), so it is broadcast and attribution becomes an equi-join
-on the date -- no range join, no cross join, no shuffle of the facts.
+(a fixed-size lookup), so the planner's size check broadcasts it and
+attribution becomes an equi-join on the date -- no range join, no cross join,
+no shuffle of the facts.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def attach_campaign(
     ``inclusive=True``: ``start_date <= date(ts) <= end_date``.
     ``inclusive=False``: ``start_date 00:00 < ts < end_date 00:00``, both strict.
     """
-    days = F.broadcast(campaign_days(campaigns).withColumnRenamed("day", "_campaign_day"))
+    days = campaign_days(campaigns).withColumnRenamed("day", "_campaign_day")
     ts = F.col(ts_col)
     joined = df.join(days, F.to_date(ts) == F.col("_campaign_day"), "left")
     chosen = _pick(F.col("candidates"), ts, inclusive)

@@ -34,7 +34,7 @@ def standardize_event_names(events: DataFrame, event_types: DataFrame) -> DataFr
     Case, white space, underscores and hyphens in the label never matter; the
     type code is not consulted. NULL when no name matches.
     """
-    names = F.broadcast(
+    names = (
         event_types.select(
             label_normal_form("event_name").alias("_label_key"), "event_name"
         ).dropDuplicates(["_label_key"])
@@ -77,8 +77,8 @@ def clean_events(
        label whose normal form differs from the name's (NULL for no label).
     """
     blanked = events.withColumns({c: blank_to_null(c) for c in ("visit_id", "cookie_id")})
-    types = F.broadcast(event_types.select("event_type", "event_name"))
-    page_ids = F.broadcast(pages.select("page_id", F.lit(True).alias("_known_page")))
+    types = event_types.select("event_type", "event_name")
+    page_ids = pages.select("page_id", F.lit(True).alias("_known_page"))
     checked = blanked.join(types, "event_type", "left").join(page_ids, "page_id", "left")
     reasons = F.concat_ws(
         "; ",

@@ -1,8 +1,10 @@
 """The wide event table: every event decoded with type, page, user and campaign.
 
-All joins are left joins so no event is lost. Lookups are broadcast; the join
-to ``shop_users`` is left to the planner (adaptive execution broadcasts it when
-its runtime size allows and splits a hot cookie's partition otherwise).
+All joins are left joins so no event is lost. Every join is left to Spark's
+size check: the lookups are broadcast because they are tiny, and
+``shop_users`` is broadcast only while its measured size allows; otherwise it
+is a sort-merge join in which adaptive execution splits a hot cookie's
+partition.
 """
 
 from __future__ import annotations
@@ -54,5 +56,5 @@ def enriched_events(cs: Clickstream, dated: bool = False, events: DataFrame | No
     if dated:
         day = F.to_date(with_users["event_time"])
         cond = cond & (day >= camp["_camp_start"]) & (day <= camp["end_date"])
-    joined = with_users.join(F.broadcast(camp), cond, "left")
+    joined = with_users.join(camp, cond, "left")
     return joined.select(*EVENT_COLUMNS, *ENRICHED_EXTRA)

@@ -3,7 +3,7 @@
 A product counts as *bought* when it was carted in a visit that has a purchase
 (purchase events carry no product). The funnel is built in one pass:
 
-1. Decode events with the broadcast lookups and aggregate per
+1. Decode events with the (broadcast) lookups and aggregate per
    (visit, funnel key). Partial aggregation runs map-side, so a visit holding
    a large share of all rows is combined before the shuffle.
 2. The per-visit purchase flag is a window over the *aggregated* rows of a

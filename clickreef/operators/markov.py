@@ -105,5 +105,5 @@ def page_conversion_probability(cs: Clickstream) -> DataFrame:
             [T.StructField("page_id", T.IntegerType()), T.StructField("purchase_probability", T.DoubleType())]
         ),
     )
-    names = F.broadcast(cs.pages.select("page_id", "page_name"))
+    names = cs.pages.select("page_id", "page_name")
     return probs.join(names, "page_id").select("page_id", "page_name", "purchase_probability")

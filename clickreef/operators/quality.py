@@ -29,8 +29,8 @@ def orphan_event_report(cs: Clickstream) -> DataFrame:
     Events are reduced to per-(visit, cookie) problem counts first; only
     those rows meet the cookie list of ``shop_users``.
     """
-    pages = F.broadcast(cs.pages.select("page_id", F.lit(True).alias("_page_ok")))
-    types = F.broadcast(cs.event_types.select("event_type", F.lit(True).alias("_type_ok")))
+    pages = cs.pages.select("page_id", F.lit(True).alias("_page_ok"))
+    types = cs.event_types.select("event_type", F.lit(True).alias("_type_ok"))
     ev = cs.events.select("visit_id", "cookie_id", "page_id", "event_type", "event_time")
     ev = ev.join(pages, "page_id", "left").join(types, "event_type", "left")
     row_flags = {

@@ -313,7 +313,7 @@ def campaign_visits_by_name(
     counts = visits.filter(F.col("campaign").isNotNull()).groupBy("campaign").agg(
         F.count("*").alias("visits")
     )
-    matched = req.join(F.broadcast(names), "_key", "left").join(counts, "campaign", "left")
+    matched = req.join(names, "_key", "left").join(counts, "campaign", "left")
     return matched.select(
         "requested", "campaign", F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits")
     )

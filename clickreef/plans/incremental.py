@@ -26,8 +26,8 @@ def validate_events(events: DataFrame, event_types: DataFrame, pages: DataFrame)
     Valid: non-blank visit and cookie, an event time, a known type code and a
     known page.
     """
-    types = F.broadcast(event_types.select("event_type", F.lit(True).alias("_type_ok")))
-    page_ids = F.broadcast(pages.select("page_id", F.lit(True).alias("_page_ok")))
+    types = event_types.select("event_type", F.lit(True).alias("_type_ok"))
+    page_ids = pages.select("page_id", F.lit(True).alias("_page_ok"))
     checked = events.join(types, "event_type", "left").join(page_ids, "page_id", "left")
     reasons = F.array_compact(
         F.array(

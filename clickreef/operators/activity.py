@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickreef.functions.metrics import percent
 from clickreef.model import Clickstream
 from clickreef.operators.lookups import with_event_names
 
@@ -176,6 +177,49 @@ def weekly_cohort_retention(cs: Clickstream) -> DataFrame:
     )
 
 
+CONVERSION_HORIZON_DAYS = (1, 7, 30)
+
+
+def cohort_conversion(cs: Clickstream, horizons: tuple[int, ...] = CONVERSION_HORIZON_DAYS) -> DataFrame:
+    """Weekly cohorts of users by first visit, and how many purchase within N days of it.
+
+    A user's first visit is the earliest event of any of their cookies; the
+    user converts within N days when a Purchase event of any of their cookies
+    is earlier than that first event plus N times 24 hours (a purchase in the
+    first event itself counts for every horizon). Events are reduced to one
+    row per cookie -- earliest event, earliest purchase -- before the join to
+    ``shop_users``, so a hot cookie is a single row by the time it is shuffled,
+    and the per-user and per-week steps are partial aggregations.
+
+    The newest cohorts have had fewer days to convert; their longer horizons
+    are lower bounds until the data covers them.
+    """
+    ev = with_event_names(
+        cs.events.select("cookie_id", "event_type", "event_time").filter(F.col("event_time").isNotNull()),
+        cs.event_types,
+    )
+    per_cookie = ev.groupBy("cookie_id").agg(
+        F.min("event_time").alias("_first"),
+        F.min(F.when(_purchase_flag(cs), F.col("event_time"))).alias("_first_purchase"),
+    )
+    per_user = (
+        per_cookie.join(_user_cookies(cs.users), "cookie_id")
+        .groupBy("user_id")
+        .agg(F.min("_first").alias("_first"), F.min("_first_purchase").alias("_first_purchase"))
+    )
+    lag = seconds_between("_first", "_first_purchase")
+    counts = per_user.groupBy(week_start("_first").alias("cohort_week")).agg(
+        F.count("*").alias("cohort_users"),
+        *[F.count_if(lag < days * 86400).alias(f"purchased_{days}d") for days in horizons],
+    )
+    return counts.select(
+        "cohort_week",
+        "cohort_users",
+        *[f"purchased_{days}d" for days in horizons],
+        *[percent(f"purchased_{days}d", "cohort_users").alias(f"share_{days}d") for days in horizons],
+    )
+
+
 def user_segment_profile(cs: Clickstream, attribute: str = "age_band") -> DataFrame:
     """Users, visits and purchasing visits per user attribute (the smallest non-NULL value)."""
     bands = cs.users.groupBy("user_id").agg(F.min(attribute).alias(attribute))

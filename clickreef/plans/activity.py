@@ -36,6 +36,10 @@ def weekly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return activity.weekly_cohort_retention(load_clickstream(spark, folder))
 
 
+def cohort_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.cohort_conversion(load_clickstream(spark, folder))
+
+
 def user_segment_profile(spark: SparkSession, folder: str) -> DataFrame:
     return activity.user_segment_profile(load_clickstream(spark, folder))
 
@@ -153,6 +157,32 @@ FROM a JOIN c ON a.user_id = c.user_id JOIN s ON s.cohort_week = c.cohort_week
 GROUP BY 1, 2, 3
 """
 
+COHORT_CONVERSION_SQL = """
+WITH u AS (SELECT DISTINCT user_id, cookie_id FROM shop_users),
+f AS (
+  SELECT u.user_id, min(e.event_time) AS first_time,
+         min(e.event_time) FILTER (WHERE t.event_name = 'Purchase') AS first_purchase
+  FROM site_events e LEFT JOIN event_types t ON e.event_type = t.event_type
+  JOIN u ON e.cookie_id = u.cookie_id
+  WHERE e.event_time IS NOT NULL
+  GROUP BY u.user_id
+), c AS (
+  SELECT CAST(first_time AS DATE) - CAST(isodow(first_time) - 1 AS INTEGER) AS cohort_week,
+         count(*) AS n,
+         count(*) FILTER (WHERE first_purchase < first_time + INTERVAL 1 DAY) AS p1,
+         count(*) FILTER (WHERE first_purchase < first_time + INTERVAL 7 DAY) AS p7,
+         count(*) FILTER (WHERE first_purchase < first_time + INTERVAL 30 DAY) AS p30
+  FROM f GROUP BY 1
+)
+SELECT cohort_week, CAST(n AS BIGINT) AS cohort_users,
+       CAST(p1 AS BIGINT) AS purchased_1d, CAST(p7 AS BIGINT) AS purchased_7d,
+       CAST(p30 AS BIGINT) AS purchased_30d,
+       ((20000 * p1 + n) // (2 * n)) / 100.0 AS share_1d,
+       ((20000 * p7 + n) // (2 * n)) / 100.0 AS share_7d,
+       ((20000 * p30 + n) // (2 * n)) / 100.0 AS share_30d
+FROM c
+"""
+
 USER_SEGMENT_PROFILE_SQL = """
 WITH b AS (SELECT user_id, min(age_band) AS age_band FROM shop_users GROUP BY user_id),
 u AS (SELECT DISTINCT user_id, cookie_id FROM shop_users),

@@ -76,7 +76,7 @@ def _by(df, key):
     return {r[key]: tuple(r)[1:] for r in df.collect()}
 
 
-def test_product_funnel_counts_exactly_one_add_as_written(cs):
+def test_product_funnel_counts_exactly_one_add_classic(cs):
     got = _by(funnel.product_funnel(cs), "page_name")
     assert got == {"Salmon": (3, 4, 1, 1), "Kingfish": (1, 1, 0, 1), "Caviar": (1, 1, 0, 1)}
 
@@ -91,7 +91,7 @@ def test_category_funnel_sums_the_product_rows(cs):
     assert got == {"Fish": (4, 5, 1, 2), "Luxury": (1, 1, 0, 1)}
 
 
-def test_visit_summary_as_written(cs):
+def test_visit_summary_classic(cs):
     rows = {(r["visit_id"], r["user_id"]): r for r in visits.visit_summary(cs).collect()}
     assert set(rows) == {("v1", 1), ("v2", 1), ("v3", 2), ("v3", 3)}
     v1 = rows[("v1", 1)]
@@ -124,3 +124,44 @@ def test_reports_on_the_fixture(cs):
     assert tuple(leaders) == ("Salmon", "Salmon", "Salmon", "Caviar")
     checkout = reports.checkout_abandonment(cs).first()
     assert (checkout["total_checkout"], checkout["total_purchases"], checkout["prcnt"]) == (0, 2, None)
+
+
+def test_cohort_conversion_horizon_edges(spark, cs):
+    from clickreef.operators import activity
+
+    # Made-up rows: (cookie, event_time, event_type).
+    specs = [
+        ("d1", dt.datetime(2024, 2, 5, 12), 1),  # Monday: user 10's first event
+        ("d1", dt.datetime(2024, 2, 6, 12), 3),  # exactly 24 h later: not within 1 day
+        ("d2", dt.datetime(2024, 2, 7, 8), 3),  # user 11 buys in their first event
+        ("d3", None, 3),  # no time: ignored
+        ("d3", dt.datetime(2024, 2, 11, 23, 59), 1),  # Sunday night, same cohort week
+        ("d3", dt.datetime(2024, 3, 12, 23, 58), 3),  # 29 days 23:59 later
+        ("d4", dt.datetime(2024, 2, 6, 9), 1),  # shared by users 13 and 14
+        ("d4", dt.datetime(2024, 3, 30, 9), 3),  # 53 days later: no horizon
+    ]
+    events = [
+        (100 + i, f"w{i}", cookie, 1, etype, None, t, t, "https://shop.test/")
+        for i, (cookie, t, etype) in enumerate(specs)
+    ]
+    users = [(10, "d1", None, None, None), (11, "d2", None, None, None), (12, "d3", None, None, None),
+             (13, "d4", None, None, None), (14, "d4", None, None, None), (14, "d4", None, None, None)]
+    small = Clickstream(
+        events=spark.createDataFrame(events, SITE_EVENTS_SCHEMA),
+        users=spark.createDataFrame(users, SHOP_USERS_SCHEMA),
+        event_types=cs.event_types,
+        pages=cs.pages,
+        campaigns=cs.campaigns,
+    )
+    got = [tuple(r) for r in activity.cohort_conversion(small).collect()]
+    assert got == [(dt.date(2024, 2, 5), 5, 1, 2, 3, 20.0, 40.0, 60.0)]
+
+
+def test_cohort_conversion_on_the_fixture(cs):
+    from clickreef.operators import activity
+
+    got = sorted(tuple(r) for r in activity.cohort_conversion(cs).collect())
+    assert got == [
+        (dt.date(2024, 1, 1), 1, 1, 1, 1, 100.0, 100.0, 100.0),
+        (dt.date(2024, 1, 8), 2, 2, 2, 2, 100.0, 100.0, 100.0),
+    ]

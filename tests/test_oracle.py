@@ -97,7 +97,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder_name):
+def test_matches_checking_sql(spark, name, folder_name):
     import os
 
     from tests.conftest import data_root
@@ -122,6 +122,7 @@ def _more_cases():
         "late_arrival_report": (activity.late_arrival_report, activity.LATE_ARRIVAL_REPORT_SQL),
         "user_activity_summary": (activity.user_activity_summary, activity.USER_ACTIVITY_SUMMARY_SQL),
         "weekly_cohort_retention": (activity.weekly_cohort_retention, activity.WEEKLY_COHORT_RETENTION_SQL),
+        "cohort_conversion": (activity.cohort_conversion, activity.COHORT_CONVERSION_SQL),
         "user_segment_profile": (activity.user_segment_profile, activity.USER_SEGMENT_PROFILE_SQL),
         "multi_user_visits": (activity.multi_user_visits, activity.MULTI_USER_VISITS_SQL),
         "orphan_event_report": (activity.orphan_event_report, activity.ORPHAN_EVENT_REPORT_SQL),
@@ -142,7 +143,7 @@ MORE_CASES = _more_cases()
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(MORE_CASES))
-def test_more_matches_reference_sql(spark, name, folder_name):
+def test_more_matches_checking_sql(spark, name, folder_name):
     import os
 
     from tests.conftest import data_root

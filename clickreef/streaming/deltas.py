@@ -3,15 +3,17 @@
 Both results are small (one row per product page or per campaign) but depend
 on per-visit facts that change as rows arrive: a late purchase moves a visit's
 carts from abandoned to bought, and a late earlier event can move a visit to
-another campaign. Each visit's facts are kept in Spark's state store through
-``applyInPandasWithState``; for every batch the state function emits only the
-*change* of that visit's contribution. ``foreachBatch`` adds the batch's
-changes to the stored result, versioned by batch id, so a replayed batch
-rebuilds the same version instead of adding twice.
-
-State per visit is bounded by the page catalogue (funnel) or is a constant
-(campaign), and the state function reads a visit's rows in Arrow-sized chunks,
-so a hot visit never has to fit in memory at once.
+another campaign. Each stream emits only the *change* of the result per
+batch; ``foreachBatch`` adds the batch's changes to the stored result,
+versioned by batch id, so a replayed batch rebuilds the same version instead
+of adding twice.
+
+The funnel's changes come from Spark's built-in stateful operators
+(deduplication and a stream-stream join). The campaign counts need a visit's
+old start day to retract it, so each visit's (start, purchased) pair is kept
+through ``applyInPandasWithState``; that state is a constant per visit and the
+state function reads a visit's rows in Arrow-sized chunks, so a hot visit
+never has to fit in memory at once.
 """
 
 from __future__ import annotations
@@ -31,15 +33,6 @@ from clickreef.operators.campaigns import attach_campaign
 from clickreef.operators.lookups import with_event_names, with_pages
 from clickreef.streaming.events import drop_resent
 
-FUNNEL_STATE = T.StructType(
-    [
-        T.StructField("pages", T.ArrayType(T.StringType())),
-        T.StructField("views", T.ArrayType(T.LongType())),
-        T.StructField("adds", T.ArrayType(T.LongType())),
-        T.StructField("purchased", T.BooleanType()),
-    ]
-)
-
 FUNNEL_DELTA = T.StructType(
     [
         T.StructField("page_name", T.StringType()),
@@ -53,63 +46,62 @@ FUNNEL_DELTA = T.StructType(
 FUNNEL_COLUMNS = [f.name for f in FUNNEL_DELTA.fields]
 
 
-def _contribution(counts: dict, purchased: bool) -> dict:
-    return {
-        page: (v, a, int(a >= 1 and not purchased), int(a >= 1 and purchased))
-        for page, (v, a) in counts.items()
-    }
-
-
-def _funnel_state(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    visit = key[0]
-    counts: dict[str, tuple[int, int]] = {}
-    purchased = False
-    if state.exists:
-        pages, views, adds, purchased = state.get
-        counts = {p: (int(v), int(a)) for p, v, a in zip(pages, views, adds)}
-    before = _contribution(counts, purchased)
-    touched: set[str] = set()
-    for pdf in chunks:
-        purchased = purchased or bool(pdf["is_buy"].to_numpy().any())
-        on_page = pdf[pdf["page_name"].notna()]
-        cols = (on_page[c].to_numpy() for c in ("page_name", "is_view", "is_add"))
-        for page, is_view, is_add in zip(*cols):
-            v, a = counts.get(page, (0, 0))
-            counts[page] = (v + int(is_view), a + int(is_add))
-            touched.add(page)
-    if visit is None:
-        purchased = False  # rows without a visit never purchase
-    after = _contribution(counts, purchased)
-    state.update(
-        (list(counts), [c[0] for c in counts.values()], [c[1] for c in counts.values()], purchased)
+def _delta_rows(df: DataFrame, views, adds, not_bought, bought) -> DataFrame:
+    return df.select(
+        "page_name",
+        *[
+            (F.lit(c) if isinstance(c, int) else c).cast("bigint").alias(name)
+            for name, c in zip(FUNNEL_COLUMNS[1:], (views, adds, not_bought, bought))
+        ],
     )
-    rows = []
-    for page in sorted(set(after)):
-        old = before.get(page, (0, 0, 0, 0))
-        new = after[page]
-        if page in touched or old != new:
-            rows.append((page, *[n - o for n, o in zip(new, old)]))
-    yield pd.DataFrame(rows, columns=FUNNEL_COLUMNS)
 
 
 def funnel_delta_stream(stream: DataFrame, cs: Clickstream) -> DataFrame:
-    """Per batch, the change of each touched visit's contribution to the corrected funnel."""
+    """Per batch, the change of the corrected funnel, as rows to be summed per page.
+
+    The funnel splits into parts that Spark's own stateful operators keep,
+    with no per-visit Python:
+
+    * views and adds are sums of the arriving rows (no state);
+    * a (visit, product page) pair counts once as *carted* when its first add
+      arrives -- a streaming ``dropDuplicates`` on the pair emits it exactly
+      once, as +1 not-purchased;
+    * a carted pair moves to *purchased* when it meets a purchase of its
+      visit -- a stream-stream inner join of the carted pairs with the
+      purchasing visits emits each match exactly once, whichever side arrives
+      first, as -1 not-purchased and +1 purchased.
+
+    State is one entry per carted pair and per purchasing visit, kept in the
+    JVM state store; a hot visit holds at most one entry per product page.
+    Resent copies are removed only for the sums; the pair and buyer
+    deduplications absorb them by their own keys.
+    Rows without a visit form one pair per page and never purchase, since a
+    NULL key never joins.
+    """
     v = cs.vocabulary
-    kept = drop_resent(stream)
-    rows = with_pages(
-        with_event_names(kept, cs.event_types, "inner"), cs.pages, columns=["page_name", "product_id"]
-    )
-    on_product = F.col("product_id").isNotNull()
     name = F.col("event_name")
-    slim = rows.select(
-        "visit_id",
-        F.when(on_product, F.col("page_name")).alias("page_name"),
-        (on_product & (name == v.page_view)).cast("int").alias("is_view"),
-        (on_product & (name == v.add_to_cart)).cast("int").alias("is_add"),
-        (name == v.purchase).alias("is_buy"),
+
+    def decoded(df: DataFrame) -> DataFrame:
+        return with_pages(
+            with_event_names(df, cs.event_types, "inner"), cs.pages, columns=["page_name", "product_id"]
+        )
+
+    counted = decoded(drop_resent(stream)).filter(F.col("product_id").isNotNull())
+    counted = _delta_rows(counted, (name == v.page_view).cast("int"), (name == v.add_to_cart).cast("int"), 0, 0)
+    rows = decoded(stream.select("visit_id", "page_id", "event_type"))
+    carted = (
+        rows.filter(F.col("product_id").isNotNull() & (name == v.add_to_cart))
+        .select("visit_id", "page_name")
+        .dropDuplicates(["visit_id", "page_name"])
+    )
+    buyers = (
+        rows.filter(name == v.purchase)
+        .select(F.col("visit_id").alias("_buyer"))
+        .dropDuplicates(["_buyer"])
     )
-    return slim.groupBy("visit_id").applyInPandasWithState(
-        _funnel_state, FUNNEL_DELTA, FUNNEL_STATE, "append", GroupStateTimeout.NoTimeout
+    bought = carted.join(buyers, carted["visit_id"] == buyers["_buyer"])
+    return counted.unionByName(_delta_rows(carted, 0, 0, 1, 0)).unionByName(
+        _delta_rows(bought, 0, 0, -1, 1)
     )
 
 

@@ -130,6 +130,22 @@ def test_product_funnel_stream_equals_corrected_funnel(spark, cs, stream_source)
     _same(got.select(*want.columns), want)
 
 
+def test_product_funnel_stream_restarts_without_loss_or_repeats(spark, cs, odd):
+    src = tempfile.mkdtemp(prefix="clickreef-stream-src-")
+    staging = tempfile.mkdtemp(prefix="clickreef-stream-all-")
+    paths = _split_by_arrival(os.path.join(odd, "site_events.parquet"), staging)
+    out = tempfile.mkdtemp(prefix="clickreef-out-")
+    for i, p in enumerate(paths):
+        pq.write_table(pq.read_table(p), os.path.join(src, f"events-{i}.parquet"))
+        if i in (1, 3):
+            # Two separate runs on the same checkpoint, as after a stop.
+            result = deltas.run_funnel_delta_stream(
+                _stream(spark, src), cs, os.path.join(out, "r"), os.path.join(out, "c")
+            )
+    want = funnel.product_funnel(cs.with_events(_first_arrivals(cs)), corrected=True)
+    _same(result.latest().select(*want.columns), want)
+
+
 def test_campaign_counts_stream_equals_counts_of_corrected_summary(spark, cs, stream_source):
     out = tempfile.mkdtemp(prefix="clickreef-out-")
     result = deltas.run_campaign_delta_stream(_stream(spark, stream_source), cs, out, os.path.join(out, "_c"))

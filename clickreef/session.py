@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
-    master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "clickreef"
+    master: str | None = "local[*]", shuffle_partitions: int | None = None, app: str = "clickreef"
 ) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
     ``master=None`` keeps the master given by ``spark-submit`` or the cluster.
+    ``shuffle_partitions`` is set only when given, so the cluster's own
+    ``spark.sql.shuffle.partitions`` (sized to its cores) is kept otherwise;
+    adaptive execution coalesces the partitions that turn out small.
     """
     builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
         builder.appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

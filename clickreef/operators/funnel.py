@@ -172,3 +172,80 @@ def campaign_product_lift(cs: Clickstream) -> DataFrame:
         percent("bought", "visits").alias("buy_rate"),
         percent("out_bought", "out_visits").alias("out_buy_rate"),
     )
+
+
+def campaign_weekday_lift(cs: Clickstream) -> DataFrame:
+    """Per campaign and promoted product: cart and purchase rates inside the
+    campaign against a baseline of non-campaign days matched on weekday.
+
+    Visits, carts and purchases are counted as in :func:`campaign_product_lift`,
+    but each side is split by the ISO weekday of the visit's start. The
+    expected rate weights each weekday's non-campaign rate by the campaign's
+    own visits on that weekday (direct standardisation), so a campaign that
+    runs over weekends is not credited with the weekend traffic pattern.
+    Weekdays with no non-campaign visits are left out of the comparison;
+    ``matched_visits`` says how many campaign visits it covers, and the lifts
+    (observed minus expected among those visits, in percentage points) use
+    only them. Expected rates and lifts are unrounded; NULL when there is
+    nothing to compare.
+    """
+    from clickreef.functions.metrics import percent
+    from clickreef.operators.campaigns import attach_campaign
+
+    grain = visit_grain(cs, ["product_id"], require_known_type=False).filter(F.col("visit_id").isNotNull())
+    labelled = attach_campaign(grain, "visit_start", cs.campaigns, inclusive=True)
+    per_weekday = labelled.groupBy(
+        "campaign_id", "product_id", F.weekday("visit_start").alias("weekday")
+    ).agg(
+        F.count("*").alias("visits"),
+        F.count_if(F.col("a") > 0).alias("carted"),
+        F.count_if((F.col("a") > 0) & F.col("purchased")).alias("bought"),
+    )
+    inside = per_weekday.filter(F.col("campaign_id").isNotNull())
+    outside = per_weekday.filter(F.col("campaign_id").isNull()).select(
+        "product_id",
+        "weekday",
+        F.col("visits").alias("_out_visits"),
+        F.col("carted").alias("_out_carted"),
+        F.col("bought").alias("_out_bought"),
+    )
+    # Both sides hold at most seven rows per (campaign, product).
+    matched = F.col("_out_visits") > 0
+    visits = F.col("visits").cast("double")
+
+    def expected(count: str):
+        return F.sum(F.when(matched, visits * F.col(count) / F.col("_out_visits")))
+
+    sides = inside.join(outside, ["product_id", "weekday"], "left").groupBy("campaign_id", "product_id").agg(
+        F.sum("visits").alias("visits"),
+        F.sum("carted").alias("carted"),
+        F.sum("bought").alias("bought"),
+        F.sum(F.when(matched, F.col("visits"))).alias("matched_visits"),
+        F.sum(F.when(matched, F.col("carted"))).alias("_matched_carted"),
+        F.sum(F.when(matched, F.col("bought"))).alias("_matched_bought"),
+        expected("_out_carted").alias("_exp_carted"),
+        expected("_out_bought").alias("_exp_bought"),
+    )
+    promoted = cs.campaigns.select(
+        "campaign_id", "campaign_name", F.col("products").alias("product_id")
+    ).distinct()
+    counts = ["visits", "carted", "bought", "matched_visits"]
+    rows = promoted.join(sides, ["campaign_id", "product_id"], "left").fillna(0, counts)
+
+    def share(n: str, d: str):
+        return F.when(F.col(d) > 0, 100.0 * F.col(n).cast("double") / F.col(d))
+
+    exp_cart = share("_exp_carted", "matched_visits")
+    exp_buy = share("_exp_bought", "matched_visits")
+    return rows.select(
+        "campaign_id",
+        "campaign_name",
+        "product_id",
+        *[F.col(c).cast("bigint").alias(c) for c in counts],
+        percent("carted", "visits").alias("cart_rate"),
+        percent("bought", "visits").alias("buy_rate"),
+        exp_cart.alias("expected_cart_rate"),
+        exp_buy.alias("expected_buy_rate"),
+        (share("_matched_carted", "matched_visits") - exp_cart).alias("cart_lift"),
+        (share("_matched_bought", "matched_visits") - exp_buy).alias("buy_lift"),
+    )

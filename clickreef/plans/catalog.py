@@ -49,6 +49,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "avg_cart_to_purchase_category": funnels.avg_cart_to_purchase_category,
     "top_products_by_purchase_corrected": funnels.top_products_by_purchase_corrected,
     "campaign_product_lift": funnels.campaign_product_lift,
+    "campaign_weekday_lift": funnels.campaign_weekday_lift,
     "visit_summary": visits.visit_summary,
     "visit_summary_corrected": visits.visit_summary_corrected,
     "campaign_user_impressions": visits.campaign_user_impressions,

@@ -287,6 +287,10 @@ def campaign_product_lift(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.campaign_product_lift(_cs(spark, folder))
 
 
+def campaign_weekday_lift(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.campaign_weekday_lift(_cs(spark, folder))
+
+
 CAMPAIGN_PRODUCT_LIFT_SQL = """
 WITH starts AS (
   SELECT visit_id, min(event_time) AS visit_start FROM site_events WHERE visit_id IS NOT NULL GROUP BY visit_id
@@ -333,3 +337,63 @@ SELECT campaign_id, campaign_name, product_id,
        CASE WHEN out_visits = 0 THEN NULL ELSE ((20000 * out_bought + out_visits) // (2 * out_visits)) / 100.0 END AS out_buy_rate
 FROM j
 """
+
+CAMPAIGN_WEEKDAY_LIFT_SQL = """
+WITH starts AS (
+  SELECT visit_id, min(event_time) AS visit_start FROM site_events WHERE visit_id IS NOT NULL GROUP BY visit_id
+), windows AS (
+  SELECT DISTINCT campaign_id, start_date, end_date FROM campaigns
+), attributed AS (
+  SELECT s.visit_id, isodow(s.visit_start) AS weekday, min(w.campaign_id) AS campaign_id
+  FROM starts s LEFT JOIN windows w ON CAST(s.visit_start AS DATE) BETWEEN w.start_date AND w.end_date
+  GROUP BY s.visit_id, isodow(s.visit_start)
+), buyers AS (
+  SELECT DISTINCT e.visit_id FROM site_events e JOIN event_types t ON e.event_type = t.event_type
+  WHERE t.event_name = 'Purchase' AND e.visit_id IS NOT NULL
+), grain AS (
+  SELECT e.visit_id, p.product_id,
+         count(*) FILTER (WHERE t.event_name = 'Add to Cart') AS a
+  FROM site_events e
+  JOIN page_hierarchy p ON e.page_id = p.page_id
+  LEFT JOIN event_types t ON e.event_type = t.event_type
+  WHERE e.visit_id IS NOT NULL AND p.product_id IS NOT NULL
+  GROUP BY e.visit_id, p.product_id
+), sides AS (
+  SELECT a.campaign_id, g.product_id, a.weekday, count(*) AS visits,
+         count(*) FILTER (WHERE g.a > 0) AS carted,
+         count(*) FILTER (WHERE g.a > 0 AND b.visit_id IS NOT NULL) AS bought
+  FROM grain g JOIN attributed a ON g.visit_id = a.visit_id
+  LEFT JOIN buyers b ON g.visit_id = b.visit_id
+  GROUP BY a.campaign_id, g.product_id, a.weekday
+), per_campaign AS (
+  SELECT i.campaign_id, i.product_id,
+         sum(i.visits) AS visits, sum(i.carted) AS carted, sum(i.bought) AS bought,
+         sum(i.visits) FILTER (WHERE o.visits > 0) AS matched_visits,
+         sum(i.carted) FILTER (WHERE o.visits > 0) AS m_carted,
+         sum(i.bought) FILTER (WHERE o.visits > 0) AS m_bought,
+         sum(CAST(i.visits AS DOUBLE) * o.carted / o.visits) FILTER (WHERE o.visits > 0) AS exp_carted,
+         sum(CAST(i.visits AS DOUBLE) * o.bought / o.visits) FILTER (WHERE o.visits > 0) AS exp_bought
+  FROM sides i LEFT JOIN sides o
+    ON o.campaign_id IS NULL AND o.product_id = i.product_id AND o.weekday = i.weekday
+  WHERE i.campaign_id IS NOT NULL
+  GROUP BY i.campaign_id, i.product_id
+), promoted AS (SELECT DISTINCT campaign_id, campaign_name, products AS product_id FROM campaigns),
+j AS (
+  SELECT pr.campaign_id, pr.campaign_name, pr.product_id,
+         coalesce(c.visits, 0) AS visits, coalesce(c.carted, 0) AS carted, coalesce(c.bought, 0) AS bought,
+         coalesce(c.matched_visits, 0) AS matched_visits, c.m_carted, c.m_bought, c.exp_carted, c.exp_bought
+  FROM promoted pr LEFT JOIN per_campaign c ON c.campaign_id = pr.campaign_id AND c.product_id = pr.product_id
+)
+SELECT campaign_id, campaign_name, product_id,
+       CAST(visits AS BIGINT) AS visits, CAST(carted AS BIGINT) AS carted, CAST(bought AS BIGINT) AS bought,
+       CAST(matched_visits AS BIGINT) AS matched_visits,
+       CASE WHEN visits = 0 THEN NULL ELSE ((20000 * carted + visits) // (2 * visits)) / 100.0 END AS cart_rate,
+       CASE WHEN visits = 0 THEN NULL ELSE ((20000 * bought + visits) // (2 * visits)) / 100.0 END AS buy_rate,
+       CASE WHEN matched_visits > 0 THEN 100.0 * exp_carted / matched_visits END AS expected_cart_rate,
+       CASE WHEN matched_visits > 0 THEN 100.0 * exp_bought / matched_visits END AS expected_buy_rate,
+       CASE WHEN matched_visits > 0
+            THEN 100.0 * m_carted / matched_visits - 100.0 * exp_carted / matched_visits END AS cart_lift,
+       CASE WHEN matched_visits > 0
+            THEN 100.0 * m_bought / matched_visits - 100.0 * exp_bought / matched_visits END AS buy_lift
+FROM j
+"""

@@ -165,3 +165,30 @@ def test_cohort_conversion_on_the_fixture(cs):
         (dt.date(2024, 1, 1), 1, 1, 1, 1, 100.0, 100.0, 100.0),
         (dt.date(2024, 1, 8), 2, 2, 2, 2, 100.0, 100.0, 100.0),
     ]
+
+
+def test_campaign_weekday_lift_matches_weekdays(spark, cs):
+    # Two made-up visits outside every campaign, both on a Wednesday and on
+    # Salmon (product 1): one only views, one adds and purchases.
+    extra = []
+    for eid, (visit, start, steps) in enumerate(
+        [
+            ("w1", dt.datetime(2024, 1, 17, 10), [(3, 1)]),
+            ("w2", dt.datetime(2024, 1, 24, 10), [(3, 1), (3, 2), (13, 3)]),
+        ]
+    ):
+        for i, (page, etype) in enumerate(steps):
+            t = start + dt.timedelta(minutes=i)
+            extra.append((500 + 10 * eid + i, visit, "c7", page, etype, None, t, t, "https://shop.test/"))
+    events = cs.events.unionByName(spark.createDataFrame(extra, SITE_EVENTS_SCHEMA))
+    got = {
+        (r["campaign_id"], r["product_id"]): tuple(r)[3:]
+        for r in funnel.campaign_weekday_lift(cs.with_events(events)).collect()
+    }
+    # Campaign A, Salmon: v1 (Wednesday, carted, bought), v2 (Monday) and v4
+    # (Friday) carted without buying. Only Wednesday has a baseline: 1 of 2
+    # visits carted and bought there, so 50% expected against 100% observed.
+    assert got[(1, 1)] == (3, 3, 1, 1, 100.0, 33.33, 50.0, 50.0, 50.0, 50.0)
+    # Kingfish and Caviar have no visits outside the campaigns.
+    assert got[(1, 2)] == (1, 1, 1, 0, 100.0, 100.0, None, None, None, None)
+    assert got[(2, 4)] == (1, 1, 1, 0, 100.0, 100.0, None, None, None, None)

@@ -51,6 +51,7 @@ CASES = {
     ),
     "product_funnel_by_campaign": (funnels.product_funnel_by_campaign, funnels.PRODUCT_FUNNEL_BY_CAMPAIGN_SQL),
     "campaign_product_lift": (funnels.campaign_product_lift, funnels.CAMPAIGN_PRODUCT_LIFT_SQL),
+    "campaign_weekday_lift": (funnels.campaign_weekday_lift, funnels.CAMPAIGN_WEEKDAY_LIFT_SQL),
     "visit_summary": (visits.visit_summary, visits.VISIT_SUMMARY_SQL),
     "visit_summary_corrected": (visits.visit_summary_corrected, visits.VISIT_SUMMARY_CORRECTED_SQL),
     "campaign_user_impressions": (visits.campaign_user_impressions, visits.CAMPAIGN_USER_IMPRESSIONS_SQL),

@@ -162,7 +162,19 @@ class VersionedResult:
             return None
 
     def before(self, batch_id: int) -> DataFrame | None:
-        """The newest stored version older than ``batch_id``."""
+        """The newest stored version older than ``batch_id``.
+
+        A batch runs only after the one before it was written (a failed batch
+        is retried under the same id), so that version is read directly and a
+        batch costs the same however many versions are stored. Listing every
+        version is the fallback, e.g. for a result folder started on a
+        checkpoint that had already run batches.
+        """
+        if batch_id > 0:
+            try:
+                return self.spark.read.parquet(self._path(batch_id - 1))
+            except AnalysisException:
+                pass
         stored = self._all()
         if stored is None:
             return None

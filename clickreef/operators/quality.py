@@ -114,3 +114,83 @@ def approx_visit_length_quantiles(events: DataFrame, accuracy: int = 10_000) ->
         *[F.col("eq")[i].cast("bigint").alias(f"events_{n}") for i, n in enumerate(names)],
         *[F.col("dq")[i].cast("double").alias(f"duration_{n}") for i, n in enumerate(names)],
     )
+
+
+LATE_THRESHOLD_DAYS = (1, 2)
+
+
+def _impact_reports(cs: Clickstream) -> list[tuple[str, str, object]]:
+    from clickreef.operators.activity import daily_traffic
+    from clickreef.operators.funnel import product_funnel
+    from clickreef.operators.visits import visit_summary_corrected
+
+    return [
+        ("visit_summary_corrected", "visit_id", lambda c: visit_summary_corrected(c)),
+        ("daily_traffic", "event_date", lambda c: daily_traffic(c)),
+        ("product_funnel_corrected", "page_name", lambda c: product_funnel(c, corrected=True)),
+    ]
+
+
+def late_event_impact(cs: Clickstream, thresholds_days: tuple[int, ...] = LATE_THRESHOLD_DAYS) -> DataFrame:
+    """How much late rows move the core reports.
+
+    For each report and threshold N: the report's rows over all events, how
+    many of its rows change when events that reached the collector more than
+    N days after they happened are left out (a row changes when any column
+    differs or it exists on one side only; keys compare NULL-safe), and how
+    many events and distinct visits are that late. Events with no event or
+    receive time cannot be judged and always count as on time.
+
+    Each comparison is a set difference (``EXCEPT``) in both directions, a
+    shuffle of report rows keyed by all their columns; the reports themselves
+    are the usual partial aggregations.
+    """
+    lag = seconds_between("event_time", "received_time")
+    spark = cs.events.sparkSession
+    frames, sizes, changed = [], [], []
+    for report, key, build in _impact_reports(cs):
+        full = build(cs)
+        sizes.append(full.groupBy(F.lit(report).alias("report")).agg(F.count("*").alias("rows")))
+        for days in thresholds_days:
+            on_time = cs.events.filter(~F.coalesce(lag > days * 86400, F.lit(False)))
+            part = build(cs.with_events(on_time)).select(*full.columns)
+            diff = full.exceptAll(part).select(key).unionByName(part.exceptAll(full).select(key))
+            changed.append(
+                diff.groupBy(F.lit(report).alias("report"), F.lit(days).alias("late_after_days")).agg(
+                    F.count_distinct(F.col(key).cast("string")).alias("changed_rows"),
+                    F.count_if(F.col(key).isNull()).alias("_null_keys"),
+                )
+            )
+            frames.append((report, days))
+    late = cs.events.select(
+        "visit_id",
+        F.explode(
+            F.array(*[F.when(lag > days * 86400, F.lit(days)) for days in thresholds_days])
+        ).alias("late_after_days"),
+    ).filter(F.col("late_after_days").isNotNull())
+    late_counts = late.groupBy("late_after_days").agg(
+        F.count("*").alias("late_events"), F.count_distinct("visit_id").alias("late_visits")
+    )
+    frame = spark.createDataFrame(frames, "report string, late_after_days int")
+    union_all = changed[0]
+    for d in changed[1:]:
+        union_all = union_all.unionByName(d)
+    size_all = sizes[0]
+    for d in sizes[1:]:
+        size_all = size_all.unionByName(d)
+    out = (
+        frame.join(size_all, "report", "left")
+        .join(union_all, ["report", "late_after_days"], "left")
+        .join(late_counts, "late_after_days", "left")
+    )
+    changed_rows = F.coalesce(F.col("changed_rows"), F.lit(0)) + F.when(
+        F.coalesce(F.col("_null_keys"), F.lit(0)) > 0, 1
+    ).otherwise(0)
+    return out.select(
+        "report",
+        F.col("late_after_days").cast("int").alias("late_after_days"),
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        changed_rows.cast("bigint").alias("changed_rows"),
+        F.coalesce("late_events", F.lit(0)).cast("bigint").alias("late_events"),
+        F.coalesce("late_visits", F.lit(0)).cast("bigint").alias("late_visits"),
+    )

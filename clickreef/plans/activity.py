@@ -56,6 +56,10 @@ def event_campaign_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return quality.event_campaign_attribution(load_clickstream(spark, folder))
 
 
+def late_event_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_event_impact(load_clickstream(spark, folder))
+
+
 def approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_daily_visitors(read_table(spark, folder, "site_events"))
 
@@ -252,3 +256,51 @@ SELECT e.event_id, e.event_time, e.campaign_id,
                           AND c.products = e.product_id), false) AS promoted
 FROM e
 """
+
+
+def _late_event_impact_sql() -> str:
+    import re
+
+    from clickreef.plans.funnels import PRODUCT_FUNNEL_CORRECTED_SQL
+    from clickreef.plans.visits import VISIT_SUMMARY_CORRECTED_SQL
+
+    reports = [
+        ("visit_summary_corrected", "visit_id", VISIT_SUMMARY_CORRECTED_SQL),
+        ("daily_traffic", "event_date", DAILY_TRAFFIC_SQL),
+        ("product_funnel_corrected", "page_name", PRODUCT_FUNNEL_CORRECTED_SQL),
+    ]
+    lag = "(epoch_us(received_time) - epoch_us(event_time))"
+    ctes = [
+        f"on_time_{n} AS (SELECT * FROM site_events WHERE NOT coalesce({lag} > {n} * 86400000000, false))"
+        for n in (1, 2)
+    ]
+    parts = []
+    for i, (name, key, sql) in enumerate(reports):
+        ctes.append(f"full_{i} AS ({sql.strip()})")
+        parts.append(f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS n, 0 AS d FROM full_{i}")
+        for n in (1, 2):
+            on_time = re.sub(r"\bsite_events\b", f"on_time_{n}", sql.strip())
+            ctes.append(f"part_{i}_{n} AS ({on_time})")
+            parts.append(
+                f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS n, {n} AS d FROM ("
+                f"SELECT {key} FROM (SELECT * FROM full_{i} EXCEPT ALL SELECT * FROM part_{i}_{n}) "
+                f"UNION SELECT {key} FROM (SELECT * FROM part_{i}_{n} EXCEPT ALL SELECT * FROM full_{i}))"
+            )
+    late = " UNION ALL ".join(
+        f"SELECT {n} AS d, CAST(count(*) FILTER (WHERE {lag} > {n} * 86400000000) AS BIGINT) AS late_events, "
+        f"CAST(count(DISTINCT visit_id) FILTER (WHERE {lag} > {n} * 86400000000) AS BIGINT) AS late_visits "
+        "FROM site_events"
+        for n in (1, 2)
+    )
+    return (
+        "WITH " + ",\n".join(ctes) + ",\n"
+        f"counts AS ({' UNION ALL '.join(parts)}),\n"
+        f"late AS ({late})\n"
+        "SELECT c.report, CAST(c.d AS INTEGER) AS late_after_days, r.n AS rows, c.n AS changed_rows,\n"
+        "       l.late_events, l.late_visits\n"
+        "FROM counts c JOIN counts r ON r.report = c.report AND r.d = 0 JOIN late l ON l.d = c.d\n"
+        "WHERE c.d > 0"
+    )
+
+
+LATE_EVENT_IMPACT_SQL = _late_event_impact_sql()

@@ -79,6 +79,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "multi_user_visits": activity.multi_user_visits,
     "orphan_event_report": activity.orphan_event_report,
     "late_arrival_report": activity.late_arrival_report,
+    "late_event_impact": activity.late_event_impact,
     "daily_traffic": activity.daily_traffic,
     "visit_durations": activity.visit_durations,
     "time_to_purchase": activity.time_to_purchase,

@@ -192,3 +192,20 @@ def test_campaign_weekday_lift_matches_weekdays(spark, cs):
     # Kingfish and Caviar have no visits outside the campaigns.
     assert got[(1, 2)] == (1, 1, 1, 0, 100.0, 100.0, None, None, None, None)
     assert got[(2, 4)] == (1, 1, 1, 0, 100.0, 100.0, None, None, None, None)
+
+
+def test_late_event_impact_counts_changed_report_rows(spark, cs):
+    from clickreef.operators import quality
+
+    # A made-up ad click on the Home page of visit v1, received three days late.
+    t = dt.datetime(2024, 1, 3, 10, 30)
+    late = (900, "v1", "c1", 1, 5, None, t, t + dt.timedelta(days=3), "https://shop.test/")
+    events = cs.events.unionByName(spark.createDataFrame([late], SITE_EVENTS_SCHEMA))
+    got = {
+        (r["report"], r["late_after_days"]): tuple(r)[2:]
+        for r in quality.late_event_impact(cs.with_events(events)).collect()
+    }
+    for days in (1, 2):
+        assert got[("visit_summary_corrected", days)] == (4, 1, 1, 1)
+        assert got[("daily_traffic", days)] == (4, 1, 1, 1)
+        assert got[("product_funnel_corrected", days)] == (3, 0, 1, 1)

@@ -121,6 +121,7 @@ def _more_cases():
         "time_to_purchase": (activity.time_to_purchase, activity.TIME_TO_PURCHASE_SQL),
         "peak_activity": (activity.peak_activity, activity.PEAK_ACTIVITY_SQL),
         "late_arrival_report": (activity.late_arrival_report, activity.LATE_ARRIVAL_REPORT_SQL),
+        "late_event_impact": (activity.late_event_impact, activity.LATE_EVENT_IMPACT_SQL),
         "user_activity_summary": (activity.user_activity_summary, activity.USER_ACTIVITY_SUMMARY_SQL),
         "weekly_cohort_retention": (activity.weekly_cohort_retention, activity.WEEKLY_COHORT_RETENTION_SQL),
         "cohort_conversion": (activity.cohort_conversion, activity.COHORT_CONVERSION_SQL),

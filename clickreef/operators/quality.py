@@ -154,12 +154,11 @@ def late_event_impact(cs: Clickstream, thresholds_days: tuple[int, ...] = LATE_T
         for days in thresholds_days:
             on_time = cs.events.filter(~F.coalesce(lag > days * 86400, F.lit(False)))
             part = build(cs.with_events(on_time)).select(*full.columns)
-            diff = full.exceptAll(part).select(key).unionByName(part.exceptAll(full).select(key))
+            keys = full.exceptAll(part).select(key).unionByName(part.exceptAll(full).select(key))
             changed.append(
-                diff.groupBy(F.lit(report).alias("report"), F.lit(days).alias("late_after_days")).agg(
-                    F.count_distinct(F.col(key).cast("string")).alias("changed_rows"),
-                    F.count_if(F.col(key).isNull()).alias("_null_keys"),
-                )
+                keys.distinct()
+                .groupBy(F.lit(report).alias("report"), F.lit(days).alias("late_after_days"))
+                .agg(F.count("*").alias("changed_rows"))
             )
             frames.append((report, days))
     late = cs.events.select(
@@ -183,14 +182,11 @@ def late_event_impact(cs: Clickstream, thresholds_days: tuple[int, ...] = LATE_T
         .join(union_all, ["report", "late_after_days"], "left")
         .join(late_counts, "late_after_days", "left")
     )
-    changed_rows = F.coalesce(F.col("changed_rows"), F.lit(0)) + F.when(
-        F.coalesce(F.col("_null_keys"), F.lit(0)) > 0, 1
-    ).otherwise(0)
     return out.select(
         "report",
         F.col("late_after_days").cast("int").alias("late_after_days"),
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        changed_rows.cast("bigint").alias("changed_rows"),
+        F.coalesce("changed_rows", F.lit(0)).cast("bigint").alias("changed_rows"),
         F.coalesce("late_events", F.lit(0)).cast("bigint").alias("late_events"),
         F.coalesce("late_visits", F.lit(0)).cast("bigint").alias("late_visits"),
     )

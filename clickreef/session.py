@@ -36,13 +36,17 @@ def build_session(
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none -- a local run or a test -- a private folder is
-    made and registered as the checkpoint directory.
+    When a local-mode session names none -- a local run or a test -- a private
+    folder is made and registered as the checkpoint directory. A cluster
+    session without one is refused: a machine-local folder is not visible to
+    the executors and does not survive losing them.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
         root = tempfile.mkdtemp(prefix="clickreef-")
         spark.sparkContext.setCheckpointDir(root)
     return root

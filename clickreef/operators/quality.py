@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,14 +122,14 @@ def approx_visit_length_quantiles(events: DataFrame, accuracy: int = 10_000) ->
 LATE_THRESHOLD_DAYS = (1, 2)
 
 
-def _impact_reports(cs: Clickstream) -> list[tuple[str, str, object]]:
+def _impact_reports() -> list[tuple[str, str, Callable[[Clickstream], DataFrame]]]:
     from clickreef.operators.activity import daily_traffic
     from clickreef.operators.funnel import product_funnel
     from clickreef.operators.visits import visit_summary_corrected
 
     return [
-        ("visit_summary_corrected", "visit_id", lambda c: visit_summary_corrected(c)),
-        ("daily_traffic", "event_date", lambda c: daily_traffic(c)),
+        ("visit_summary_corrected", "visit_id", visit_summary_corrected),
+        ("daily_traffic", "event_date", daily_traffic),
         ("product_funnel_corrected", "page_name", lambda c: product_funnel(c, corrected=True)),
     ]
 
@@ -148,7 +151,7 @@ def late_event_impact(cs: Clickstream, thresholds_days: tuple[int, ...] = LATE_T
     lag = seconds_between("event_time", "received_time")
     spark = cs.events.sparkSession
     frames, sizes, changed = [], [], []
-    for report, key, build in _impact_reports(cs):
+    for report, key, build in _impact_reports():
         full = build(cs)
         sizes.append(full.groupBy(F.lit(report).alias("report")).agg(F.count("*").alias("rows")))
         for days in thresholds_days:
@@ -171,15 +174,9 @@ def late_event_impact(cs: Clickstream, thresholds_days: tuple[int, ...] = LATE_T
         F.count("*").alias("late_events"), F.count_distinct("visit_id").alias("late_visits")
     )
     frame = spark.createDataFrame(frames, "report string, late_after_days int")
-    union_all = changed[0]
-    for d in changed[1:]:
-        union_all = union_all.unionByName(d)
-    size_all = sizes[0]
-    for d in sizes[1:]:
-        size_all = size_all.unionByName(d)
     out = (
-        frame.join(size_all, "report", "left")
-        .join(union_all, ["report", "late_after_days"], "left")
+        frame.join(reduce(DataFrame.unionByName, sizes), "report", "left")
+        .join(reduce(DataFrame.unionByName, changed), ["report", "late_after_days"], "left")
         .join(late_counts, "late_after_days", "left")
     )
     return out.select(

@@ -85,20 +85,23 @@ def page_drop_off(cs: Clickstream) -> DataFrame:
     return agg.withColumn("drop_off_rate", percent("drop_offs", "visits"))
 
 
-def product_pairs_in_cart(cs: Clickstream) -> DataFrame:
-    """Unordered pairs of different products carted in the same visit.
+def _carted_sets(cs: Clickstream) -> DataFrame:
+    """Per visit: its sorted set of carted product ids and whether it purchased.
 
-    Each visit is first reduced to its set of carted products, which is bounded
-    by the catalogue; pairs are generated from that set, never from rows.
+    The set is bounded by the catalogue however many rows the visit has.
     """
     v = cs.vocabulary
     ev = with_pages(_named_events(cs), cs.pages, columns=["product_id"])
     carted = F.when((F.col("event_name") == v.add_to_cart), F.col("product_id"))
-    per_visit = ev.groupBy("visit_id").agg(
+    return ev.groupBy("visit_id").agg(
         F.array_sort(F.collect_set(carted)).alias("_products"),
         F.bool_or(F.col("event_name") == v.purchase).alias("_bought"),
-    ).filter(F.size("_products") > 1)
-    pairs = per_visit.select(
+    )
+
+
+def _pairs_of(sets: DataFrame) -> DataFrame:
+    """One row ``p`` = (product_a, product_b), a < b, per pair within each visit's set."""
+    return sets.filter(F.size("_products") > 1).select(
         F.explode(
             F.flatten(
                 F.transform(
@@ -112,6 +115,60 @@ def product_pairs_in_cart(cs: Clickstream) -> DataFrame:
         ).alias("p"),
         "_bought",
     )
+
+
+def product_pairs_in_cart(cs: Clickstream) -> DataFrame:
+    """Unordered pairs of different products carted in the same visit.
+
+    Each visit is first reduced to its set of carted products, which is bounded
+    by the catalogue; pairs are generated from that set, never from rows.
+    """
+    pairs = _pairs_of(_carted_sets(cs))
     return pairs.groupBy(F.col("p.product_a").alias("product_a"), F.col("p.product_b").alias("product_b")).agg(
         F.count("*").alias("visits"), F.count_if("_bought").alias("bought_visits")
     )
+
+
+def cart_pair_lift(cs: Clickstream) -> DataFrame:
+    """Market-basket measures of products carted in the same visit.
+
+    Per unordered pair (product_a < product_b) carted together at least once:
+    ``visits`` carting both, ``visits_a`` and ``visits_b`` carting each,
+    ``carting_visits`` carting anything; ``support`` = visits / carting
+    visits, ``confidence_a_to_b`` = visits / visits_a and ``confidence_b_to_a``
+    = visits / visits_b, as percentages to two places; ``lift`` = support over
+    the product of the single-product shares (1 = independent), unrounded.
+
+    Per-product counts come from the same bounded per-visit sets, plus one
+    extra row (product NULL) counting every carting visit, so the total is
+    read from a catalogue-sized table rather than joined as a scalar.
+    """
+    sets = _carted_sets(cs).filter(F.size("_products") > 0)
+    singles = (
+        sets.select(F.explode(F.concat("_products", F.array(F.lit(None).cast("int")))).alias("product_id"))
+        .groupBy("product_id")
+        .agg(F.count("*").alias("n"))
+    )
+    # One row per product plus one: a window over the whole table is catalogue-sized.
+    total = F.max(F.when(F.col("product_id").isNull(), F.col("n"))).over(Window.partitionBy())
+    singles = singles.withColumn("carting_visits", total).filter(F.col("product_id").isNotNull())
+    pairs = _pairs_of(sets).groupBy(
+        F.col("p.product_a").alias("product_a"), F.col("p.product_b").alias("product_b")
+    ).agg(F.count("*").alias("visits"))
+    a = singles.select(F.col("product_id").alias("product_a"), F.col("n").alias("visits_a"), "carting_visits")
+    b = singles.select(F.col("product_id").alias("product_b"), F.col("n").alias("visits_b"))
+    joined = pairs.join(a, "product_a").join(b, "product_b")
+    return joined.select(
+        "product_a",
+        "product_b",
+        "visits",
+        "visits_a",
+        "visits_b",
+        "carting_visits",
+        percent("visits", "carting_visits").alias("support"),
+        percent("visits", "visits_a").alias("confidence_a_to_b"),
+        percent("visits", "visits_b").alias("confidence_b_to_a"),
+        (
+            F.col("visits").cast("double") * F.col("carting_visits") / (F.col("visits_a") * F.col("visits_b"))
+        ).alias("lift"),
+    )

@@ -97,6 +97,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "page_drop_off": journeys.page_drop_off,
     "section_flow": journeys.section_flow,
     "product_pairs_in_cart": journeys.product_pairs_in_cart,
+    "cart_pair_lift": journeys.cart_pair_lift,
     "ingest_site_events": incremental.ingest_site_events,
     "visit_summary_upsert": incremental.visit_summary_upsert,
     "stream_enriched_events": streams.stream_enriched_events,

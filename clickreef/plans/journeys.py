@@ -28,6 +28,10 @@ def product_pairs_in_cart(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.product_pairs_in_cart(load_clickstream(spark, folder))
 
 
+def cart_pair_lift(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.cart_pair_lift(load_clickstream(spark, folder))
+
+
 # ----------------------------------------------------------- checking SQL
 
 COMMON_EVENT_SEQUENCES_SQL = """
@@ -94,6 +98,29 @@ SELECT page_name, CAST(visits AS BIGINT) AS visits, CAST(drop_offs AS BIGINT) AS
 FROM c
 """
 
+CART_PAIR_LIFT_SQL = """
+WITH c AS (
+  SELECT DISTINCT e.visit_id, p.product_id
+  FROM site_events e
+  JOIN event_types t ON e.event_type = t.event_type
+  JOIN page_hierarchy p ON e.page_id = p.page_id
+  WHERE e.visit_id IS NOT NULL AND t.event_name = 'Add to Cart' AND p.product_id IS NOT NULL
+), s AS (SELECT product_id, count(*) AS n FROM c GROUP BY product_id),
+t AS (SELECT count(DISTINCT visit_id) AS n FROM c),
+p AS (
+  SELECT a.product_id AS product_a, z.product_id AS product_b, count(*) AS visits
+  FROM c a JOIN c z ON a.visit_id = z.visit_id AND a.product_id < z.product_id
+  GROUP BY 1, 2
+)
+SELECT p.product_a, p.product_b, CAST(p.visits AS BIGINT) AS visits,
+       CAST(sa.n AS BIGINT) AS visits_a, CAST(sb.n AS BIGINT) AS visits_b, CAST(t.n AS BIGINT) AS carting_visits,
+       ((20000 * p.visits + t.n) // (2 * t.n)) / 100.0 AS support,
+       ((20000 * p.visits + sa.n) // (2 * sa.n)) / 100.0 AS confidence_a_to_b,
+       ((20000 * p.visits + sb.n) // (2 * sb.n)) / 100.0 AS confidence_b_to_a,
+       CAST(p.visits AS DOUBLE) * t.n / (sa.n * sb.n) AS lift
+FROM p JOIN s sa ON sa.product_id = p.product_a JOIN s sb ON sb.product_id = p.product_b CROSS JOIN t
+"""
+
 PRODUCT_PAIRS_IN_CART_SQL = """
 WITH e AS (
   SELECT e.visit_id, p.product_id, t.event_name

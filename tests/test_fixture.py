@@ -209,3 +209,15 @@ def test_late_event_impact_counts_changed_report_rows(spark, cs):
         assert got[("visit_summary_corrected", days)] == (4, 1, 1, 1)
         assert got[("daily_traffic", days)] == (4, 1, 1, 1)
         assert got[("product_funnel_corrected", days)] == (3, 0, 1, 1)
+
+
+def test_cart_pair_lift_on_the_fixture(cs):
+    from clickreef.operators import journeys
+
+    # v1 carts Salmon (1) and Kingfish (2); v2 and v4 cart Salmon; v3 carts
+    # Caviar (4): four carting visits, one pair.
+    rows = [tuple(r) for r in journeys.cart_pair_lift(cs).collect()]
+    assert len(rows) == 1
+    *counts, lift = rows[0]
+    assert counts == [1, 2, 1, 3, 1, 4, 25.0, 33.33, 100.0]
+    assert lift == pytest.approx(4 / 3)

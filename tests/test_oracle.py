@@ -137,6 +137,7 @@ def _more_cases():
         "section_flow": (journeys.section_flow, journeys.SECTION_FLOW_SQL),
         "page_drop_off": (journeys.page_drop_off, journeys.PAGE_DROP_OFF_SQL),
         "product_pairs_in_cart": (journeys.product_pairs_in_cart, journeys.PRODUCT_PAIRS_IN_CART_SQL),
+        "cart_pair_lift": (journeys.cart_pair_lift, journeys.CART_PAIR_LIFT_SQL),
     }
 
 

@@ -177,6 +177,51 @@ def weekly_cohort_retention(cs: Clickstream) -> DataFrame:
     )
 
 
+def returning_visitor_share(cs: Clickstream) -> DataFrame:
+    """Per ISO week: visits of known users, how many are returning, and the
+    purchase rates of first-time and returning visits.
+
+    A visit belongs to the lowest user_id over its cookies (as in the
+    corrected visit summary) and starts at its earliest event; it is
+    *returning* when its week is later than the week of that user's first
+    visit. Visits reaching no user, or with no event time, are left out.
+    Events are reduced to (visit, cookie) rows before the user join, and the
+    user's first week is an aggregation joined back rather than a window, so
+    a user with very many visits is never one window partition.
+    """
+    lowest = cs.users.groupBy("cookie_id").agg(F.min("user_id").alias("user_id"))
+    act = _visit_cookie_activity(cs).filter(F.col("visit_id").isNotNull())
+    per_visit = (
+        act.join(lowest, "cookie_id", "left")
+        .groupBy("visit_id")
+        .agg(
+            F.min("user_id").alias("user_id"),
+            F.min("_first").alias("_start"),
+            F.bool_or("_bought").alias("_bought"),
+        )
+        .filter(F.col("user_id").isNotNull() & F.col("_start").isNotNull())
+        .withColumn("week_start", week_start("_start"))
+    )
+    firsts = per_visit.groupBy("user_id").agg(F.min("week_start").alias("_first_week"))
+    tagged = per_visit.join(firsts, "user_id").withColumn("_ret", F.col("week_start") > F.col("_first_week"))
+    ret, new, bought = F.col("_ret"), ~F.col("_ret"), F.col("_bought")
+    weeks = tagged.groupBy("week_start").agg(
+        F.count("*").alias("visits"),
+        F.count_if(ret).alias("returning_visits"),
+        F.count_if(new).alias("_new"),
+        F.count_if(new & bought).alias("_new_bought"),
+        F.count_if(ret & bought).alias("_ret_bought"),
+    )
+    return weeks.select(
+        "week_start",
+        "visits",
+        "returning_visits",
+        percent("returning_visits", "visits").alias("returning_share"),
+        percent("_new_bought", "_new").alias("first_time_purchase_rate"),
+        percent("_ret_bought", "returning_visits").alias("returning_purchase_rate"),
+    )
+
+
 CONVERSION_HORIZON_DAYS = (1, 7, 30)
 
 

@@ -36,6 +36,10 @@ def weekly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return activity.weekly_cohort_retention(load_clickstream(spark, folder))
 
 
+def returning_visitor_share(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.returning_visitor_share(load_clickstream(spark, folder))
+
+
 def cohort_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return activity.cohort_conversion(load_clickstream(spark, folder))
 
@@ -161,6 +165,32 @@ FROM a JOIN c ON a.user_id = c.user_id JOIN s ON s.cohort_week = c.cohort_week
 GROUP BY 1, 2, 3
 """
 
+RETURNING_VISITOR_SHARE_SQL = """
+WITH lu AS (SELECT cookie_id, min(user_id) AS user_id FROM shop_users GROUP BY cookie_id),
+ev AS (
+  SELECT e.visit_id, e.cookie_id, e.event_time, coalesce(t.event_name = 'Purchase', false) AS is_buy
+  FROM site_events e LEFT JOIN event_types t ON e.event_type = t.event_type
+  WHERE e.visit_id IS NOT NULL
+), v AS (
+  SELECT ev.visit_id, min(lu.user_id) AS user_id, min(ev.event_time) AS start, bool_or(ev.is_buy) AS bought
+  FROM ev LEFT JOIN lu ON ev.cookie_id = lu.cookie_id GROUP BY ev.visit_id
+), w AS (
+  SELECT *, CAST(start AS DATE) - CAST(isodow(start) - 1 AS INTEGER) AS week
+  FROM v WHERE user_id IS NOT NULL AND start IS NOT NULL
+), f AS (SELECT user_id, min(week) AS first_week FROM w GROUP BY user_id),
+x AS (SELECT w.week, w.bought, w.week > f.first_week AS ret FROM w JOIN f ON w.user_id = f.user_id),
+c AS (
+  SELECT week, count(*) AS n, count(*) FILTER (WHERE ret) AS r, count(*) FILTER (WHERE NOT ret) AS f,
+         count(*) FILTER (WHERE NOT ret AND bought) AS fb, count(*) FILTER (WHERE ret AND bought) AS rb
+  FROM x GROUP BY week
+)
+SELECT week AS week_start, CAST(n AS BIGINT) AS visits, CAST(r AS BIGINT) AS returning_visits,
+       ((20000 * r + n) // (2 * n)) / 100.0 AS returning_share,
+       CASE WHEN f = 0 THEN NULL ELSE ((20000 * fb + f) // (2 * f)) / 100.0 END AS first_time_purchase_rate,
+       CASE WHEN r = 0 THEN NULL ELSE ((20000 * rb + r) // (2 * r)) / 100.0 END AS returning_purchase_rate
+FROM c
+"""
+
 COHORT_CONVERSION_SQL = """
 WITH u AS (SELECT DISTINCT user_id, cookie_id FROM shop_users),
 f AS (

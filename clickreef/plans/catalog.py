@@ -87,6 +87,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "user_activity_summary": activity.user_activity_summary,
     "weekly_cohort_retention": activity.weekly_cohort_retention,
     "cohort_conversion": activity.cohort_conversion,
+    "returning_visitor_share": activity.returning_visitor_share,
     "user_segment_profile": activity.user_segment_profile,
     "event_campaign_attribution": activity.event_campaign_attribution,
     "approx_daily_visitors": activity.approx_daily_visitors,

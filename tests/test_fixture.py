@@ -221,3 +221,16 @@ def test_cart_pair_lift_on_the_fixture(cs):
     *counts, lift = rows[0]
     assert counts == [1, 2, 1, 3, 1, 4, 25.0, 33.33, 100.0]
     assert lift == pytest.approx(4 / 3)
+
+
+def test_returning_visitor_share_on_the_fixture(cs):
+    from clickreef.operators import activity
+
+    got = sorted(tuple(r) for r in activity.returning_visitor_share(cs).collect())
+    assert got == [
+        # v1: user 1's first visit, bought.
+        (dt.date(2024, 1, 1), 1, 0, 0.0, 100.0, None),
+        # v2: user 1 again a week later, no purchase; v3: user 2 (lowest of
+        # the shared cookie) for the first time, bought. v4 reaches no user.
+        (dt.date(2024, 1, 8), 2, 1, 50.0, 100.0, 0.0),
+    ]

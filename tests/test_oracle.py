@@ -125,6 +125,7 @@ def _more_cases():
         "user_activity_summary": (activity.user_activity_summary, activity.USER_ACTIVITY_SUMMARY_SQL),
         "weekly_cohort_retention": (activity.weekly_cohort_retention, activity.WEEKLY_COHORT_RETENTION_SQL),
         "cohort_conversion": (activity.cohort_conversion, activity.COHORT_CONVERSION_SQL),
+        "returning_visitor_share": (activity.returning_visitor_share, activity.RETURNING_VISITOR_SHARE_SQL),
         "user_segment_profile": (activity.user_segment_profile, activity.USER_SEGMENT_PROFILE_SQL),
         "multi_user_visits": (activity.multi_user_visits, activity.MULTI_USER_VISITS_SQL),
         "orphan_event_report": (activity.orphan_event_report, activity.ORPHAN_EVENT_REPORT_SQL),

@@ -119,7 +119,11 @@ VISIT_DELTA = T.StructType(
 
 
 def _visit_state(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    start, purchased = state.get if state.exists else (None, False)
+    # A visit seen for the first time always adds itself, even with no event
+    # time yet (its start, and so its campaign, is NULL until one arrives);
+    # any earlier contribution is retracted before the new one is added.
+    seen = state.exists
+    start, purchased = state.get if seen else (None, False)
     old = (start, purchased)
     for pdf in chunks:
         first = pdf["event_time"].min()
@@ -128,8 +132,8 @@ def _visit_state(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
         purchased = purchased or bool(pdf["is_buy"].any())
     state.update((start, purchased))
     rows = []
-    if old != (start, purchased):
-        if old[0] is not None:
+    if not seen or old != (start, purchased):
+        if seen:
             rows.append((old[0], -1, -int(old[1])))
         rows.append((start, 1, int(purchased)))
     yield pd.DataFrame(rows, columns=[f.name for f in VISIT_DELTA.fields])

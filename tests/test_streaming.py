@@ -154,6 +154,38 @@ def test_campaign_counts_stream_equals_counts_of_corrected_summary(spark, cs, st
     _same(got.select(*want.columns), want)
 
 
+def test_campaign_counts_stream_counts_visits_first_seen_without_a_time(spark, cs, odd):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    schema = pq.read_schema(os.path.join(odd, "site_events.parquet"))
+
+    def write(path, rows):
+        table = pa.Table.from_pylist([dict(zip(EVENT_COLUMNS, r)) for r in rows], schema=schema)
+        pq.write_table(table, path)
+
+    # Made-up rows: two visits first arrive with no event time; one of them
+    # later gets a timed purchase on a campaign day.
+    seen = dt.datetime(2025, 3, 1, 10)
+    later = dt.datetime(2025, 12, 30, 12)
+    first = [
+        (9_000_001, "feedfacefeedface", "c0ffeec0ffeec0ff", 1, 1, None, None, seen, "https://shop.test/"),
+        (9_000_002, "deadbeefdeadbeef", "c0ffeec0ffeec0ff", 1, 1, None, None, seen, "https://shop.test/"),
+    ]
+    second = [(9_000_003, "feedfacefeedface", "c0ffeec0ffeec0ff", 13, 3, None, later, later, "https://shop.test/")]
+    src = tempfile.mkdtemp(prefix="clickreef-stream-src-")
+    write(os.path.join(src, "events-0.parquet"), first)
+    write(os.path.join(src, "events-1.parquet"), second)
+    out = tempfile.mkdtemp(prefix="clickreef-out-")
+    result = deltas.run_campaign_delta_stream(_stream(spark, src), cs, out, os.path.join(out, "_c"))
+    got = deltas.without_empty_rows(result.latest(), "visits")
+    events = spark.read.parquet(os.path.join(src, "events-*.parquet"))
+    want = st.campaign_visit_counts(visits.visit_summary_corrected(cs, events))
+    _same(got.select(*want.columns), want)
+    assert sorted(r["visits"] for r in got.collect()) == [1, 1]
+
+
 def test_ingest_restart_stores_each_valid_row_as_often_as_it_occurs(spark, cs, odd):
     src = tempfile.mkdtemp(prefix="clickreef-ingest-src-")
     staging = tempfile.mkdtemp(prefix="clickreef-ingest-all-")

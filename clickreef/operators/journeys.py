@@ -172,3 +172,31 @@ def cart_pair_lift(cs: Clickstream) -> DataFrame:
             F.col("visits").cast("double") * F.col("carting_visits") / (F.col("visits_a") * F.col("visits_b"))
         ).alias("lift"),
     )
+
+
+def product_view_depth(cs: Clickstream) -> DataFrame:
+    """Visits and their purchase rate by how many distinct product pages they viewed.
+
+    ``depth`` counts the distinct product pages of a visit's Page View rows
+    (0 when it viewed none); a visit purchases when any of its rows is a
+    Purchase. Rows with an unknown type count nowhere. Both steps are
+    aggregations that combine map-side, so a crawler visit is one row before
+    the second shuffle.
+    """
+    v = cs.vocabulary
+    ev = cs.events.select("visit_id", "page_id", "event_type").filter(F.col("visit_id").isNotNull())
+    decoded = with_pages(with_event_names(ev, cs.event_types), cs.pages, columns=["product_id"])
+    viewed = (F.col("event_name") == v.page_view) & F.col("product_id").isNotNull()
+    per_visit = decoded.groupBy("visit_id").agg(
+        F.count_distinct(F.when(viewed, F.col("page_id"))).alias("depth"),
+        F.coalesce(F.bool_or(F.col("event_name") == v.purchase), F.lit(False)).alias("_bought"),
+    )
+    per_depth = per_visit.groupBy("depth").agg(
+        F.count("*").alias("visits"), F.count_if("_bought").alias("purchasing_visits")
+    )
+    return per_depth.select(
+        F.col("depth").cast("int").alias("depth"),
+        "visits",
+        "purchasing_visits",
+        percent("purchasing_visits", "visits").alias("purchase_rate"),
+    )

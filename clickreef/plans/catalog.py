@@ -99,6 +99,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "section_flow": journeys.section_flow,
     "product_pairs_in_cart": journeys.product_pairs_in_cart,
     "cart_pair_lift": journeys.cart_pair_lift,
+    "product_view_depth": journeys.product_view_depth,
     "ingest_site_events": incremental.ingest_site_events,
     "visit_summary_upsert": incremental.visit_summary_upsert,
     "stream_enriched_events": streams.stream_enriched_events,

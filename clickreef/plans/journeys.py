@@ -32,6 +32,10 @@ def cart_pair_lift(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.cart_pair_lift(load_clickstream(spark, folder))
 
 
+def product_view_depth(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.product_view_depth(load_clickstream(spark, folder))
+
+
 # ----------------------------------------------------------- checking SQL
 
 COMMON_EVENT_SEQUENCES_SQL = """
@@ -98,6 +102,22 @@ SELECT page_name, CAST(visits AS BIGINT) AS visits, CAST(drop_offs AS BIGINT) AS
 FROM c
 """
 
+PRODUCT_VIEW_DEPTH_SQL = """
+WITH v AS (
+  SELECT e.visit_id,
+         count(DISTINCT CASE WHEN t.event_name = 'Page View' AND p.product_id IS NOT NULL THEN e.page_id END) AS depth,
+         coalesce(bool_or(t.event_name = 'Purchase'), false) AS bought
+  FROM site_events e
+  LEFT JOIN event_types t ON e.event_type = t.event_type
+  LEFT JOIN page_hierarchy p ON e.page_id = p.page_id
+  WHERE e.visit_id IS NOT NULL
+  GROUP BY e.visit_id
+), d AS (SELECT depth, count(*) AS n, count(*) FILTER (WHERE bought) AS b FROM v GROUP BY depth)
+SELECT CAST(depth AS INTEGER) AS depth, CAST(n AS BIGINT) AS visits, CAST(b AS BIGINT) AS purchasing_visits,
+       ((20000 * b + n) // (2 * n)) / 100.0 AS purchase_rate
+FROM d
+"""
+
 CART_PAIR_LIFT_SQL = """
 WITH c AS (
   SELECT DISTINCT e.visit_id, p.product_id

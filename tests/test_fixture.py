@@ -234,3 +234,19 @@ def test_returning_visitor_share_on_the_fixture(cs):
         # the shared cookie) for the first time, bought. v4 reaches no user.
         (dt.date(2024, 1, 8), 2, 1, 50.0, 100.0, 0.0),
     ]
+
+
+def test_product_view_depth_on_the_fixture(spark, cs):
+    from clickreef.operators import journeys
+
+    # A made-up visit that views only the Home page and purchases: depth 0.
+    t = dt.datetime(2024, 1, 20, 9)
+    extra = [
+        (700, "z1", "c1", 1, 1, None, t, t, "https://shop.test/"),
+        (701, "z1", "c1", 13, 3, None, t, t, "https://shop.test/"),
+    ]
+    events = cs.events.unionByName(spark.createDataFrame(extra, SITE_EVENTS_SCHEMA))
+    got = sorted(tuple(r) for r in journeys.product_view_depth(cs.with_events(events)).collect())
+    # v1 views Salmon and Kingfish and buys; v2, v3 and v4 view one product
+    # page each, and only v3 buys.
+    assert got == [(0, 1, 1, 100.0), (1, 3, 1, 33.33), (2, 1, 1, 100.0)]

@@ -139,6 +139,7 @@ def _more_cases():
         "page_drop_off": (journeys.page_drop_off, journeys.PAGE_DROP_OFF_SQL),
         "product_pairs_in_cart": (journeys.product_pairs_in_cart, journeys.PRODUCT_PAIRS_IN_CART_SQL),
         "cart_pair_lift": (journeys.cart_pair_lift, journeys.CART_PAIR_LIFT_SQL),
+        "product_view_depth": (journeys.product_view_depth, journeys.PRODUCT_VIEW_DEPTH_SQL),
     }
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clickreef.llm import chat_snapshots, decontamination, fair_mix, gray_index, language_codes, quality_votes, toxic_spans
+from clickreef.llm import chat_snapshots, decontamination, fair_mix, gray_index, language_codes, lattice_lm, quality_votes, toxic_spans
 from clickreef.llm.corpus import read
 
 
@@ -16,6 +18,12 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxic_spans.score_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"))
 
 
+def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces come from the vocabulary ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return lattice_lm.score_texts(read(spark, folder, "documents"), pieces)
+
+
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_codes.identify_languages(read(spark, folder, "documents"))
 

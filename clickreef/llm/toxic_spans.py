@@ -27,15 +27,23 @@ def token_features(word: str) -> list[str]:
     return [word[:n] for n in STEMS if n < len(word)] + [word + "$"]
 
 
+def document_features(text: str) -> set[str]:
+    return {f for word in set(TOKEN.findall(text.lower())) for f in token_features(word)}
+
+
 class Evidence(dict):
     """Weight of the strongest toxic feature of each word, 0 for ordinary words; remembers recent words."""
 
     def __init__(self, lexicon: dict[str, float]):
         super().__init__()
         self.lexicon = lexicon
+        self.heads = {f[: STEMS[0]].rstrip("$") for f in lexicon}
 
     def __missing__(self, word: str) -> float:
-        value = max(self.lexicon.get(f, 0.0) for f in token_features(word.lower()))
+        lower = word.lower()
+        value = 0.0
+        if lower[: STEMS[0]] in self.heads:
+            value = max(self.lexicon.get(f, 0.0) for f in token_features(lower))
         if len(self) >= REMEMBERED:
             self.clear()
         self[word] = value
@@ -79,18 +87,19 @@ class Tagger:
         joint = np.array(forward) * np.array(backward[::-1])
         return joint[:, 1] / joint.sum(axis=1)
 
-    def read(self, text: str | None, known: Evidence) -> tuple[float, list[tuple[int, int]]]:
-        """Score of a text and its toxic spans as (start, end) character offsets."""
-        words = TOKEN.findall(text or "")
+    def toxic_tokens(self, words: list[str], known: Evidence) -> tuple[float, set[int]]:
+        """Expected number of toxic tokens, and the places of those that are likelier toxic than not."""
         evidence = [known[w] for w in words]
         places = [i for i, x in enumerate(evidence) if x]
-        toxic, spans = 0.0, []
-        if places:
-            chances = self.marginals(places, [evidence[i] for i in places], len(words))
-            toxic = float(chances.sum())
-            tagged = {i for i, p in zip(places, chances) if p >= 0.5}
-            if tagged:
-                spans = [m.span() for i, m in enumerate(TOKEN.finditer(text)) if i in tagged]
+        if not places:
+            return 0.0, set()
+        chances = self.marginals(places, [evidence[i] for i in places], len(words))
+        return float(chances.sum()), {i for i, p in zip(places, chances) if p >= 0.5}
+
+    def read(self, text: str | None, known: Evidence) -> tuple[float, list[tuple[int, int]]]:
+        """Score of a text and its toxic spans as (start, end) character offsets."""
+        toxic, tagged = self.toxic_tokens(TOKEN.findall(text or ""), known)
+        spans = [m.span() for i, m in enumerate(TOKEN.finditer(text)) if i in tagged] if tagged else []
         return document_score(self.scale, toxic), spans
 
 
@@ -102,7 +111,7 @@ def document_score(scale: np.ndarray, toxic: float) -> float:
     return float(1 / (1 + np.exp(-(scale[0] + scale[1] * np.log(toxic + 0.01)))))
 
 
-def toxic_lexicon(texts: list[set[str]], toxic: np.ndarray) -> dict[str, float]:
+def toxic_lexicon(texts: list[str], toxic: np.ndarray) -> dict[str, float]:
     """Features found in toxic documents far more often than chance allows, with their log odds.
 
     A feature in n documents is kept if a random choice of n documents would
@@ -110,9 +119,15 @@ def toxic_lexicon(texts: list[set[str]], toxic: np.ndarray) -> dict[str, float]:
     features (by the Chernoff bound).
     """
     share = float(np.clip(toxic.mean(), 1e-6, 1 - 1e-6)) if len(toxic) else 0.5
-    bad = Counter(f for features, t in zip(texts, toxic) if t for f in features)
+    bad = Counter(f for text, t in zip(texts, toxic) if t for f in document_features(text))
     bad = Counter({f: n for f, n in bad.items() if n > 2})
-    good = Counter(f for features, t in zip(texts, toxic) if not t for f in features if f in bad)
+    candidates = {}  # of each word, those features that are common enough in toxic documents
+    good: Counter[str] = Counter()
+    for text, t in zip(texts, toxic):
+        if not t:
+            words = set(TOKEN.findall(text.lower()))
+            candidates.update((w, [f for f in token_features(w) if f in bad]) for w in words if w not in candidates)
+            good.update({f for w in words for f in candidates[w]})
     lexicon = {}
     for feature, n_bad in bad.items():
         n = n_bad + good[feature]
@@ -171,7 +186,7 @@ def train_scale(amount: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return scale
 
 
-def fit_tagger(docs: DataFrame, labels: DataFrame, sample_docs: int = 4000, sample_chars: int = 50_000) -> Tagger:
+def fit_tagger(docs: DataFrame, labels: DataFrame, sample_docs: int = 1500, sample_chars: int = 50_000) -> Tagger:
     """Learn the tagger from at most about ``sample_docs`` toxic and three times as many other documents.
 
     Documents are labelled, tokens are not: a token counts as tagged toxic if
@@ -183,16 +198,16 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, sample_docs: int = 4000, samp
     rows = []
     for toxic, most in ((1, sample_docs), (0, 3 * sample_docs)):
         chosen = bounded_sample(known.where(F.col("toxic") == toxic), "doc_id", most)
-        rows += [(row.doc_id, row.text, toxic) for row in texts.join(chosen, "doc_id").select("doc_id", "text").toLocalIterator()]
+        rows += [(row.doc_id, row.text, toxic) for row in texts.join(chosen, "doc_id").select("doc_id", "text").collect()]
     rows.sort()
     toxic = np.array([row[2] for row in rows], dtype=float)
-    words = [TOKEN.findall(row[1]) for row in rows]
-    lexicon = toxic_lexicon([{f for w in {w.lower() for w in ws} for f in token_features(w)} for ws in words], toxic)
+    lexicon = toxic_lexicon([row[1] for row in rows], toxic)
     known_words = Evidence(lexicon)
     chains: Counter[tuple[bytes, int, bool]] = Counter()
-    for ws, bad in zip(words, toxic):
-        evidence = np.array([known_words[w] for w in ws])
-        chains.update((part.tobytes(), len(part), bool(bad and part.any())) for part in np.split(evidence, range(CHAIN, len(ws), CHAIN)))
+    for _, text, bad in rows:
+        evidence = np.array([known_words[w] for w in TOKEN.findall(text)], float)
+        parts = np.split(evidence, range(CHAIN, len(evidence), CHAIN))
+        chains.update((part.tobytes(), len(part), bool(bad and part.any())) for part in parts)
     weights = np.zeros(6)
     if chains:
         evidence = np.stack([np.pad(np.frombuffer(part), (0, CHAIN - n)) for part, n, _ in chains])
@@ -200,16 +215,12 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, sample_docs: int = 4000, samp
         used = np.arange(CHAIN) < np.array([[n] for _, n, _ in chains])
         weights = train_chain(evidence, tags, used, np.array(list(chains.values()), float))
     tagger = Tagger(lexicon, weights, np.zeros(2))
-    amounts = []
-    for ws in words:
-        evidence = [known_words[w] for w in ws]
-        places = [i for i, x in enumerate(evidence) if x]
-        amounts.append(tagger.marginals(places, [evidence[i] for i in places], len(ws)).sum() if places else 0.0)
+    amounts = [tagger.toxic_tokens(TOKEN.findall(text), known_words)[0] for _, text, _ in rows]
     tagger.scale = train_scale(np.array(amounts), toxic) if len(rows) else np.array([-5.0, 0.0])
     return tagger
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0, sample_docs: int = 4000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0, sample_docs: int = 1500) -> DataFrame:
     """Score every whole text for toxicity and mark its toxic words.
 
     Learns from the labelled documents outside fold ``held_out``. ``docs`` needs

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickreef.llm import chat_snapshots, decontamination, fair_mix, gray_index, language_codes, lattice_lm, quality_votes, toxic_spans
+from clickreef.llm import chat_snapshots, decontamination, fair_mix, gray_index, language_codes, lattice_lm, neighbour_graph, quality_votes, toxic_spans
 from clickreef.llm.corpus import read
 
 
@@ -24,6 +24,10 @@ def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return lattice_lm.score_texts(read(spark, folder, "documents"), pieces)
 
 
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return neighbour_graph.link_embeddings(read(spark, folder, "embeddings"))
+
+
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_codes.identify_languages(read(spark, folder, "documents"))
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickreef.llm import chat_snapshots, decontamination, fair_mix, gray_index, language_codes, lattice_lm, neighbour_graph, quality_votes, toxic_spans
+from clickreef.llm import chat_snapshots, decontamination, fair_mix, gray_index, language_codes, lattice_lm, neighbour_graph, quality_votes, repeated_passages, toxic_spans
 from clickreef.llm.corpus import read
 
 
@@ -28,6 +28,10 @@ def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return neighbour_graph.link_embeddings(read(spark, folder, "embeddings"))
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    return repeated_passages.removal_report(read(spark, folder, "documents"))
+
+
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_codes.identify_languages(read(spark, folder, "documents"))
 

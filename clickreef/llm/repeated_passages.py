@@ -6,9 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickreef.llm.corpus import stored
+
 #: Bytes of the runs that mark places in a text where suffixes are compared.
 MARK = 64
 #: Base of the polynomial hash and its inverse modulo 2**64.
@@ -181,39 +183,46 @@ class Contexts:
         return sound
 
 
-def marked(docs: DataFrame, length: int) -> DataFrame:
-    """Each different mark and context of each document, how often it has it (1 or 2), and one place."""
+def marked(texts: DataFrame, length: int) -> DataFrame:
+    """Each different mark and context of each text, how often the text has it (1 or 2), and one place.
+
+    ``place`` holds the mark's offset and, in its lowest 10 bits, the bytes that follow up to ``length``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for doc, version, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, version, text in zip(np.asarray(batch.column(0)), np.asarray(batch.column(1)), batch.column(2)):
+                text = text.as_py()
                 if len(text) >= length:
                     marks = Marks(text, length)
                     _, one, n = np.unique(marks.context, return_index=True, return_counts=True)
-                    found.append((np.full(len(one), doc), np.full(len(one), version), marks.key[one], marks.context[one], np.minimum(n, 2), marks.at[one], marks.left[one], marks.right[one]))
+                    found.append((np.full(len(one), doc), np.full(len(one), version), marks.key[one], marks.context[one], np.minimum(n, 2), marks.at[one] << 10 | marks.right[one]))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found)], names)
 
-    names = ["doc_id", "version", "key", "context", "n", "at", "before", "after"]
-    return docs.mapInArrow(run, ", ".join(f"{name} bigint" for name in names))
+    names = ["doc_id", "version", "key", "context", "n", "place"]
+    return texts.mapInArrow(run, ", ".join(f"{name} bigint" for name in names))
 
 
-def shared_extents(docs: DataFrame, marks: DataFrame, length: int) -> DataFrame:
+def shared_extents(texts: DataFrame, marks: DataFrame, length: int) -> DataFrame:
     """For each context: how many bytes before and after its mark belong to a repeated run."""
-    one = F.min(F.struct("doc_id", "version", "at", "before", "after")).alias("one")
-    contexts = marks.groupBy("key", "context").agg(F.sum("n").alias("n"), one).select("key", "context", "n", "one.*")
-    variety = contexts.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("uses")).where("uses > 1")
-    contexts = contexts.join(variety, "key")
-    repeated = contexts.where("n > 1").select("key", "context", F.col("before").alias("back"), F.col("after").alias("on"))
+    contexts = marks.groupBy("key", "context").agg(F.sum("n").alias("n"), F.min(F.struct("doc_id", "version", "place")).alias("one"))
+    same = Window.partitionBy("key")
+    contexts = contexts.select(
+        "key", "context", "n", "one.*", F.count(F.lit(1)).over(same).alias("kinds"),
+        F.sum("n").over(same).alias("uses"), F.min("n").over(same).alias("rarest"),
+    )
+    contexts = stored(contexts.where("uses > 1"))
+    at, after = F.shiftright("place", 10), F.col("place").bitwiseAND(F.lit(1023))
+    before = F.least(at, F.lit(length - MARK))
+    repeated = contexts.where("n > 1").select("key", "context", before.alias("back"), after.alias("on"))
 
     # contexts seen once, and what they are compared with: one text for each other context of the mark
-    unsure = variety.where("kinds > 1").join(contexts.where("n = 1").select("key").distinct(), "key", "left_semi")
-    asked = contexts.drop("kinds", "uses").join(unsure, "key")
-    texts = asked.join(docs, ["doc_id", "version"]).select(
+    asked = contexts.where("kinds > 1 and rarest = 1").join(texts, ["doc_id", "version"])
+    texts = asked.select(
         "key", "context", (F.col("n") == 1).alias("asks"), ((F.col("kinds") - 1) / TILE).cast("int").alias("last"),
-        F.substring("text", F.col("at") - F.col("before") + 1, F.col("before")).alias("left"),
-        F.substring("text", F.col("at") + 1, F.col("after")).alias("right"),
+        F.substring("text", at - before + 1, before).alias("left"), F.substring("text", at + 1, after).alias("right"),
     )
     tile = F.pmod(F.xxhash64("context"), F.col("last") + 1).cast("int")
     others = F.sequence(F.lit(0), F.col("last"))
@@ -267,8 +276,8 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), text.alias("text")).select("doc_id", F.xxhash64("text").alias("version"), "text")
     marks = marked(texts, length)
     extents = shared_extents(texts, marks, length).where(F.col("back") + F.col("on") >= length)
-    cuts = marks.select("doc_id", "version", "key", "context").join(extents, ["key", "context"]).distinct()
-    cuts = cuts.groupBy("doc_id", "version").agg(F.collect_list(F.struct("context", "back", "on")).alias("cuts"))
+    cuts = marks.select("version", "key", "context").join(extents, ["key", "context"])
+    cuts = cuts.groupBy("version").agg(F.collect_set(F.struct("context", "back", "on")).alias("cuts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -284,7 +293,7 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             )
 
     kind = "doc_id bigint, version bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    return texts.join(cuts, ["doc_id", "version"], "left").select("doc_id", "version", "text", "cuts").mapInArrow(run, kind)
+    return texts.join(cuts, "version", "left").select("doc_id", "version", "text", "cuts").mapInArrow(run, kind)
 
 
 def cut_text(text: bytes, cuts: pa.StructArray, length: int) -> tuple[bytes, int]:

@@ -85,6 +85,8 @@ class Contexts:
     def __init__(self, group: np.ndarray, left: list[bytes], right: list[bytes]):
         self.group = group
         self.sides = [self.hashed([x[::-1] for x in left]), self.hashed(right)]
+        self.orders = [self.order(0), self.order(1)]
+        self.most = [self.shared_with_neighbours(0), self.shared_with_neighbours(1)]
 
     @staticmethod
     def hashed(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,6 +140,15 @@ class Contexts:
             order, width = merged, 2 * width
         return order
 
+    def shared_with_neighbours(self, side: int) -> np.ndarray:
+        """The most that each text shares with any other of its group: no other shares more than a sorted neighbour."""
+        before, after = self.orders[side][:-1], self.orders[side][1:]
+        shared = np.where(self.group[before] == self.group[after], self.common(side, before, after), 0)
+        most = np.zeros(len(self.group), np.int64)
+        np.maximum.at(most, before, shared)
+        np.maximum.at(most, after, shared)
+        return most
+
     def longest(self, side: int, length: int, asks: np.ndarray, answers: np.ndarray) -> np.ndarray:
         """How far on one side each asking text is part of ``length`` bytes that it shares with an answering one.
 
@@ -145,11 +156,11 @@ class Contexts:
         place, nearest first, until one also shares enough on the other side,
         or until none can.
         """
-        n, order = len(self.group), self.order(side)
+        n, order = len(self.group), self.orders[side]
         place = np.empty(n, np.int64)
         place[order] = np.arange(n)
         best = np.zeros(n, np.int64)
-        most = self.sides[1 - side][1]  # no text shares more on the other side than it has there
+        most = self.most[1 - side]
         active = np.flatnonzero(asks)
         steps = {-1: np.full(n, 1), 1: np.full(n, 1)}
         while len(active):
@@ -221,17 +232,29 @@ def shared_extents(texts: DataFrame, marks: DataFrame, length: int) -> DataFrame
     # contexts seen once, and what they are compared with: one text for each other context of the mark
     asked = contexts.where("kinds > 1 and rarest = 1").join(texts, ["doc_id", "version"])
     texts = asked.select(
-        "key", "context", (F.col("n") == 1).alias("asks"), ((F.col("kinds") - 1) / TILE).cast("int").alias("last"),
+        "key", "context", (F.col("n") == 1).alias("asks"), "kinds",
         F.substring("text", at - before + 1, before).alias("left"), F.substring("text", at + 1, after).alias("right"),
     )
+    # a mark in many contexts is mostly part of a short common phrase, which is too short to remove. Of any run of
+    # ``length`` bytes around it, one of these stretches is a part, so only texts that share a stretch are compared.
+    step = (length - MARK) // 4
+    stretches = [
+        F.when((F.length("left") >= step * i) & (F.length("right") >= length - step * (i + 1)), F.struct(F.lit(i).alias("i"), F.xxhash64(
+            F.substring("left", F.length("left") - step * i + 1, F.lit(step * i)), F.substring("right", F.lit(1), F.lit(length - step * (i + 1)))
+        ).alias("hash"))) for i in range(4)
+    ]
+    whole = F.array(F.struct(F.lit(-1).alias("i"), F.lit(0).cast("bigint").alias("hash")))
+    texts = texts.withColumn("part", F.explode(F.when(F.col("kinds") <= TILE, whole).otherwise(F.array_compact(F.array(*stretches)))))
+    alike = F.count(F.lit(1)).over(Window.partitionBy("key", "part"))
+    texts = texts.withColumn("alike", alike).where("alike > 1").withColumn("last", ((F.col("alike") - 1) / TILE).cast("int"))
     tile = F.pmod(F.xxhash64("context"), F.col("last") + 1).cast("int")
     others = F.sequence(F.lit(0), F.col("last"))
     meets = F.concat(
         F.transform(others, lambda o: F.struct(F.col("tile").alias("row"), o.alias("column"), F.col("asks").alias("asks"), (o == F.col("tile")).alias("answers"))),
         F.transform(F.array_remove(others, F.col("tile")), lambda o: F.struct(o.alias("row"), F.col("tile").alias("column"), F.lit(False).alias("asks"), F.lit(True).alias("answers"))),
     )
-    dealt = texts.withColumn("tile", tile).select("key", "context", "left", "right", F.explode(meets).alias("meet"))
-    tiles = dealt.groupBy("key", "meet.row", "meet.column").agg(F.collect_list(F.struct("context", "left", "right", "meet.asks", "meet.answers")).alias("texts"))
+    dealt = texts.withColumn("tile", tile).select("key", "part", "context", "left", "right", F.explode(meets).alias("meet"))
+    tiles = dealt.groupBy("key", "part", "meet.row", "meet.column").agg(F.collect_list(F.struct("context", "left", "right", "meet.asks", "meet.answers")).alias("texts"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

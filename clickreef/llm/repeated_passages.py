@@ -236,12 +236,12 @@ def shared_extents(texts: DataFrame, marks: DataFrame, length: int) -> DataFrame
         F.substring("text", at - before + 1, before).alias("left"), F.substring("text", at + 1, after).alias("right"),
     )
     # a mark in many contexts is mostly part of a short common phrase, which is too short to remove. Of any run of
-    # ``length`` bytes around it, one of these stretches is a part, so only texts that share a stretch are compared.
-    step = (length - MARK) // 4
+    # ``length`` bytes around it, one of these two stretches is a part, so only texts that share a stretch are compared.
+    step = (length - MARK) // 2
     stretches = [
         F.when((F.length("left") >= step * i) & (F.length("right") >= length - step * (i + 1)), F.struct(F.lit(i).alias("i"), F.xxhash64(
             F.substring("left", F.length("left") - step * i + 1, F.lit(step * i)), F.substring("right", F.lit(1), F.lit(length - step * (i + 1)))
-        ).alias("hash"))) for i in range(4)
+        ).alias("hash"))) for i in range(2)
     ]
     whole = F.array(F.struct(F.lit(-1).alias("i"), F.lit(0).cast("bigint").alias("hash")))
     texts = texts.withColumn("part", F.explode(F.when(F.col("kinds") <= TILE, whole).otherwise(F.array_compact(F.array(*stretches)))))

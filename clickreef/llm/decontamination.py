@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,13 +66,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
         marks = F.broadcast(marks)
 
     texts = docs.select(F.col("doc_id"), word_list(F.col("text")).alias("words"))
-    runs = F.concat(*(F.transform(shingle_hashes(F.col("words"), F.lit(w)), lambda h, i, w=w: F.struct(F.lit(w).alias("width"), i.alias("place"), h.alias("shingle"))) for w in widths)) if len(widths) > 1 else None
-    if runs is not None:
-        found = texts.select("doc_id", F.explode(runs).alias("run")).select("doc_id", "run.*")
-    else:
-        width = widths[0] if widths else SHINGLE_WORDS
-        found = texts.select("doc_id", F.posexplode(shingle_hashes(F.col("words"), F.lit(width))).alias("place", "shingle"))
-        found = found.withColumn("width", F.lit(width))
+    found = [
+        texts.select("doc_id", F.posexplode(shingle_hashes(F.col("words"), F.lit(w))).alias("place", "shingle")).withColumn("width", F.lit(w))
+        for w in widths or [SHINGLE_WORDS]
+    ]
+    found = reduce(DataFrame.union, found)
     hits = found.join(marks, ["shingle", "width"])
     windows = hits.select("doc_id", "item_id", "n_words", "width", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start_word")).distinct()
 

@@ -97,7 +97,7 @@ def fit_languages(texts: DataFrame, sample_docs: int = 20_000) -> tuple[list[str
         counts = np.zeros(SYMBOLS**3)
         counts[own["code"].to_numpy()] = own["n"].to_numpy()
         tables.append(code_lengths(counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS), 256 - SYMBOLS + 1))
-    return langs, symbol, np.array(tables).reshape(len(langs), -1)
+    return langs, symbol, np.array(tables)
 
 
 def identify_languages(docs: DataFrame, folds: int = 4, held_out: int = 2, sample_docs: int = 20_000) -> DataFrame:

@@ -19,7 +19,7 @@ INVERSE = pow(BASE, -1, 1 << 64)
 #: Bytes of a text that are hashed in one go.
 SEGMENT = 1 << 22
 #: Contexts of one mark that are sorted together.
-TILE = 512
+TILE = 2048
 
 
 def powers(base: int, n: int) -> np.ndarray:

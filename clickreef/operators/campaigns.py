@@ -68,3 +68,12 @@ def attach_campaign(
     if keep_products:
         cols.append(chosen["products"].alias("campaign_products"))
     return joined.select(*df.columns, *cols)
+
+
+def attach_every_campaign(df: DataFrame, ts_col: str, campaigns: DataFrame) -> DataFrame:
+    """Repeat each row for every campaign running on the day of ``ts_col``, as ``campaign_id``; once with NULL if none is."""
+    days = campaign_days(campaigns).select(
+        F.col("day").alias("_campaign_day"), F.array_distinct(F.col("candidates.campaign_id")).alias("_running")
+    )
+    joined = df.join(days, F.to_date(ts_col) == F.col("_campaign_day"), "left")
+    return joined.select(*df.columns, F.explode_outer("_running").alias("campaign_id"))

@@ -135,15 +135,15 @@ def campaign_product_lift(cs: Clickstream) -> DataFrame:
     """Per campaign and promoted product: cart and purchase rates inside the
     campaign against visits that start on no campaign day.
 
-    A visit counts for a product when it has a row on one of the product's
+    A visit counts for every campaign running on the day it starts, and for a product when it has a row on one of the product's
     pages; it carted when it added the product at least once, and bought when
     it carted and purchased. Rates are percentages of those visits to two places.
     """
     from clickreef.functions.metrics import percent
-    from clickreef.operators.campaigns import attach_campaign
+    from clickreef.operators.campaigns import attach_every_campaign
 
     grain = visit_grain(cs, ["product_id"], require_known_type=False).filter(F.col("visit_id").isNotNull())
-    labelled = attach_campaign(grain, "visit_start", cs.campaigns, inclusive=True)
+    labelled = attach_every_campaign(grain, "visit_start", cs.campaigns)
     per_side = labelled.groupBy("campaign_id", "product_id").agg(
         F.count("*").alias("visits"),
         F.count_if(F.col("a") > 0).alias("carted"),
@@ -190,10 +190,10 @@ def campaign_weekday_lift(cs: Clickstream) -> DataFrame:
     nothing to compare.
     """
     from clickreef.functions.metrics import percent
-    from clickreef.operators.campaigns import attach_campaign
+    from clickreef.operators.campaigns import attach_every_campaign
 
     grain = visit_grain(cs, ["product_id"], require_known_type=False).filter(F.col("visit_id").isNotNull())
-    labelled = attach_campaign(grain, "visit_start", cs.campaigns, inclusive=True)
+    labelled = attach_every_campaign(grain, "visit_start", cs.campaigns)
     per_weekday = labelled.groupBy(
         "campaign_id", "product_id", F.weekday("visit_start").alias("weekday")
     ).agg(

@@ -28,15 +28,16 @@ def page_moves(cs: Clickstream) -> DataFrame:
     """``(from_page, to_page, moves)`` with BUY = -1 and EXIT = -2 as absorbing targets.
 
     Steps are located rows with a known type, ordered by (event_time,
-    event_id), cut before the visit's first purchase.
+    event_id), cut before the visit's first purchase, whatever page that is on.
     """
     v = cs.vocabulary
     ev = cs.events.select("event_id", "visit_id", "page_id", "event_type", "event_time").filter(
         F.col("visit_id").isNotNull()
     )
-    steps = with_pages(with_event_names(ev, cs.event_types, "inner"), cs.pages, "inner", columns=["page_name"])
+    named = with_event_names(ev, cs.event_types, "inner")
+    steps = with_pages(named, cs.pages, "inner", columns=["page_name"])
     key = F.struct("event_time", "event_id")
-    first_buy = steps.groupBy("visit_id").agg(
+    first_buy = named.groupBy("visit_id").agg(
         F.min(F.when(F.col("event_name") == v.purchase, key)).alias("_first_buy")
     )
     # One row per visit on the right side; adaptive execution splits a hot

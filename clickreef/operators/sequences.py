@@ -65,34 +65,15 @@ def consecutive_pairs(
 
 
 def first_steps(
-    df: DataFrame,
-    visit_col: str,
-    value_col: str,
-    depth: int,
-    order_cols=("event_time", "event_id"),
-    slice_hours: int = DEFAULT_SLICE_HOURS,
+    df: DataFrame, visit_col: str, value_col: str, depth: int, order_cols=("event_time", "event_id")
 ) -> DataFrame:
     """The first ``depth`` values of each visit in order, as ``steps`` (an array).
 
-    Each slice keeps at most ``depth`` candidates and only the first ``depth``
-    non-empty slices of a visit can contribute, so the final per-visit list
-    holds at most ``depth * depth`` entries however long the visit is.
+    Spark applies the row limit to each visit before the shuffle as well, so a
+    long visit sends at most ``depth`` rows from each task.
     """
-    ts = order_cols[0]
-    x = df.select(
-        visit_col,
-        time_slice(ts, slice_hours).alias("_slice"),
-        F.struct(*order_cols, F.col(value_col).alias("_v")).alias("_step"),
-    )
-    in_slice = Window.partitionBy(visit_col, "_slice").orderBy("_step")
-    cand = x.withColumn("_rn", F.row_number().over(in_slice)).filter(F.col("_rn") <= depth)
-    slices = cand.select(visit_col, "_slice").distinct()
-    early = slices.withColumn(
-        "_sr", F.row_number().over(Window.partitionBy(visit_col).orderBy("_slice"))
-    ).filter(F.col("_sr") <= depth)
-    kept = cand.join(early, [visit_col, "_slice"], "left_semi")
-    return kept.groupBy(visit_col).agg(
-        F.transform(
-            F.slice(F.array_sort(F.collect_list("_step")), 1, depth), lambda s: s["_v"]
-        ).alias("steps")
-    )
+    step = F.struct(*order_cols, F.col(value_col).alias("_v")).alias("_step")
+    place = F.row_number().over(Window.partitionBy(visit_col).orderBy("_step"))
+    first = df.select(visit_col, step).withColumn("_place", place).filter(F.col("_place") <= depth)
+    steps = F.transform(F.array_sort(F.collect_list("_step")), lambda s: s["_v"])
+    return first.groupBy(visit_col).agg(steps.alias("steps"))

@@ -297,9 +297,8 @@ WITH starts AS (
 ), windows AS (
   SELECT DISTINCT campaign_id, campaign_name, start_date, end_date FROM campaigns
 ), attributed AS (
-  SELECT s.visit_id, min(w.campaign_id) AS campaign_id
+  SELECT DISTINCT s.visit_id, w.campaign_id
   FROM starts s LEFT JOIN windows w ON CAST(s.visit_start AS DATE) BETWEEN w.start_date AND w.end_date
-  GROUP BY s.visit_id
 ), buyers AS (
   SELECT DISTINCT e.visit_id FROM site_events e JOIN event_types t ON e.event_type = t.event_type
   WHERE t.event_name = 'Purchase' AND e.visit_id IS NOT NULL
@@ -344,9 +343,8 @@ WITH starts AS (
 ), windows AS (
   SELECT DISTINCT campaign_id, start_date, end_date FROM campaigns
 ), attributed AS (
-  SELECT s.visit_id, isodow(s.visit_start) AS weekday, min(w.campaign_id) AS campaign_id
+  SELECT DISTINCT s.visit_id, isodow(s.visit_start) AS weekday, w.campaign_id
   FROM starts s LEFT JOIN windows w ON CAST(s.visit_start AS DATE) BETWEEN w.start_date AND w.end_date
-  GROUP BY s.visit_id, isodow(s.visit_start)
 ), buyers AS (
   SELECT DISTINCT e.visit_id FROM site_events e JOIN event_types t ON e.event_type = t.event_type
   WHERE t.event_name = 'Purchase' AND e.visit_id IS NOT NULL

@@ -132,18 +132,15 @@ class VisitSummaryStore:
     def applied_days(self) -> list[date]:
         return self._records(self._applied_dir)
 
-    def _base_day(self) -> date | None:
-        days = self._records(self._compacted_dir)
-        return days[-1] if days else None
+    def _base(self, folded: list[date]) -> str:
+        return os.path.join(self._bases, f"days={len(folded)}")
 
     def state(self) -> DataFrame | None:
-        """Merged visit state over the base and every committed partition after it."""
+        """Merged visit state over the base and every committed partition that is not folded into it."""
         applied = self.applied_days()
-        base_day = self._base_day()
-        parts = []
-        if base_day is not None:
-            parts.append(self.spark.read.parquet(os.path.join(self._bases, f"upto={base_day.isoformat()}")))
-        pending = [d for d in applied if base_day is None or d > base_day]
+        folded = self._records(self._compacted_dir)
+        parts = [self.spark.read.parquet(self._base(folded))] if folded else []
+        pending = sorted(set(applied) - set(folded))
         if pending:
             log = self.spark.read.parquet(self._partials)
             parts.append(
@@ -193,12 +190,10 @@ class VisitSummaryStore:
     def compact(self) -> date | None:
         """Fold every committed partition into a new base; reads then start from it."""
         applied = self.applied_days()
-        if not applied:
-            return None
-        upto = applied[-1]
-        self.state().write.mode("overwrite").parquet(os.path.join(self._bases, f"upto={upto.isoformat()}"))
-        self._record(self._compacted_dir, [upto])
-        return upto
+        if set(applied) - set(self._records(self._compacted_dir)):
+            self.state().write.mode("overwrite").parquet(self._base(applied))
+            self._record(self._compacted_dir, applied)
+        return applied[-1] if applied else None
 
 
 def received_days(events: DataFrame) -> list[date]:

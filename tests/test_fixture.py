@@ -25,7 +25,7 @@ from clickreef.model import (
     SITE_EVENTS_SCHEMA,
     Clickstream,
 )
-from clickreef.operators import funnel, reports, visits
+from clickreef.operators import funnel, markov, models, reports, visits
 
 
 def _events():
@@ -250,3 +250,35 @@ def test_product_view_depth_on_the_fixture(spark, cs):
     # v1 views Salmon and Kingfish and buys; v2, v3 and v4 view one product
     # page each, and only v3 buys.
     assert got == [(0, 1, 1, 100.0), (1, 3, 1, 33.33), (2, 1, 1, 100.0)]
+
+
+def _with(cs, events=None, campaigns=None):
+    spark = cs.events.sparkSession
+    return Clickstream(
+        events=cs.events.union(spark.createDataFrame(events, SITE_EVENTS_SCHEMA)) if events else cs.events,
+        users=cs.users, event_types=cs.event_types, pages=cs.pages,
+        campaigns=cs.campaigns.union(spark.createDataFrame(campaigns, CAMPAIGNS_SCHEMA)) if campaigns else cs.campaigns,
+    )
+
+
+def test_lift_counts_a_visit_for_every_campaign_of_its_day(cs):
+    both = _with(cs, campaigns=[(3, 1, "Camp C", dt.date(2024, 1, 8), dt.date(2024, 1, 8))])
+    for lift in (funnel.campaign_product_lift, funnel.campaign_weekday_lift):
+        got = {(r["campaign_id"], r["product_id"]): r["visits"] for r in lift(both).collect()}
+        assert got == {(1, 1): 3, (1, 2): 1, (2, 4): 1, (3, 1): 1}
+
+
+def test_a_purchase_on_an_unknown_page_ends_the_steps(cs):
+    t = dt.datetime(2024, 2, 1, 9)
+    rows = [(100 + i, "v5", "c5", page, kind, None, t + dt.timedelta(minutes=i), t, "u") for i, (page, kind) in enumerate([(1, 1), (404, 3), (12, 1)])]
+    moves = {(r["from_page"], r["to_page"]): r["moves"] for r in markov.page_moves(_with(cs, rows)).collect()}
+    assert moves[(1, markov.BUY)] == 1 and not any(12 in pages for pages in moves)
+
+
+def test_purchase_and_later_rows_change_no_feature(cs):
+    t = dt.datetime(2024, 2, 1, 9)
+    rows = [(100, "v5", " ", 1, 1, None, t, t, "u"), (101, "v5", "c1", 13, 3, None, t + dt.timedelta(minutes=1), t, "u"),
+            (102, "v6", None, 1, 1, None, t + dt.timedelta(hours=1), t, "u"), (103, "v7", "c1", 1, 1, None, t, t, "u")]
+    got = {r["visit_id"]: (r["known_user"], r["prior_visits"], r["prior_purchases"]) for r in models.visit_features(_with(cs, rows)).collect()}
+    assert got["v5"] == got["v6"] == (0, 0, 0)
+    assert got["v7"] == (1, 1, 1)

@@ -96,9 +96,9 @@ def _brute_force_chain(folder: str) -> dict[int, float]:
     con = duck_for(folder)
     rows = con.execute(
         """
-        SELECT e.visit_id, e.page_id, t.event_name = 'Purchase'
+        SELECT e.visit_id, p.page_id, t.event_name = 'Purchase'
         FROM site_events e
-        JOIN page_hierarchy p ON e.page_id = p.page_id
+        LEFT JOIN page_hierarchy p ON e.page_id = p.page_id
         JOIN event_types t ON e.event_type = t.event_type
         WHERE e.visit_id IS NOT NULL
         ORDER BY e.visit_id, e.event_time, e.event_id
@@ -110,7 +110,7 @@ def _brute_force_chain(folder: str) -> dict[int, float]:
         visits.setdefault(visit, []).append((page, bought))
     for steps in visits.values():
         cut = next((i for i, (_, b) in enumerate(steps) if b), None)
-        pages = [p for p, _ in (steps if cut is None else steps[:cut])]
+        pages = [p for p, _ in (steps if cut is None else steps[:cut]) if p is not None]
         for a, b in zip(pages, pages[1:]):
             moves[(a, b)] = moves.get((a, b), 0) + 1
         if pages:

@@ -225,3 +225,16 @@ def test_upsert_tracks_rows_received_so_far(spark, cs):
     assert sorted(before, key=repr) == sorted(rows_of_spark(store.table()), key=repr)
     final = incremental.run_upsert(spark, cs, root)
     _same(final, visits.visit_summary_corrected(cs))
+
+
+def test_upsert_keeps_a_day_applied_after_later_days_were_compacted(spark, cs):
+    store = incremental.VisitSummaryStore(spark, cs, tempfile.mkdtemp(prefix="clickreef-upsert-"))
+    days = incremental.received_days(cs.events)[:4]
+    until = F.lit((days[-1] + timedelta(days=1)).isoformat()).cast("timestamp_ntz")
+    want = visits.visit_summary_corrected(cs, cs.events.filter(F.col("received_time") < until))
+    store.apply_backlog(cs.events, [days[0], *days[2:]])
+    store.compact()
+    assert store.apply(days[1], incremental.batch_of(cs.events, days[1]))
+    _same(store.table(), want)
+    store.compact()
+    _same(store.table(), want)

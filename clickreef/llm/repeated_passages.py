@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Bytes of a text that are hashed in one go.
 SEGMENT = 1 << 22
-#: Contexts of one mark that are sorted together.
-TILE = 2048
+#: Most contexts of one mark that are sorted in one task; more are sorted over the whole cluster.
+TOGETHER = 2048
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -85,8 +86,6 @@ class Contexts:
     def __init__(self, group: np.ndarray, left: list[bytes], right: list[bytes]):
         self.group = group
         self.sides = [self.hashed([x[::-1] for x in left]), self.hashed(right)]
-        self.orders = [self.order(0), self.order(1)]
-        self.most = [self.shared_with_neighbours(0), self.shared_with_neighbours(1)]
 
     @staticmethod
     def hashed(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,56 +139,70 @@ class Contexts:
             order, width = merged, 2 * width
         return order
 
-    def shared_with_neighbours(self, side: int) -> np.ndarray:
-        """The most that each text shares with any other of its group: no other shares more than a sorted neighbour."""
-        before, after = self.orders[side][:-1], self.orders[side][1:]
+    def most_shared(self, side: int, part_of_more: bool = False) -> np.ndarray:
+        """The most that each text shares with any other of its group: no other shares more than a sorted neighbour.
+
+        When these texts are ``part_of_more``, a stretch of a longer sorted
+        list, the first and the last one may share all they have with a text
+        outside.
+        """
+        order, size = self.order(side), self.sides[side][1]
+        before, after = order[:-1], order[1:]
         shared = np.where(self.group[before] == self.group[after], self.common(side, before, after), 0)
-        most = np.zeros(len(self.group), np.int64)
+        most = np.zeros(len(order), np.int64)
         np.maximum.at(most, before, shared)
         np.maximum.at(most, after, shared)
+        if part_of_more:
+            most[order[[0, -1]]] = size[order[[0, -1]]]
         return most
 
-    def longest(self, side: int, length: int, asks: np.ndarray, answers: np.ndarray) -> np.ndarray:
-        """How far on one side each asking text is part of ``length`` bytes that it shares with an answering one.
 
-        Sorted neighbours share the most. Each text looks outward from its
-        place, nearest first, until one also shares enough on the other side,
-        or until none can.
-        """
-        n, order = len(self.group), self.orders[side]
-        place = np.empty(n, np.int64)
-        place[order] = np.arange(n)
-        best = np.zeros(n, np.int64)
-        most = self.most[1 - side]
-        active = np.flatnonzero(asks)
-        steps = {-1: np.full(n, 1), 1: np.full(n, 1)}
-        while len(active):
-            reach, who = {}, {}
-            for way, step in steps.items():
-                to = place[active] + way * step[active]
-                inside = (to >= 0) & (to < n)
-                who[way] = order[np.where(inside, to, 0)]
-                inside &= self.group[who[way]] == self.group[active]
-                reach[way] = np.where(inside, self.common(side, active, who[way]), -1)
-            up = reach[-1] >= reach[1]
-            shared, partner = np.where(up, reach[-1], reach[1]), np.where(up, who[-1], who[1])
-            possible = (shared >= 0) & (shared + most[active] >= length)
-            active, shared, partner, up = active[possible], shared[possible], partner[possible], up[possible]
-            enough = answers[partner] & (shared + self.common(1 - side, active, partner) >= length)
-            enough[enough] = self.verified(side, active[enough], partner[enough], shared[enough], length)
-            best[active[enough]] = shared[enough]
-            steps[-1][active[up]] += 1
-            steps[1][active[~up]] += 1
-            active = active[~enough]
-        return best
-
-    def verified(self, side: int, a: np.ndarray, b: np.ndarray, shared: np.ndarray, length: int) -> np.ndarray:
+class Windows:
+    """All runs of ``length`` bytes around the marks that may occur twice, given the most each text shares on either side."""
+
+    def __init__(self, contexts: Contexts, back: np.ndarray, on: np.ndarray, length: int):
+        self.contexts, self.length = contexts, length
+        count = np.maximum(back + on - length + 1, 0)
+        self.row = np.repeat(np.arange(len(count)), count)
+        self.before = np.repeat(back + np.cumsum(count) - count, count) - np.arange(count.sum())
+        (_, _, left), (_, _, right) = contexts.sides
+        place = (contexts.group[self.row] * 1024 + self.before).astype(np.uint64)
+        code = mixed(left[self.row, self.before] + mixed(right[self.row, length - self.before] + mixed(place)))
+        self.order = np.argsort(code)
+        code = code[self.order]
+        self.first = np.flatnonzero(np.r_[True, code[1:] != code[:-1]][: len(code)])
+        self.times = np.diff(np.r_[self.first, len(code)])
+
+    def extents(self) -> tuple[np.ndarray, np.ndarray]:
+        """How far before and after its mark each text belongs to a run found twice."""
+        one = np.repeat(self.order[self.first], self.times)
+        other = np.repeat(self.order[np.minimum(self.first + 1, max(len(self.order) - 1, 0))], self.times)
+        partner = np.empty(len(self.order), np.int64)
+        partner[self.order] = np.where(self.order == one, other, one)
+        twice = np.empty(len(self.order), bool)
+        twice[self.order] = np.repeat(self.times > 1, self.times)
+        left = np.flatnonzero(twice)
+        while True:
+            # windows of a text are listed from the foremost to the last
+            _, foremost = np.unique(self.row[left], return_index=True)
+            last = np.r_[foremost[1:], len(left)][: len(foremost)] - 1
+            ends = np.unique(np.r_[foremost, last])
+            false = ends[~self.equal(left[ends], partner[left[ends]])]
+            if not len(false):
+                break
+            left = np.delete(left, false)
+        back, on = np.zeros((2, len(self.contexts.group)), np.int64)
+        back[self.row[left[foremost]]] = self.before[left[foremost]]
+        on[self.row[left[last]]] = self.length - self.before[left[last]]
+        return back, on
+
+    def equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether the bytes behind equal hashes are equal."""
         sound = np.ones(len(a), bool)
-        for which, size in ((side, shared), (1 - side, length - shared)):
-            codes = self.sides[which][0]
+        for side, size in ((0, self.before[a]), (1, self.length - self.before[a])):
+            codes = self.contexts.sides[side][0]
             for part in np.array_split(np.arange(len(a)), len(a) // 4096 + 1):
-                differs = codes[a[part]] != codes[b[part]]
+                differs = codes[self.row[a[part]]] != codes[self.row[b[part]]]
                 sound[part] &= ~(differs & (np.arange(codes.shape[1]) < size[part, None])).any(axis=1)
         return sound
 
@@ -216,7 +229,7 @@ def marked(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, ", ".join(f"{name} bigint" for name in names))
 
 
-def shared_extents(texts: DataFrame, marks: DataFrame, length: int) -> DataFrame:
+def shared_extents(texts: DataFrame, marks: DataFrame, length: int, together: int) -> DataFrame:
     """For each context: how many bytes before and after its mark belong to a repeated run."""
     contexts = marks.groupBy("key", "context").agg(F.sum("n").alias("n"), F.min(F.struct("doc_id", "version", "place")).alias("one"))
     same = Window.partitionBy("key")
@@ -229,49 +242,96 @@ def shared_extents(texts: DataFrame, marks: DataFrame, length: int) -> DataFrame
     before = F.least(at, F.lit(length - MARK))
     repeated = contexts.where("n > 1").select("key", "context", before.alias("back"), after.alias("on"))
 
-    # contexts seen once, and what they are compared with: one text for each other context of the mark
-    asked = contexts.where("kinds > 1 and rarest = 1").join(texts, ["doc_id", "version"])
-    texts = asked.select(
-        "key", "context", (F.col("n") == 1).alias("asks"), "kinds",
+    # one text for each context of the marks that have several
+    texts = contexts.where("kinds > 1 and rarest = 1").join(texts, ["doc_id", "version"]).select(
+        "key", "context", "kinds",
         F.substring("text", at - before + 1, before).alias("left"), F.substring("text", at + 1, after).alias("right"),
     )
     # a mark in many contexts is mostly part of a short common phrase, which is too short to remove. Of any run of
     # ``length`` bytes around it, one of these two stretches is a part, so only texts that share a stretch are compared.
     step = (length - MARK) // 2
     stretches = [
-        F.when((F.length("left") >= step * i) & (F.length("right") >= length - step * (i + 1)), F.struct(F.lit(i).alias("i"), F.xxhash64(
-            F.substring("left", F.length("left") - step * i + 1, F.lit(step * i)), F.substring("right", F.lit(1), F.lit(length - step * (i + 1)))
-        ).alias("hash"))) for i in range(2)
+        F.when((F.length("left") >= step * i) & (F.length("right") >= length - step * (i + 1)), F.xxhash64(
+            F.lit(i), F.substring("left", F.length("left") - step * i + 1, F.lit(step * i)), F.substring("right", F.lit(1), F.lit(length - step * (i + 1)))
+        )) for i in range(2)
     ]
-    whole = F.array(F.struct(F.lit(-1).alias("i"), F.lit(0).cast("bigint").alias("hash")))
-    texts = texts.withColumn("part", F.explode(F.when(F.col("kinds") <= TILE, whole).otherwise(F.array_compact(F.array(*stretches)))))
-    alike = F.count(F.lit(1)).over(Window.partitionBy("key", "part"))
-    texts = texts.withColumn("alike", alike).where("alike > 1").withColumn("last", ((F.col("alike") - 1) / TILE).cast("int"))
-    tile = F.pmod(F.xxhash64("context"), F.col("last") + 1).cast("int")
-    others = F.sequence(F.lit(0), F.col("last"))
-    meets = F.concat(
-        F.transform(others, lambda o: F.struct(F.col("tile").alias("row"), o.alias("column"), F.col("asks").alias("asks"), (o == F.col("tile")).alias("answers"))),
-        F.transform(F.array_remove(others, F.col("tile")), lambda o: F.struct(o.alias("row"), F.col("tile").alias("column"), F.lit(False).alias("asks"), F.lit(True).alias("answers"))),
-    )
-    dealt = texts.withColumn("tile", tile).select("key", "part", "context", "left", "right", F.explode(meets).alias("meet"))
-    tiles = dealt.groupBy("key", "part", "meet.row", "meet.column").agg(F.collect_list(F.struct("context", "left", "right", "meet.asks", "meet.answers")).alias("texts"))
+    whole = F.array(F.lit(0).cast("bigint"))
+    texts = texts.withColumn("part", F.explode(F.when(F.col("kinds") <= together, whole).otherwise(F.array_compact(F.array(*stretches)))))
+    texts = texts.withColumn("alike", F.count(F.lit(1)).over(Window.partitionBy("key", "part"))).where("alike > 1")
+    texts = texts.select("key", "part", "context", "left", "right", "alike")
+    few = compared_together(texts.where(F.col("alike") <= together), length)
+    many = compared_across(texts.where(F.col("alike") > together), length)
+    return repeated.union(few.union(many).groupBy("key", "context").agg(F.max("back").alias("back"), F.max("on").alias("on")))
+
+
+def compared_together(texts: DataFrame, length: int) -> DataFrame:
+    """Extents of the repeated runs in groups that fit in one task."""
+    groups = texts.groupBy("key", "part").agg(F.collect_list(F.struct("context", "left", "right")).alias("texts"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high in bounded_runs(batch.column(1), 4 * TILE):
+            for low, high in bounded_runs(batch.column(1), 4096):
                 keys, lists = batch.column(0)[low:high], batch.column(1)[low:high]
                 rows, group = lists.flatten(), np.repeat(np.arange(high - low), lists.value_lengths())
-                sorter = Contexts(group, rows.field("left").to_pylist(), rows.field("right").to_pylist())
-                asks, answers = (np.asarray(rows.field(f)) for f in ("asks", "answers"))
-                back, on = (sorter.longest(side, length, asks, answers) for side in (0, 1))
+                contexts = Contexts(group, rows.field("left").to_pylist(), rows.field("right").to_pylist())
+                back, on = Windows(contexts, contexts.most_shared(0), contexts.most_shared(1), length).extents()
                 hit = np.flatnonzero(back + on)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.asarray(keys)[group[hit]]), rows.field("context").take(pa.array(hit)), pa.array(back[hit]), pa.array(on[hit])],
                     ["key", "context", "back", "on"],
                 )
 
-    found = tiles.select("key", "texts").mapInArrow(compare, "key bigint, context bigint, back bigint, on bigint")
-    return repeated.union(found.groupBy("key", "context").agg(F.max("back").alias("back"), F.max("on").alias("on")))
+    return groups.select("key", "texts").mapInArrow(compare, "key bigint, context bigint, back bigint, on bigint")
+
+
+def compared_across(texts: DataFrame, length: int) -> DataFrame:
+    """Extents of the repeated runs in groups of any size.
+
+    The cluster sorts the texts before the marks, then those after them. Sorted
+    neighbours tell how much a text can share on either side, which leaves few
+    runs that may be repeated. Tasks settle the runs they hold twice, and
+    the others are counted over all tasks by a 128-bit digest of their bytes.
+    """
+
+    def grouped(batch: pa.RecordBatch) -> Contexts:
+        key, part = np.asarray(batch["key"]), np.asarray(batch["part"])
+        group = np.cumsum(np.r_[False, (key[1:] != key[:-1]) | (part[1:] != part[:-1])])
+        return Contexts(group, batch["left"].to_pylist(), batch["right"].to_pylist())
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            most = grouped(batch).most_shared(0, part_of_more=True)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(most)], [*batch.schema.names, "most"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            contexts = grouped(batch)
+            windows = Windows(contexts, np.asarray(batch["most"]), contexts.most_shared(1, part_of_more=True), length)
+            back, on = windows.extents()
+            hit = np.flatnonzero(back + on)
+            one = windows.order[windows.first]
+            row, before = windows.row[one], windows.before[one]
+            left, right = batch["left"], batch["right"]
+            runs = [blake2b(left[r].as_py()[-b:] * (b > 0) + right[r].as_py()[: length - b], digest_size=16).digest() for r, b in zip(row.tolist(), before.tolist())]
+            own = [f"{i}".encode() for i in hit.tolist()]
+            rows = np.r_[hit, row]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch["key"].take(pa.array(rows)), batch["context"].take(pa.array(rows)), pa.array(np.r_[back[hit], before]),
+                    pa.array(np.r_[on[hit], length - before]), pa.array(np.r_[np.full(len(hit), 2), np.minimum(windows.times, 2)]), pa.array(own + runs, pa.binary()),
+                ],
+                ["key", "context", "back", "on", "n", "run"],
+            )
+
+    # one character for each byte, so that the text can be reversed
+    backward = F.reverse(F.decode("left", "ISO-8859-1"))
+    texts = texts.select("key", "part", "context", "left", "right")
+    kind = "key bigint, part bigint, context bigint, left binary, right binary, most bigint"
+    texts = texts.repartitionByRange("key", "part", backward).sortWithinPartitions("key", "part", backward).mapInArrow(bound, kind)
+    texts = texts.repartitionByRange("key", "part", "right").sortWithinPartitions("key", "part", "right")
+    found = texts.mapInArrow(compare, "key bigint, context bigint, back bigint, on bigint, n bigint, run binary")
+    times = F.sum("n").over(Window.partitionBy("key", "run"))
+    return found.withColumn("times", times).where("times > 1").select("key", "context", "back", "on")
 
 
 def bounded_runs(lists: pa.ListArray, most: int) -> Iterator[tuple[int, int]]:
@@ -281,7 +341,7 @@ def bounded_runs(lists: pa.ListArray, most: int) -> Iterator[tuple[int, int]]:
     yield from zip(cuts[:-1].tolist(), cuts[1:].tolist())
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, together: int = TOGETHER) -> DataFrame:
     """Remove every byte that lies in a run of ``length`` bytes found at two or more places of the corpus.
 
     Runs may overlap or lie in one document, but never cross documents, and all
@@ -298,7 +358,7 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     texts = docs.select(F.col("doc_id").cast("bigint"), text.alias("text")).select("doc_id", F.xxhash64("text").alias("version"), "text")
     marks = marked(texts, length)
-    extents = shared_extents(texts, marks, length).where(F.col("back") + F.col("on") >= length)
+    extents = shared_extents(texts, marks, length, together).where(F.col("back") + F.col("on") >= length)
     cuts = marks.select("version", "key", "context").join(extents, ["key", "context"])
     cuts = cuts.groupBy("version").agg(F.collect_set(F.struct("context", "back", "on")).alias("cuts"))
 
@@ -334,9 +394,9 @@ def cut_text(text: bytes, cuts: pa.StructArray, length: int) -> tuple[bytes, int
     return np.frombuffer(text, np.uint8)[~removed].tobytes(), spans
 
 
-def removal_report(docs: DataFrame) -> DataFrame:
+def removal_report(docs: DataFrame, together: int = TOGETHER) -> DataFrame:
     """What ``without_repeats`` removes from each document, with the SHA-256 of what it keeps."""
-    rows = without_repeats(docs)
+    rows = without_repeats(docs, together=together)
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

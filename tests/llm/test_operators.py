@@ -43,10 +43,20 @@ def texts_of(docs) -> dict[int, bytes]:
     return {row.doc_id: (row.text or "").encode() for row in docs.collect()}
 
 
-def test_repeated_runs_are_removed_as_by_brute_force(docs):
+@pytest.mark.parametrize("together", [2048, 2])
+def test_repeated_runs_are_removed_as_by_brute_force(spark, docs, together):
+    # made-up near copies: each has a few letters changed, so that runs of any length are shared by some of them
+    rng = random.Random(8)
+    base, copies = words(rng, 400), []
+    for i in range(60):
+        copy = list(base)
+        for at in rng.choices(range(len(copy)), k=i % 6):
+            copy[at] = rng.choice("xyz")
+        copies.append((100 + i, "".join(copy)))
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(copies, "doc_id bigint, text string"))
     texts = texts_of(docs)
     seen = Counter(t[i : i + 400] for t in texts.values() for i in range(len(t) - 399))
-    rows = {row.doc_id: row for row in repeated_passages.removal_report(docs).collect()}
+    rows = {row.doc_id: row for row in repeated_passages.removal_report(docs, together).collect()}
     assert rows.keys() == texts.keys()
     for doc, text in texts.items():
         gone = np.zeros(len(text) + 1, bool)

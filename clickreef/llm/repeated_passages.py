@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from hashlib import blake2b
 
 import numpy as np
@@ -18,27 +19,37 @@ MARK = 64
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Bytes of a text that are hashed in one go.
-SEGMENT = 1 << 22
+SEGMENT = 1 << 15
 #: Most contexts of one mark that are sorted in one task; more are sorted over the whole cluster.
 TOGETHER = 2048
 
 
+@cache
+def power_table(base: int, bits: int) -> np.ndarray:
+    table = np.full(1 << bits, base, np.uint64)
+    table[0] = 1
+    return np.cumprod(table)
+
+
 def powers(base: int, n: int) -> np.ndarray:
-    return np.r_[np.uint64(1), np.cumprod(np.full(max(n - 1, 0), base, np.uint64))][:n]
+    return power_table(base, n.bit_length())[:n]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the differences between hashes over all 64 bits."""
-    for shift, factor in ((33, 0xFF51AFD7ED558CCD), (33, 0xC4CEB9FE1A85EC53)):
-        values = (values ^ (values >> np.uint64(shift))) * np.uint64(factor)
-    return values ^ (values >> np.uint64(33))
+    values = values.copy()
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        values ^= values >> np.uint64(33)
+        values *= np.uint64(factor)
+    values ^= values >> np.uint64(33)
+    return values
 
 
 def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every ``width`` neighbouring values."""
     blocks = -(-len(values) // width)
-    padded = np.full(blocks * width, np.iinfo(np.uint64).max, np.uint64)
-    padded[: len(values)] = values
+    padded = np.empty(blocks * width, np.uint64)
+    padded[: len(values)], padded[len(values) :] = values, np.iinfo(np.uint64).max
     padded = padded.reshape(blocks, width)
     onward = np.minimum.accumulate(padded, axis=1).ravel()
     backward = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
@@ -61,13 +72,17 @@ class Marks:
             begin, end = max(low - length, 0), min(low + SEGMENT + 2 * length, len(codes))
             part = codes[begin:end].astype(np.uint64) + np.uint64(1)
             back = powers(INVERSE, len(part) + 1)
-            sums = np.r_[np.uint64(0), np.cumsum(part * powers(BASE, len(part)))]
+            sums = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(part * powers(BASE, len(part)), out=sums[1:])
             grams = mixed((sums[MARK:] - sums[:-MARK]) * back[: len(part) - MARK + 1])
             first, last = low - begin, min(low + SEGMENT, len(codes) - length + 1) - begin
             reach = grams[first : last + length - MARK]
             place = np.arange(len(reach), dtype=np.uint64)
             least = window_minimum(reach >> np.uint64(24) << np.uint64(24) | place, length - MARK + 1)
-            found = np.unique(least & np.uint64((1 << 24) - 1)).astype(np.int64) + first
+            # the place of the least never moves back
+            new = np.ones(len(least), bool)
+            np.not_equal(least[1:], least[:-1], out=new[1:])
+            found = (least[new] & np.uint64((1 << 24) - 1)).astype(np.int64) + first
             left = np.minimum(found + begin, self.before)
             right = np.minimum(len(codes) - begin - found, length)
             around = (sums[found + right] - sums[found - left]) * back[found - left]

@@ -33,7 +33,7 @@ LOOKUP_FILES = {
     "campaign_identifier.csv": CAMPAIGNS_SCHEMA,
 }
 
-_BOM = "﻿"
+_BOM = "\ufeff"
 
 
 def read_lookup_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -133,23 +133,24 @@ def audited_links(vectors: DataFrame, threshold: float, sample: int, seed: int)
 
 
 def count_links(members: DataFrame, threshold: float) -> DataFrame:
-    """Exact number of links of each vector within its component, in tiles of bounded size.
+    """Exact number of rows that each vector links with in its component, in tiles of bounded size.
 
-    ``members`` has ``vec_id``, ``unit`` and ``component``. A component of many
-    tiles is compared tile by tile, so that no task holds it whole.
+    ``members`` has ``vec_id``, ``unit``, ``copies`` (rows with this vector) and
+    ``component``. A component of many tiles is compared tile by tile, so that
+    no task holds it whole. A vector's own rows are not counted.
     """
     sizes = members.groupBy("component").agg((F.count(F.lit(1)) / TILE).cast("int").alias("last"))
     tiled = members.join(sizes, "component").withColumn("tile", F.pmod(F.xxhash64("vec_id"), F.col("last") + 1).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("last"))).alias("other")
-    asking = tiled.select("component", "tile", other, "vec_id", "unit", F.lit(True).alias("asks"))
-    asked = tiled.select("component", F.col("tile").alias("other"), F.explode(F.sequence(F.lit(0), F.col("last"))).alias("tile"), "vec_id", "unit", F.lit(False).alias("asks"))
+    asking = tiled.select("component", "tile", other, "vec_id", "unit", "copies", F.lit(True).alias("asks"))
+    asked = tiled.select("component", F.col("tile").alias("other"), F.explode(F.sequence(F.lit(0), F.col("last"))).alias("tile"), "vec_id", "unit", "copies", F.lit(False).alias("asks"))
 
     def count(tile: pa.Table) -> pa.Table:
         asks = tile["asks"].to_numpy()
         units, ids = matrix(tile["unit"].combine_chunks()), tile["vec_id"].to_numpy()
         linked = units[asks] @ units[~asks].T >= threshold
         linked &= ids[asks][:, None] != ids[~asks][None, :]
-        return pa.table({"vec_id": ids[asks], "n": linked.sum(axis=1).astype(np.int64)})
+        return pa.table({"vec_id": ids[asks], "n": linked @ tile["copies"].to_numpy()[~asks]})
 
     pairs = asking.unionByName(asked).groupBy("component", "tile", "other").applyInArrow(count, "vec_id bigint, n bigint")
     return pairs.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
@@ -161,9 +162,12 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, passes: int =
     Neighbour lists start from vectors that lie side by side in random orders.
     In each of ``passes``, the neighbours of every vector are compared with one
     another and the lists keep the nearest. Then about ``audit`` vectors are
-    compared with all others; unless ``recall`` of their links are in one
-    component, the search goes on from new random orders. Finally each vector's
-    links are counted exactly in its component.
+    compared with all others, and the links found join the rest. Unless the
+    search had put ``recall`` of a vector's links in its component, on average
+    over the audited vectors that have links, it goes on from new random orders.
+    Each vector counts alike there, so a large group can't hide that small ones
+    are missed. Finally each vector's links are counted exactly in its
+    component. Exact copies take part as one vector until then.
 
     ``embeddings`` needs ``vec_id`` and ``embedding``. Vectors that are null,
     empty, zero or hold a null or non-finite component link with nothing, and
@@ -173,7 +177,9 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, passes: int =
     """
     units = stored(unit_vectors(embeddings).groupBy("vec_id").agg(F.max("unit").alias("unit")))
     common = units.where("unit is not null").groupBy(F.length("unit").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    vectors = units.where(F.length("unit") == (common["size"] if common else 0))
+    usable = units.where(F.length("unit") == (common["size"] if common else 0)).withColumn("key", F.md5("unit"))
+    distinct = stored(usable.groupBy("key").agg(F.min("vec_id").alias("vec_id"), F.max("unit").alias("unit"), F.count(F.lit(1)).alias("copies")))
+    vectors = distinct.select("vec_id", "unit")
     links, pairs, seed = None, None, 0
     while True:
         fresh = stored(first_pairs(vectors, threshold, seed))
@@ -189,12 +195,18 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, passes: int =
         truth = stored(audited_links(vectors, threshold, audit, seed))
         ends = [classes.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in "ab"]
         together = truth.join(ends[0], "a", "left").join(ends[1], "b", "left")
-        share = together.agg(F.avg(F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False)).cast("int"))).first()[0]
+        shares = together.groupBy("a").agg(F.avg(F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False)).cast("int")).alias("share"))
+        share, least = shares.agg(F.avg("share"), F.min("share")).first()
         if share is None or share >= recall:
             break
         links, seed = links.union(truth), seed + 1
-    members = vectors.join(classes, F.col("vec_id") == F.col("node")).select("vec_id", "unit", "component")
+    if share is not None and least < 1:
+        known = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        classes = stored(connected_components(known.union(truth)))
+    members = distinct.join(classes, F.col("vec_id") == F.col("node")).select("vec_id", "unit", "copies", "component")
     counted = count_links(members, threshold)
-    result = units.select("vec_id").join(classes.withColumnRenamed("node", "vec_id"), "vec_id", "left").join(counted, "vec_id", "left")
+    groups = distinct.select("key", "vec_id", "copies").join(classes.withColumnRenamed("node", "vec_id"), "vec_id", "left").join(counted, "vec_id", "left")
+    groups = groups.select("key", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component"))
+    result = units.select("vec_id", F.md5("unit").alias("key")).join(groups, "key", "left")
     component = F.coalesce("component", "vec_id")
     return result.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))

@@ -159,6 +159,23 @@ def test_embeddings_link_as_by_brute_force(spark):
     assert got == want
 
 
+def test_a_large_group_does_not_hide_missed_pairs(spark, monkeypatch):
+    # with small chunks, few orders and no passes, the search misses many pairs, as it would among far more vectors
+    monkeypatch.setattr(neighbour_graph, "CHUNK", 8)
+    monkeypatch.setattr(neighbour_graph, "ORDERS", 2)
+    rng = np.random.default_rng(6)
+    single = rng.standard_normal((60, 32))
+    vectors = np.concatenate([single, single + 0.3 * rng.standard_normal((60, 32)), single[0] + 0.02 * rng.standard_normal((150, 32)), single[:1].repeat(30, axis=0), single[5:6]])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    group = np.arange(len(unit))
+    for _ in range(9):
+        group = np.array([group[row].min() for row in linked])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in neighbour_graph.link_embeddings(rows, passes=0).collect()}
+    assert got == {i: (int(linked[i].sum()) - 1, int(group[i])) for i in range(len(unit))}
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces = [b"a", b"b", b"ab", b"ba"]
     lattice = lattice_lm.PieceLattice(pieces, np.log([0.4, 0.3, 0.2, 0.1]))

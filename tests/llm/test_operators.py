@@ -224,6 +224,28 @@ def test_classifiers_learn_held_out_rows(spark):
     assert all(langs[i] == lang for i, text, lang in rows[:600] if known[i][0])
 
 
+def test_rare_languages_of_one_script_are_told_apart(spark):
+    # made-up words; the many texts in ASCII use more different bytes than the few in Georgian letters
+    rng = random.Random(3)
+    common = "".join(map(chr, range(33, 127)))
+    rows = [(i, words(rng, 60, common), "common") for i in range(1500)]
+    rows += [(2000 + i, words(rng, 60, "აბგდევზთ" if i % 2 else "იკლმნოპჟ"), "left" if i % 2 else "right") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    for sample_docs in (5000, 20):
+        found = {r.doc_id: r.lang_pred for r in language_codes.identify_languages(docs, sample_docs=sample_docs).collect()}
+        assert found == {i: lang for i, _, lang in rows}
+
+
+def test_code_lengths_follow_the_longest_context_seen():
+    text = np.frombuffer(b"abab", np.uint8)
+    tree = language_codes.ContextTree(*np.unique(language_codes.contexts(text, np.array([0, 4]), 0, 4), return_counts=True))
+    asked = np.frombuffer(b"aac", np.uint8)
+    bits = tree.code_lengths(language_codes.contexts(asked, np.array([0, 1, 3]), 0, 3))
+    # "a" starts a text: 1 of 1 seen and 1 kind; "c" is new after "a" in three contexts, then among all bytes
+    assert bits[:2] == pytest.approx([1, 1])
+    assert bits[2] == pytest.approx(3 * 1 + math.log2(3 / 1) + math.log2(6 / 2) + 8)
+
+
 def test_empty_tables(docs, labels):
     none, unlabelled = docs.limit(0), labels.limit(0)
     assert repeated_passages.removal_report(none).count() == 0

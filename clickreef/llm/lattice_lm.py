@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickreef.llm.corpus import bounded_sample, fold, stored
+from clickreef.llm.corpus import fold, stored
 
 END = b" "  # counts as a token; no word holds a blank
 WORD_START = "▁"
@@ -78,19 +78,18 @@ class PieceLattice:
                 score[part] = total[np.arange(len(part)), length]
         return score
 
-    def expected_use(self, words: list[bytes]) -> np.ndarray:
-        """How often each piece is used in all words together, over all segmentations by their chance."""
-        use = np.zeros(len(self.chance))
+    def pieces_used(self, words: list[bytes]) -> float:
+        """Number of pieces in all words together, each word's averaged over its segmentations by their chance."""
+        used = 0.0
         order = np.array(sorted(range(len(words)), key=lambda i: len(words[i])), int)
         for part in split_by_size(words, order):
             total, found, length = self.forward([words[i] for i in part])
-            whole = total[np.arange(len(part)), length]
-            onward = np.full(total.shape, -np.inf)
-            onward[np.arange(len(part)), length] = 0
-            for start, end, rows, pieces in reversed(found):
-                onward[rows, start] = np.logaddexp(onward[rows, start], onward[rows, end] + self.chance[pieces])
-                np.add.at(use, pieces, np.exp(total[rows, start] + self.chance[pieces] + onward[rows, end] - whole[rows]))
-        return use
+            pieces = np.zeros(total.shape)
+            for start, end, rows, fits in found:
+                share = np.exp(total[rows, start] + self.chance[fits] - total[rows, end])
+                pieces[rows, end] += share * (pieces[rows, start] + 1)
+            used += pieces[np.arange(len(part)), length].sum()
+        return used
 
 
 def split_by_size(words: list[bytes], order: np.ndarray) -> Iterator[np.ndarray]:
@@ -147,16 +146,20 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return rows.select("block", "token", F.sum("own").over(same).alias("count"), (F.min("block").over(same) == F.col("block")).alias("first"))
 
 
-def fit_pieces(lattice: PieceLattice, words: list[bytes], rounds: int = 4) -> PieceLattice:
-    """Re-estimate the pieces' weights by expectation maximisation over ``words``; the old weights stay as a prior."""
-    prior = np.exp(lattice.chance)
-    for _ in range(rounds if words else 0):
-        use = lattice.expected_use(words) + prior * 0.02 * len(words) + 1e-3
-        lattice.chance = np.log(use / use.sum())
-    return lattice
+def pieces_a_word(words: DataFrame, lattice: PieceLattice) -> float:
+    """Average number of pieces over all ``words`` (one binary column); 2 if there are none."""
+    model = words.sparkSession.sparkContext.broadcast(lattice)
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            used = model.value.pieces_used(batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array([used]), pa.array([batch.num_rows])], ["used", "n"])
 
-def score_texts(docs: DataFrame, model_file: str, folds: int = 5, held_out: int = 1, sample_words: int = 40_000, rows_per_block: int = 4000) -> DataFrame:
+    used, n = words.mapInArrow(measure, "used double, n bigint").agg(F.sum("used"), F.sum("n")).first()
+    return used / n if n else 2.0
+
+
+def score_texts(docs: DataFrame, model_file: str, folds: int = 5, held_out: int = 1, rows_per_block: int = 4000) -> DataFrame:
     """Log-10 likelihood of every whole text, under token counts alone and under the subword lattice.
 
     Tokens are runs of bytes other than ASCII white space, A-Z lower-cased, and
@@ -164,9 +167,8 @@ def score_texts(docs: DataFrame, model_file: str, folds: int = 5, held_out: int
     score adds 0.5 to each count. The model takes a counted token as one piece
     with chance c / (N + V) and adds, with the remaining chance V / (N + V),
     every way to write it in pieces of the vocabulary in ``model_file``; a word
-    ends after each piece with a learned chance. The pieces' weights start from
-    the vocabulary's scores and are fitted to at most about ``sample_words``
-    words that occur once, which are the most like unseen ones.
+    ends after each piece with a chance learned from all words that occur once,
+    which are the most like unseen ones. The pieces' weights are the vocabulary's.
 
     ``docs`` needs ``doc_id`` and ``text``; a null text counts as empty. Returns
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
@@ -181,14 +183,12 @@ def score_texts(docs: DataFrame, model_file: str, folds: int = 5, held_out: int
     counts = stored(token_counts(blocked))
     once = F.col("first") & (F.col("count") > 0)
     total, kinds = counts.where(once).agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    rare = counts.where(once & (F.col("count") == 1) & (F.length("token") <= 64)).select("token")
-    words = sorted(bytes(row.token) for row in bounded_sample(rare, "token", sample_words).collect())
-    lattice = fit_pieces(read_pieces(model_file), words)
-    pieces_a_word = lattice.expected_use(words).sum() / len(words) if words else 2.0
+    lattice = read_pieces(model_file)
+    pieces = pieces_a_word(counts.where(once & (F.col("count") == 1)).select("token"), lattice)
     # a word of k pieces: k - 1 times it goes on, then it ends
-    ends = np.log(1 / pieces_a_word)
-    lattice.chance = lattice.chance + np.log(max(1 - 1 / pieces_a_word, 1e-6))
-    ends -= np.log(max(1 - 1 / pieces_a_word, 1e-6))
+    onward = np.log(max(1 - 1 / pieces, 1e-6))
+    ends = np.log(1 / pieces) - onward
+    lattice.chance = lattice.chance + onward
     model = docs.sparkSession.sparkContext.broadcast(lattice)
 
     def score(key: tuple, texts: pa.Table, known: pa.Table) -> pa.Table:

@@ -201,6 +201,30 @@ def test_base_likelihood_matches_counts(docs):
         assert row.score < 0
 
 
+@pytest.mark.skipif(not os.path.exists(PIECES), reason="needs a vocabulary file")
+def test_likelihood_spells_words_by_the_vocabulary_weights(spark):
+    # made-up texts; some words are long
+    rng = random.Random(7)
+    texts = [words(rng, 20) + " " + "".join(rng.choices("abcdefgh", k=5 * i)) for i in range(30)]
+    rows = {r.doc_id: r for r in lattice_lm.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), PIECES).collect()}
+    tokens = [text.encode().split() + [b" "] for text in texts]
+    seen = Counter(t for doc, found in enumerate(tokens) if not rows[doc].held_out for t in found)
+    once = [t for t, n in seen.items() if n == 1]
+    lattice = lattice_lm.read_pieces(PIECES)
+    chance, step = lattice.chance, 1e-4
+    # the number of pieces is how fast the log chance grows with the log weight of every piece
+    lattice.chance = chance + step
+    more = lattice.log_chance(once).sum()
+    lattice.chance = chance - step
+    pieces = (more - lattice.log_chance(once).sum()) / (2 * step) / len(once)
+    lattice.chance = chance + math.log(1 - 1 / pieces)
+    total = sum(seen.values())
+    for doc, found in enumerate(tokens):
+        spelled = np.exp(lattice.log_chance(found)) / (pieces - 1)
+        want = sum(math.log10((seen[t] + len(seen) * s) / (total + len(seen))) for t, s in zip(found, spelled))
+        assert rows[doc].score == pytest.approx(want, rel=1e-5)
+
+
 def test_classifiers_learn_held_out_rows(spark):
     # Made-up words: "grumpf" stands for an insult; low quality is one word over and over.
     rng = random.Random(9)

@@ -174,14 +174,17 @@ def train_chain(evidence: np.ndarray, tags: np.ndarray, used: np.ndarray, times:
     return weights
 
 
-def train_scale(amount: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression of the document label on the log of the expected number of toxic tokens."""
+def train_scale(amount: np.ndarray, toxic: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Logistic regression of the document label on the log of the expected number of toxic tokens.
+
+    Each document stands for ``times`` labelled ones.
+    """
     rows = np.stack([np.ones(len(amount)), np.log(amount + 0.01)], axis=1)
     scale = np.zeros(2)
     for _ in range(30):
         chance = 1 / (1 + np.exp(-rows @ scale))
-        slope = rows.T @ (toxic - chance) - 0.1 * scale
-        curve = (rows * (chance * (1 - chance))[:, None]).T @ rows + 0.1 * np.eye(2)
+        slope = rows.T @ (times * (toxic - chance)) - 0.1 * scale
+        curve = (rows * (times * chance * (1 - chance))[:, None]).T @ rows + 0.1 * np.eye(2)
         scale = scale + np.linalg.solve(curve, slope)
     return scale
 
@@ -192,12 +195,15 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, sample_docs: int = 1500, samp
     Documents are labelled, tokens are not: a token counts as tagged toxic if
     its document is toxic and the word or its beginning is in the toxic
     lexicon. Texts over ``sample_chars`` characters are left out of the sample.
+    The document score keeps to the labels' true ratio, however many are drawn.
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = docs.where("text is not null").where(F.length("text") <= sample_chars).select("doc_id", "text")
-    rows = []
+    rows, stands_for = [], np.ones(2)
     for toxic, most in ((1, sample_docs), (0, 3 * sample_docs)):
-        chosen = bounded_sample(known.where(F.col("toxic") == toxic), "doc_id", most)
+        alike = known.where(F.col("toxic") == toxic)
+        chosen = bounded_sample(alike, "doc_id", most)
+        stands_for[toxic] = alike.count() / max(chosen.count(), 1)
         rows += [(row.doc_id, row.text, toxic) for row in texts.join(chosen, "doc_id").select("doc_id", "text").collect()]
     rows.sort()
     toxic = np.array([row[2] for row in rows], dtype=float)
@@ -216,7 +222,7 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, sample_docs: int = 1500, samp
         weights = train_chain(evidence, tags, used, np.array(list(chains.values()), float))
     tagger = Tagger(lexicon, weights, np.zeros(2))
     amounts = [tagger.toxic_tokens(TOKEN.findall(text), known_words)[0] for _, text, _ in rows]
-    tagger.scale = train_scale(np.array(amounts), toxic) if len(rows) else np.array([-5.0, 0.0])
+    tagger.scale = train_scale(np.array(amounts), toxic, stands_for[toxic.astype(int)]) if len(rows) else np.array([-5.0, 0.0])
     return tagger
 
 

@@ -248,6 +248,15 @@ def test_classifiers_learn_held_out_rows(spark):
     assert all(langs[i] == lang for i, text, lang in rows[:600] if known[i][0])
 
 
+def test_toxicity_scores_keep_the_share_of_the_labels(spark):
+    # made-up texts that say nothing about their labels, so the best score is the share of toxic ones
+    rng = random.Random(12)
+    docs = spark.createDataFrame([(i, words(rng, 5)) for i in range(3000)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 20 == 0)) for i in range(3000)], "doc_id bigint, toxic int")
+    scores = [r.score for r in toxic_spans.score_toxicity(docs, labels, sample_docs=100).collect()]
+    assert sum(scores) / len(scores) == pytest.approx(0.05, abs=0.015)
+
+
 def test_rare_languages_of_one_script_are_told_apart(spark):
     # made-up words; the many texts in ASCII use more different bytes than the few in Georgian letters
     rng = random.Random(3)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickreef.llm import chat_snapshots, decontamination, fair_mix, gray_index, language_codes, lattice_lm, neighbour_graph, quality_votes, repeated_passages, toxic_spans
+from clickreef.llm import chat_snapshots, decontamination, fair_mix, gray_index, language_codes, lattice_lm, main_text, neighbour_graph, quality_votes, repeated_passages, toxic_spans
 from clickreef.llm.corpus import read
 
 
@@ -50,3 +50,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.benchmark_matches(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    return main_text.main_text(read(spark, folder, "pages"))

@@ -415,20 +415,22 @@ def removal_report(docs: DataFrame, together: int = TOGETHER) -> DataFrame:
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def readable_rest(docs: DataFrame) -> DataFrame:
+def readable_rest(docs: DataFrame, length: int = 256) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; documents that were repeats as a whole are dropped.
 
-    A cut may split a character; what is left of it is dropped too. A column
-    ``n_chars`` is brought up to date. Untouched texts, null and empty ones
-    included, stay as they are.
+    A passage is ``length`` bytes long or more, which takes in those of 50 words. A cut may split a
+    character; what is left of it is dropped too. A column ``n_chars`` is brought up to date. Untouched
+    texts, null and empty ones included, stay as they are, and so do further columns of any name.
     """
-    version = F.xxhash64(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
-    cut = without_repeats(docs).where("n_removed > 0").select(
-        F.col("doc_id").alias("cut_id"), F.col("version").alias("cut_version"), F.col("n_removed") == F.col("n_bytes"), F.col("kept")
-    ).toDF("cut_id", "cut_version", "cut_whole", "cut_rest").dropDuplicates(["cut_id", "cut_version"])
-    rest = F.regexp_replace(F.make_valid_utf8(F.col("cut_rest").cast("string")), "\ufffd", "")
-    joined = docs.join(cut, (docs["doc_id"] == F.col("cut_id")) & (version == F.col("cut_version")), "left")
-    joined = joined.where("cut_whole is null or not cut_whole").withColumn("text", F.coalesce(rest, F.col("text")))
+    cut = without_repeats(docs, length).where("n_removed > 0").dropDuplicates(["doc_id", "version"]).select(
+        "doc_id", "version", (F.col("n_removed") == F.col("n_bytes")).alias("whole"),
+        F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "").alias("rest"),
+    )
+    document = F.col("document")
+    version = F.xxhash64(F.coalesce(document["text"], F.lit("")).cast("binary"))
+    kept = docs.select(F.struct(*docs.columns).alias("document"))
+    kept = kept.join(cut, (document["doc_id"] == F.col("doc_id")) & (version == F.col("version")), "left").where("whole is null or not whole")
+    changed = {"text": F.coalesce("rest", document["text"])}
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("cut_id").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("bigint")))
-    return joined.select(*docs.columns)
+        changed["n_chars"] = F.when(F.col("rest").isNull(), document["n_chars"]).otherwise(F.length("rest").cast("bigint"))
+    return kept.select(*[changed.get(name, document[name]).alias(name) for name in docs.columns])

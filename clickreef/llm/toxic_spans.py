@@ -236,7 +236,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     ``predicted`` (1 from 0.5) and ``spans``, the character offsets of toxic words.
     """
     in_fold = F.coalesce(fold(F.col("doc_id"), folds) == held_out, F.lit(False))
-    model = docs.sparkSession.sparkContext.broadcast(fit_tagger(docs.where(~in_fold), labels, sample_docs))
+    model = docs.sparkSession.sparkContext.broadcast(fit_tagger(docs.where(~in_fold), labels.where(~in_fold), sample_docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Evidence(model.value.lexicon)

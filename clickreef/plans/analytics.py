@@ -3,17 +3,21 @@ and the full numbered report script."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickreef.model import FUNNEL_COUNTS, VISIT_SUMMARY_SCHEMA
-from clickreef.operators import funnel, markov, models, reports, visits
+from clickreef.operators import buyers, funnel, markov, models, reports, visits
 from clickreef.session import run_folder
 from clickreef.sources import sinks
 from clickreef.sources.tables import load_clickstream
 
+#: The day on which users are scored for the coming month.
+SCORING_DAY = dt.date(2025, 12, 1)
+
 
 def page_conversion_probability(spark: SparkSession, folder: str) -> DataFrame:
     return markov.page_conversion_probability(load_clickstream(spark, folder))
@@ -43,6 +47,22 @@ def visit_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("visit_id", "purchase_probability")
 
 
+def run_next_month_buyers(spark: SparkSession, folder: str, out: str, day: dt.date = SCORING_DAY) -> tuple[DataFrame, float]:
+    """Store the fitted model, the scores and, from the 30 days after ``day``, the area under the ROC curve under ``out``."""
+    cs = load_clickstream(spark, folder)
+    scored, model = buyers.next_month_buyers(cs, day)
+    model.write().save(os.path.join(out, "model"))
+    sinks.create_table(scored, os.path.join(out, "scores"))
+    stored = spark.read.parquet(os.path.join(out, "scores"))
+    auc = models.held_out_auc(buyers.labelled(stored, buyers.buys_within(buyers.daily_activity(cs), day, 30)))
+    spark.createDataFrame([(auc,)], "area_under_roc double").coalesce(1).write.json(os.path.join(out, "metrics"))
+    return stored, auc
+
+
+def next_month_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return run_next_month_buyers(spark, folder, run_folder(spark, "next_month_buyers"))[0]
+
+
 def user_engagement_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.user_engagement_clusters(load_clickstream(spark, folder))
 

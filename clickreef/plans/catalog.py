@@ -10,9 +10,11 @@ from clickreef.plans import (
     activity,
     analytics,
     cleaning,
+    customers,
     funnels,
     incremental,
     journeys,
+    marketing,
     streams,
     tables,
     traffic,
@@ -100,6 +102,16 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "product_pairs_in_cart": journeys.product_pairs_in_cart,
     "cart_pair_lift": journeys.cart_pair_lift,
     "product_view_depth": journeys.product_view_depth,
+    "engagement_dashboard": marketing.engagement_dashboard,
+    "channel_attribution": marketing.channel_attribution,
+    "ad_click_purchase_window": marketing.ad_click_purchase_window,
+    "checkout_dwell": marketing.checkout_dwell,
+    "customer_identities": customers.customer_identities,
+    "clean_users": customers.clean_users,
+    "monthly_scorecard_history": customers.monthly_scorecard_history,
+    "remove_crawler_visits": customers.remove_crawler_visits,
+    "expire_customer_data": customers.expire_customer_data,
+    "next_month_buyers": analytics.next_month_buyers,
     "ingest_site_events": incremental.ingest_site_events,
     "visit_summary_upsert": incremental.visit_summary_upsert,
     "stream_enriched_events": streams.stream_enriched_events,

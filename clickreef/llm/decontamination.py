@@ -54,13 +54,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; A-Z and other letters match in either case. Null and blank texts
-    match nothing. Rows that repeat an id and text count once. Returns
+    match nothing. Rows that repeat an id and text count once; different texts
+    under one id, or without an id, are items of their own. Returns
     ``doc_id``, ``item_id``, ``start_word`` (0 for the first) and ``similarity``
     of the best window.
     """
     items = benchmark.select("item_id", word_list(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
+    items = items.withColumn("item", F.xxhash64(F.isnull("item_id"), "item_id", "words"))
+    ids = items.select("item", "item_id")
     items = items.select("*", F.size("words").alias("n_words"), F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("width"))
-    marks = items.select("item_id", "n_words", "width", F.posexplode(shingle_hashes(F.col("words"), F.col("width"))).alias("at", "shingle"))
+    marks = items.select("item", "n_words", "width", F.posexplode(shingle_hashes(F.col("words"), F.col("width"))).alias("at", "shingle"))
     widths = [row.width for row in marks.select("width").distinct().collect()]  # at most SHINGLE_WORDS of them
     if marks.count() <= BROADCAST_SHINGLES:
         marks = F.broadcast(marks)
@@ -72,28 +75,28 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     ]
     found = reduce(DataFrame.union, found)
     hits = found.join(marks, ["shingle", "width"])
-    windows = hits.select("doc_id", "item_id", "n_words", "width", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start_word")).distinct()
+    windows = hits.select("doc_id", "item", "n_words", "width", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start_word")).distinct()
 
     inside = F.slice("words", F.col("start_word") + 1, F.col("n_words"))
-    windows = windows.join(texts, "doc_id").select("doc_id", "item_id", "start_word", "width", F.xxhash64("words").alias("version"), inside.alias("words"))
-    key = ["doc_id", "item_id", "start_word", "version"]
+    windows = windows.join(texts, "doc_id").select("doc_id", "item", "start_word", "width", F.xxhash64("words").alias("version"), inside.alias("words"))
+    key = ["doc_id", "item", "start_word", "version"]
     shingles = windows.select(*key, F.posexplode(shingle_hashes(F.col("words"), F.col("width"))).alias("at", "shingle")).distinct()
 
-    item_blocks = simhash(marks, ["item_id"]).select("item_id", F.col("print").alias("item_print"), F.explode(hamming_blocks(F.col("print"))).alias("part"))
+    item_blocks = simhash(marks, ["item"]).select("item", F.col("print").alias("item_print"), F.explode(hamming_blocks(F.col("print"))).alias("part"))
     window_blocks = simhash(shingles, key).select(*key, "print", F.explode(hamming_blocks(F.col("print"))).alias("part"))
-    close = window_blocks.join(item_blocks, ["item_id", "part"])
+    close = window_blocks.join(item_blocks, ["item", "part"])
     close = close.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS).select(*key).distinct()
 
-    item_counts = marks.groupBy("item_id", "shingle").agg(F.count(F.lit(1)).alias("in_item"))
-    item_sizes = marks.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_size"))
+    item_counts = marks.groupBy("item", "shingle").agg(F.count(F.lit(1)).alias("in_item"))
+    item_sizes = marks.groupBy("item").agg(F.count(F.lit(1)).alias("item_size"))
     counts = shingles.join(close, key, "left_semi").groupBy(*key, "shingle").agg(F.count(F.lit(1)).alias("in_window"))
-    shared = counts.join(item_counts, ["item_id", "shingle"], "left").groupBy(*key).agg(
+    shared = counts.join(item_counts, ["item", "shingle"], "left").groupBy(*key).agg(
         F.sum("in_window").alias("size"), F.sum(F.least("in_window", F.coalesce("in_item", F.lit(0)))).alias("shared")
     )
     alike = F.col("shared") / (F.col("size") + F.col("item_size") - F.col("shared"))
-    scored = shared.join(item_sizes, "item_id").select("doc_id", "item_id", "start_word", alike.alias("similarity"))
+    scored = shared.join(item_sizes, "item").select("doc_id", "item", "start_word", alike.alias("similarity"))
     best = F.max_by("start_word", F.struct("similarity", -F.col("start_word"))).alias("start_word")
-    return scored.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(best, F.max("similarity").alias("similarity"))
+    return scored.where(F.col("similarity") >= similarity).join(ids, "item").groupBy("doc_id", "item_id").agg(best, F.max("similarity").alias("similarity"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from clickreef.llm import repeated_passages, toxic_spans
+from clickreef.llm import decontamination, repeated_passages, toxic_spans
 from tests.llm.test_operators import words
 
 
@@ -30,3 +30,12 @@ def test_held_out_labels_change_no_toxicity_score(spark):
     flipped = labels.withColumn("toxic", toxic_spans.F.when(held, 1 - labels["toxic"]).otherwise(labels["toxic"]))
     first, second = ({r.doc_id: r.score for r in toxic_spans.score_toxicity(docs, known, sample_docs=20).collect()} for known in (labels, flipped))
     assert first == second
+
+
+def test_items_that_share_an_id_or_have_none_are_found(spark):
+    rng = random.Random(9)
+    items = [(1, words(rng, 40)), (1, words(rng, 40)), (None, words(rng, 40)), (2, words(rng, 3)), (3, None)]
+    texts = [f"{words(rng, 20)} {text} {words(rng, 20)}" for _, text in items[:4]] + [words(rng, 90), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = decontamination.benchmark_matches(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.start_word, r.similarity) for r in got} == {(0, 1, 20, 1.0), (1, 1, 20, 1.0), (2, None, 20, 1.0), (3, 2, 20, 1.0)}

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from clickreef.operators import cleaning
+from clickreef.session import run_folder
 from clickreef.sources import sinks
 from clickreef.sources.tables import read_table
 
@@ -33,10 +34,6 @@ def _clean(spark: SparkSession, folder: str):
     return events, cleaned, quarantine
 
 
-def clean_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _clean(spark, folder)[1]
-
-
 def run_clean_events(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Write the cleaned events and the quarantine under ``out``; return the counts report."""
     events, cleaned, quarantine = _clean(spark, folder)
@@ -47,6 +44,13 @@ def run_clean_events(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return cleaning.clean_report(events, stored_q, stored_c)
 
 
+def clean_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the cleaning job into a fresh folder, store its counts there too, and return the cleaned table."""
+    out = run_folder(spark, "clean_events")
+    sinks.create_table(run_clean_events(spark, folder, out), os.path.join(out, "report"))
+    return spark.read.parquet(os.path.join(out, "clean_events"))
+
+
 # ----------------------------------------------------------- checking SQL
 
 HANDLE_MISSING_VALUES_SQL = """

@@ -1,7 +1,7 @@
 """Funnel jobs: product and category funnels and the reports built on them.
 
 Each job takes a SparkSession and the folder holding the clickstream tables and
-returns a lazy DataFrame. The ``*_SQL`` constants state the same results in
+returns a DataFrame; the corrected funnels are stored first. The ``*_SQL`` constants state the same results in
 plain SQL over tables registered under their names; the test suite runs them
 in DuckDB to check the Spark plans.
 """
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickreef.operators import funnel, reports
+from clickreef.session import run_folder
+from clickreef.sources import sinks
 from clickreef.sources.tables import load_clickstream
 
 
@@ -22,8 +24,14 @@ def product_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.product_funnel(_cs(spark, folder))
 
 
+def store_funnel(corrected_funnel: DataFrame, path: str) -> DataFrame:
+    """Write a funnel to ``path``, in place of the one stored there."""
+    sinks.replace_table(corrected_funnel, path)
+    return corrected_funnel.sparkSession.read.parquet(path)
+
+
 def product_funnel_corrected(spark: SparkSession, folder: str) -> DataFrame:
-    return funnel.product_funnel(_cs(spark, folder), corrected=True)
+    return store_funnel(funnel.product_funnel(_cs(spark, folder), corrected=True), run_folder(spark, "product_funnel"))
 
 
 def category_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +39,7 @@ def category_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_funnel_corrected(spark: SparkSession, folder: str) -> DataFrame:
-    return funnel.category_funnel(_cs(spark, folder), corrected=True)
+    return store_funnel(funnel.category_funnel(_cs(spark, folder), corrected=True), run_folder(spark, "category_funnel"))
 
 
 def visit_product_purchase_flags(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,12 +53,18 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return row_counts({n: read_table(spark, folder, n) for n in names})
 
 
+def store_enriched_events(spark: SparkSession, folder: str, path: str, dated: bool = False) -> DataFrame:
+    """Store the wide event table at ``path``; fails if there is a table already."""
+    sinks.create_table(enrich.enriched_events(load_clickstream(spark, folder), dated=dated), path)
+    return spark.read.parquet(path)
+
+
 def enriched_events(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.enriched_events(load_clickstream(spark, folder))
+    return store_enriched_events(spark, folder, run_folder(spark, "enriched_events"))
 
 
 def enriched_events_corrected(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.enriched_events(load_clickstream(spark, folder), dated=True)
+    return store_enriched_events(spark, folder, run_folder(spark, "enriched_events_corrected"), dated=True)
 
 
 def build_tables(spark: SparkSession, folder: str, out: str) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickreef.model import VISIT_SUMMARY_SCHEMA
 from clickreef.operators import reports, visits
+from clickreef.session import run_folder
+from clickreef.sources import sinks
 from clickreef.sources.tables import load_clickstream
 
 # Campaign names as an analyst might type them: case and trailing spaces vary.
@@ -19,8 +22,14 @@ def visit_summary(spark: SparkSession, folder: str) -> DataFrame:
     return visits.visit_summary(load_clickstream(spark, folder))
 
 
+def store_visit_summary(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Write the corrected visit summary to ``path``, in place of the one stored there."""
+    sinks.replace_table(visits.visit_summary_corrected(load_clickstream(spark, folder)), path, VISIT_SUMMARY_SCHEMA)
+    return spark.read.parquet(path)
+
+
 def visit_summary_corrected(spark: SparkSession, folder: str) -> DataFrame:
-    return visits.visit_summary_corrected(load_clickstream(spark, folder))
+    return store_visit_summary(spark, folder, run_folder(spark, "visit_summary_corrected"))
 
 
 def campaign_user_impressions(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +65,7 @@ def campaign_visits_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.campaign_performance(visit_summary_corrected(spark, folder))
+    return reports.campaign_performance(visits.visit_summary_corrected(load_clickstream(spark, folder)))
 
 
 # ----------------------------------------------------------- checking SQL

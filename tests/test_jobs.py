@@ -40,6 +40,19 @@ def test_clean_job_accounts_for_every_row(spark, odd):
     assert q.filter(F.col("reason").isNull()).count() == 0
 
 
+def test_stored_tables_are_new_or_replaced(spark, sf0001):
+    from pyspark.errors import AnalysisException
+
+    from clickreef.plans import visits
+
+    path = os.path.join(tempfile.mkdtemp(prefix="clickreef-store-"), "table")
+    stored = tables.store_enriched_events(spark, sf0001, path).count()
+    with pytest.raises(AnalysisException):
+        tables.store_enriched_events(spark, sf0001, path)
+    assert stored == tables.enriched_events(spark, sf0001).count()
+    assert visits.store_visit_summary(spark, sf0001, path).count() == visits.store_visit_summary(spark, sf0001, path).count() < stored
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_approx_distinct_counts_within_five_percent(spark, folder_name):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
@@ -193,9 +206,10 @@ def test_csv_ingest_equals_lookup_tables_on_all_folders(spark):
 
 
 def test_plans_broadcast_lookups_prune_columns_and_use_no_python(spark, sf001, capsys):
-    from clickreef.plans import funnels, visits
+    from clickreef.operators import visits
+    from clickreef.plans import funnels
 
-    for df in (funnels.product_funnel(spark, sf001), visits.visit_summary_corrected(spark, sf001)):
+    for df in (funnels.product_funnel(spark, sf001), visits.visit_summary_corrected(load_clickstream(spark, sf001))):
         df.explain("formatted")
         plan = capsys.readouterr().out
         assert "BroadcastHashJoin" in plan

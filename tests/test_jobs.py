@@ -40,6 +40,15 @@ def test_clean_job_accounts_for_every_row(spark, odd):
     assert q.filter(F.col("reason").isNull()).count() == 0
 
 
+def test_conversion_probabilities_are_the_same_on_driver_and_in_spark(spark, sf0001):
+    cs = load_clickstream(spark, sf0001)
+    direct, spread = ({r.page_id: r.purchase_probability for r in markov.page_conversion_probability(cs, most).collect()} for most in (2000, 0))
+    assert direct.keys() == spread.keys() and max(abs(direct[p] - spread[p]) for p in direct) < 1e-7
+    # made-up moves: 1 and 2 only lead to each other, 3 buys half the time and otherwise goes to 1
+    moves = spark.createDataFrame([(1, 2, 5), (2, 1, 5), (3, markov.BUY, 1), (3, 1, 1)], "from_page int, to_page int, moves bigint")
+    assert {r.page: round(r.x, 9) for r in markov.absorption_in_spark(moves).collect()} == {1: 0.0, 2: 0.0, 3: 0.5}
+
+
 def test_stored_tables_are_new_or_replaced(spark, sf0001):
     from pyspark.errors import AnalysisException
 

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickreef.model import FUNNEL_COUNTS, VISIT_SUMMARY_SCHEMA
-from clickreef.operators import buyers, funnel, markov, models, reports, visits
+from clickreef.operators import buyers, demand, funnel, markov, models, reports, visits
 from clickreef.session import run_folder
 from clickreef.sources import sinks
 from clickreef.sources.tables import load_clickstream
 
-#: The day on which users are scored for the coming month.
+#: The day on which users are scored and purchases are forecast for the coming weeks.
 SCORING_DAY = dt.date(2025, 12, 1)
 
 
@@ -63,6 +63,26 @@ def next_month_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return run_next_month_buyers(spark, folder, run_folder(spark, "next_month_buyers"))[0]
 
 
+def run_product_demand_forecast(spark: SparkSession, folder: str, out: str, day: dt.date = SCORING_DAY) -> tuple[DataFrame, DataFrame]:
+    """Store the fitted model, the forecast and, once the days have passed, its squared error and the plain forecast's under ``out``."""
+    cs = load_clickstream(spark, folder)
+    forecast, model = demand.product_demand_forecast(cs, day)
+    model.write().save(os.path.join(out, "model"))
+    sinks.create_table(forecast, os.path.join(out, "forecast"))
+    stored = spark.read.parquet(os.path.join(out, "forecast"))
+    errors = demand.with_actual(stored, demand.daily_purchases(cs)).agg(
+        F.sum("label").alias("purchases"),
+        F.sum((F.col("label") - F.col("expected_purchases")) ** 2).alias("squared_error"),
+        F.sum((F.col("label") - F.col("plain")) ** 2).alias("plain_squared_error"),
+    )
+    sinks.create_table(errors, os.path.join(out, "errors"))
+    return stored.drop("plain"), spark.read.parquet(os.path.join(out, "errors"))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return run_product_demand_forecast(spark, folder, run_folder(spark, "product_demand_forecast"))[0]
+
+
 def user_engagement_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.user_engagement_clusters(load_clickstream(spark, folder))
 

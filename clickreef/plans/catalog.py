@@ -112,6 +112,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "remove_crawler_visits": customers.remove_crawler_visits,
     "expire_customer_data": customers.expire_customer_data,
     "next_month_buyers": analytics.next_month_buyers,
+    "product_demand_forecast": analytics.product_demand_forecast,
     "ingest_site_events": incremental.ingest_site_events,
     "visit_summary_upsert": incremental.visit_summary_upsert,
     "stream_enriched_events": streams.stream_enriched_events,

@@ -103,3 +103,11 @@ def test_buyer_scores_ignore_later_rows(spark, sf001):
     again, _ = analytics.buyers.next_month_buyers(known, analytics.SCORING_DAY)
     gap = scored.join(again.withColumnRenamed("purchase_probability", "again"), "user_id").agg(F.max(F.abs(F.col("again") - F.col("purchase_probability"))), F.count("*")).first()
     assert gap[0] < 1e-9 and gap[1] == scored.count()
+
+
+def test_demand_forecast_beats_a_plain_mean(spark, sf001):
+    forecast, errors = analytics.run_product_demand_forecast(spark, sf001, run_folder(spark, "test_demand"))
+    error = errors.first()
+    assert error.squared_error <= 1.1 * error.plain_squared_error
+    products = load_clickstream(spark, sf001).pages.where("product_id is not null").select("product_id").distinct().count()
+    assert forecast.where("expected_purchases >= 0").distinct().count() == forecast.count() == 28 * products

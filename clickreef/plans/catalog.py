@@ -102,6 +102,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "product_pairs_in_cart": journeys.product_pairs_in_cart,
     "cart_pair_lift": journeys.cart_pair_lift,
     "product_view_depth": journeys.product_view_depth,
+    "navigation_detours": journeys.navigation_detours,
     "engagement_dashboard": marketing.engagement_dashboard,
     "channel_attribution": marketing.channel_attribution,
     "ad_click_purchase_window": marketing.ad_click_purchase_window,

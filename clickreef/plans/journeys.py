@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickreef.operators import journeys
+from clickreef.operators import detours, journeys
 from clickreef.sources.tables import load_clickstream
 
 
@@ -36,6 +36,10 @@ def product_view_depth(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.product_view_depth(load_clickstream(spark, folder))
 
 
+def navigation_detours(spark: SparkSession, folder: str) -> DataFrame:
+    return detours.navigation_detours(load_clickstream(spark, folder))
+
+
 # ----------------------------------------------------------- checking SQL
 
 COMMON_EVENT_SEQUENCES_SQL = """
@@ -158,3 +162,24 @@ FROM c a JOIN c z ON a.visit_id = z.visit_id AND a.product_id < z.product_id
 LEFT JOIN b ON a.visit_id = b.visit_id
 GROUP BY 1, 2
 """
+
+NAVIGATION_DETOURS_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (visit_id, cookie_id, page_id, event_type, event_time) *
+  FROM site_events ORDER BY visit_id, cookie_id, page_id, event_type, event_time, event_id
+), v AS (
+  SELECT d.visit_id, d.page_id, d.event_time, d.event_id, lag(d.page_id) OVER (PARTITION BY d.visit_id ORDER BY d.event_time, d.event_id) AS previous
+  FROM d JOIN event_types t ON d.event_type = t.event_type JOIN page_hierarchy p ON d.page_id = p.page_id
+  WHERE t.event_name = 'Page View' AND regexp_matches(d.visit_id, '[^\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]')
+), n AS (
+  SELECT visit_id, page_id, row_number() OVER (PARTITION BY visit_id ORDER BY event_time, event_id) AS place
+  FROM v WHERE previous IS DISTINCT FROM page_id
+), s AS (SELECT *, lead(place) OVER (PARTITION BY visit_id, page_id ORDER BY place) AS again FROM n),
+trips AS (
+  SELECT a.visit_id, a.page_id AS from_page_id, b.page_id AS to_page_id, min(b.place) - a.place AS clicks
+  FROM s a JOIN s b ON a.visit_id = b.visit_id AND b.place > a.place AND b.page_id <> a.page_id AND (a.again IS NULL OR b.place < a.again)
+  GROUP BY a.visit_id, a.page_id, a.place, b.page_id
+)
+SELECT from_page_id, to_page_id, count(DISTINCT visit_id) AS visits, count(*) AS trips, count(*) FILTER (WHERE clicks = 1) AS direct_trips, avg(clicks) AS avg_clicks
+FROM trips GROUP BY ALL
+"""

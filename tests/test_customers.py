@@ -13,6 +13,7 @@ from clickreef.model import SHOP_USERS_SCHEMA, SITE_EVENTS_SCHEMA
 from clickreef.operators import crawlers, customers, marketing
 from clickreef.plans import analytics
 from clickreef.plans import customers as customer_jobs
+from clickreef.plans import journeys as journey_jobs
 from clickreef.plans import marketing as marketing_jobs
 from clickreef.session import run_folder
 from clickreef.sources.tables import load_clickstream
@@ -21,7 +22,7 @@ from tests.conftest import assert_same_rows, data_root, duck_for
 CASES = [
     (marketing_jobs, "engagement_dashboard"), (marketing_jobs, "channel_attribution"), (marketing_jobs, "ad_click_purchase_window"),
     (marketing_jobs, "checkout_dwell"), (customer_jobs, "customer_identities"), (customer_jobs, "clean_users"),
-    (customer_jobs, "monthly_scorecard_history"), (customer_jobs, "remove_crawler_visits"), (customer_jobs, "expire_customer_data"),
+    (journey_jobs, "navigation_detours"), (customer_jobs, "monthly_scorecard_history"), (customer_jobs, "remove_crawler_visits"), (customer_jobs, "expire_customer_data"),
 ]
 
 
@@ -111,3 +112,18 @@ def test_demand_forecast_beats_a_plain_mean(spark, sf001):
     assert error.squared_error <= 1.1 * error.plain_squared_error
     products = load_clickstream(spark, sf001).pages.where("product_id is not null").select("product_id").distinct().count()
     assert forecast.where("expected_purchases >= 0").distinct().count() == forecast.count() == 28 * products
+
+
+@pytest.mark.parametrize("slice_hours", [24, 1])
+def test_a_trip_may_span_time_slices(spark, sf0001, slice_hours):
+    from clickreef.operators import detours
+
+    # made-up visit over two days: page 1, 2, 2, 3, then 1 and 3 the next day
+    rows = [(i, "a", "c", page, 1, minute, None) for i, (page, minute) in enumerate([(1, 0), (2, 5), (2, 70), (3, 80), (1, 1500), (3, 1600)])]
+    table = events(spark, rows)
+    places = {(r.page_id, r.place) for r in detours.numbered_views(table, slice_hours).collect()}
+    assert places == {(1, 1), (2, 2), (3, 3), (1, 4), (3, 5)}
+    found = detours.navigation_detours(load_clickstream(spark, sf0001).with_events(table)).collect()
+    assert {(r.from_page_id, r.to_page_id): (r.visits, r.trips, r.direct_trips, r.avg_clicks) for r in found} == {
+        (1, 2): (1, 1, 1, 1.0), (1, 3): (1, 2, 1, 1.5), (2, 3): (1, 1, 1, 1.0), (2, 1): (1, 1, 0, 2.0), (3, 1): (1, 1, 1, 1.0),
+    }

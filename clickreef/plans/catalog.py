@@ -122,6 +122,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_visit_summary": streams.stream_visit_summary,
     "stream_product_funnel": streams.stream_product_funnel,
     "stream_campaign_visit_counts": streams.stream_campaign_visit_counts,
+    "stream_cart_reminders": streams.stream_cart_reminders,
     "digital_analysis_reports": analytics.digital_analysis_reports,
     "page_conversion_probability": analytics.page_conversion_probability,
     "visit_purchase_propensity": analytics.visit_purchase_propensity,

@@ -173,6 +173,7 @@ def _stream_cases():
         ),
         "stream_visit_summary": (streams.stream_visit_summary, streams.STREAM_VISIT_SUMMARY_SQL),
         "stream_product_funnel": (streams.stream_product_funnel, streams.STREAM_PRODUCT_FUNNEL_SQL),
+        "stream_cart_reminders": (streams.stream_cart_reminders, streams.STREAM_CART_REMINDERS_SQL),
         "stream_campaign_visit_counts": (
             streams.stream_campaign_visit_counts,
             streams.STREAM_CAMPAIGN_VISIT_COUNTS_SQL,

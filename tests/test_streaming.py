@@ -8,20 +8,21 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clickreef.model import EVENT_COLUMNS
+from clickreef.model import EVENT_COLUMNS, SITE_EVENTS_SCHEMA, Clickstream
 from clickreef.operators import funnel, visits
 from clickreef.operators.enrich import enriched_events
-from clickreef.plans import incremental
+from clickreef.plans import incremental, streams
 from clickreef.sources.tables import load_clickstream
 from clickreef.streaming import deltas
 from clickreef.streaming import events as st
+from clickreef.streaming import reminders
 from tests.conftest import rows_of_spark
 
 PARTS = 4
@@ -238,3 +239,43 @@ def test_upsert_keeps_a_day_applied_after_later_days_were_compacted(spark, cs):
     _same(store.table(), want)
     store.compact()
     _same(store.table(), want)
+
+
+def test_reminders_fall_due_a_day_after_the_last_cart_row(spark, cs):
+    """Visits made up for the test, one arrival batch per file, the query restarted after each."""
+    source, out = tempfile.mkdtemp(prefix="clickreef-stream-src-"), tempfile.mkdtemp(prefix="clickreef-out-")
+    code = {r.event_name: r.event_type for r in cs.event_types.collect()}
+    pages = {r.product_id: r.page_id for r in cs.pages.filter("product_id is not null").collect()}
+    (one, page_one), (two, page_two) = sorted(pages.items())[:2]
+    users = spark.createDataFrame([("c1", 9), ("c2", 4), ("c3", 1)], "cookie_id string, user_id bigint")
+    add, buy, view = code["Add to Cart"], code["Purchase"], code["Page View"]
+    start = datetime(2025, 3, 1)
+    batches = [
+        # hours after the start, visit, cookie, page, type
+        [(0, "left", "c1", page_two, add), (0, "left", "c1", page_two, add), (0, "bought", "c1", page_one, add),
+         (1, "extended", None, page_one, add), (2, " ", "c1", page_one, add), (3, "first bought", "c1", page_one, buy)],
+        [(10, "left", "c2", page_one, view), (20, "first bought", "c1", page_one, add), (24, "bought", "c1", None, buy)],
+        [(25, "extended", None, page_two, add), (26, "left", "c3", page_one, add), (48, None, None, None, view)],
+        [(49, None, None, None, view)],
+    ]
+    got = []
+    for i, batch in enumerate(batches):
+        rows = [
+            (h, visit, cookie, page, kind, None, start + timedelta(hours=h), start + timedelta(hours=h), None)
+            for h, visit, cookie, page, kind in batch
+        ]
+        frame = spark.createDataFrame(rows, SITE_EVENTS_SCHEMA)
+        pq.write_table(frame.toArrow(), os.path.join(source, f"events-{i}.parquet"))
+        bundle = Clickstream(cs.events, users, cs.event_types, cs.pages, cs.campaigns)
+        reminders.run_cart_reminders(_stream(spark, source), bundle, os.path.join(out, "t"), os.path.join(out, "c"))
+        table = spark.read.schema(reminders.REMINDER_SCHEMA).parquet(os.path.join(out, "t"))
+        got.append(sorted(tuple(r) for r in table.collect()))
+    left = ("left", start + timedelta(hours=24), 4, [two])
+    extended = ("extended", start + timedelta(hours=49), None, [one, two])
+    assert got == [[], [left], [left], [extended, left]]
+
+
+def test_reminders_do_not_depend_on_batches(spark, cs, stream_source, odd):
+    out = tempfile.mkdtemp(prefix="clickreef-out-")
+    reminders.run_cart_reminders(_stream(spark, stream_source), cs, os.path.join(out, "t"), os.path.join(out, "c"))
+    _same(spark.read.schema(reminders.REMINDER_SCHEMA).parquet(os.path.join(out, "t")), streams.stream_cart_reminders(spark, odd))

@@ -101,7 +101,18 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
     Adds ``copy`` (0 for a document's first appearance) and ``finish`` to the
     columns of ``docs``; a column of ``docs`` with one of these names is replaced.
+    Rows that repeat an id, or have none, are documents of their own.
     """
-    plan = mix_schedule(docs).where("taken").select(F.col("doc_id").alias("planned_id"), "copy", "finish")
     rows = docs.drop("copy", "finish")
-    return rows.join(plan, rows["doc_id"] == plan["planned_id"]).drop("planned_id").orderBy("finish", "doc_id")
+    # Rows with equal keys are alike in all that the schedule reads, so any of them can take any of their places.
+    key = F.xxhash64("doc_id", "source", F.coalesce("text", F.lit("")))
+    plan = mix_schedule(docs.select(key.alias("doc_id"), "source", "text")).where("taken")
+    places = plan.groupBy(F.col("doc_id").alias("key"), "copy").agg(F.sort_array(F.collect_list("finish")).alias("finish"))
+    places = places.groupBy("key").agg(F.collect_list(F.struct("copy", "finish")).alias("places"))
+    document = F.col("document")
+    placed = rows.select(key.alias("row_key"), F.struct(*rows.columns).alias("document")).join(places, F.col("row_key") == F.col("key"))
+    alike = Window.partitionBy("row_key").orderBy("row_key")
+    placed = placed.withColumn("number", F.row_number().over(alike)).select("document", "number", F.explode("places").alias("place"))
+    placed = placed.withColumn("finish", F.get(F.col("place.finish"), F.col("number") - 1)).where("finish is not null")
+    placed = placed.orderBy("finish", document["doc_id"])
+    return placed.select(*[document[name].alias(name) for name in rows.columns], "place.copy", "finish")

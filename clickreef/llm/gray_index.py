@@ -189,6 +189,16 @@ def simhash_classes(docs: DataFrame, shingle_words: int = 3, distance: int = 2)
 
 
 def one_of_each_class(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
-    """The document with the lowest id of each group; rows and columns as in ``docs``."""
-    kept = simhash_classes(docs, shingle_words, distance).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The document with the lowest id of each group; rows and columns as in ``docs``.
+
+    Documents without an id come after all others, in the order of a hash of
+    their text. Rows that share an id, or the text where they have none, count
+    as one document and stay or go together.
+    """
+    highest = F.lit(2**62)
+    row_id = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text").bitwiseAND(highest - 1) + highest)
+    classes = simhash_classes(docs.select(row_id.alias("doc_id"), "text"), shingle_words, distance)
+    kept = classes.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    document = F.col("document")
+    rows = docs.select(F.struct(*docs.columns).alias("document"), row_id.alias("row_id"))
+    return rows.join(kept, F.col("row_id") == F.col("kept_id"), "left_semi").select(*[document[name].alias(name) for name in docs.columns])

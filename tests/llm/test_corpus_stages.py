@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from clickreef.llm import decontamination, repeated_passages, toxic_spans
+from clickreef.llm import decontamination, fair_mix, gray_index, repeated_passages, toxic_spans
 from tests.llm.test_operators import words
 
 
@@ -39,3 +39,32 @@ def test_items_that_share_an_id_or_have_none_are_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = decontamination.benchmark_matches(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
     assert {(r.doc_id, r.item_id, r.start_word, r.similarity) for r in got} == {(0, 1, 20, 1.0), (1, 1, 20, 1.0), (2, None, 20, 1.0), (3, 2, 20, 1.0)}
+
+
+def test_mix_keeps_repeated_rows_rows_without_an_id_and_other_columns(spark):
+    rng = random.Random(4)
+    rows = [(i if i % 5 else None, "ab"[i % 2], words(rng, 20), f"p{i}", i) for i in range(60)]
+    rows += [(1, "b", rows[1][2], "again", 60), (70, None, None, "null", 61), (71, "a", "", "empty", 62)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string, planned_id string, key int")
+    mixed = fair_mix.mix_documents(docs)
+    got = mixed.collect()
+    assert mixed.columns == [*docs.columns, "copy", "finish"] and [r.finish for r in got] == sorted(r.finish for r in got)
+    assert len({(r.key, r.copy) for r in got}) == len(got)
+    assert {tuple(r)[:5] for r in got} <= set(rows) and not {61, 62} & {r.key for r in got}
+    # 20 words each: both sources together take 150 % of all words
+    assert abs(len(got) - 1.5 * 61) <= 1 and any(r.doc_id is None for r in got)
+
+
+def test_near_duplicates_without_an_id_give_way(spark):
+    rng = random.Random(5)
+    text, other = words(rng, 50), words(rng, 50)
+    rows = [(None, text, "a"), (7, text, "b"), (3, text, "c"), (None, other, "d"), (9, None, "e"), (8, "", "f")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, row_id string")
+    assert {r.row_id for r in gray_index.one_of_each_class(docs).collect()} == {"c", "d", "f"}
+    assert gray_index.one_of_each_class(docs).columns == docs.columns
+
+
+def test_stages_accept_an_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id bigint, source string, text string, n_chars bigint")
+    for stage in (gray_index.one_of_each_class, repeated_passages.readable_rest, fair_mix.mix_documents):
+        assert stage(docs).collect() == []

@@ -279,3 +279,21 @@ def test_reminders_do_not_depend_on_batches(spark, cs, stream_source, odd):
     out = tempfile.mkdtemp(prefix="clickreef-out-")
     reminders.run_cart_reminders(_stream(spark, stream_source), cs, os.path.join(out, "t"), os.path.join(out, "c"))
     _same(spark.read.schema(reminders.REMINDER_SCHEMA).parquet(os.path.join(out, "t")), streams.stream_cart_reminders(spark, odd))
+
+
+def test_rows_read_long_after_newer_ones_are_stored_and_counted(spark, cs, odd):
+    """The newest rows are read first, so the stream drops the oldest."""
+    staging, source = tempfile.mkdtemp(prefix="clickreef-stream-all-"), tempfile.mkdtemp(prefix="clickreef-stream-src-")
+    parts = _split_by_arrival(os.path.join(odd, "site_events.parquet"), staging)
+    for i, path in enumerate(reversed(parts)):
+        target = os.path.join(source, f"events-{i}.parquet")
+        pq.write_table(pq.read_table(path), target)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+    out = tempfile.mkdtemp(prefix="clickreef-out-")
+    got = streams.dedupe_event_stream(_stream(spark, source), cs.events, out)
+    kept, behind = (spark.read.parquet(os.path.join(out, name)).count() for name in ("out", "out_of_order"))
+    assert behind > 0 and kept > 0
+    _same(got, _first_arrivals(cs).filter(~st.too_late()))
+    # nothing is stored twice when the job is repeated
+    st.store_read_out_of_order(cs.events, spark.read.parquet(os.path.join(out, "out")), os.path.join(out, "out_of_order"))
+    assert spark.read.parquet(os.path.join(out, "out_of_order")).count() == behind

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickreef.functions.metrics import percent
 from clickreef.model import Clickstream
 from clickreef.operators.lookups import with_event_names
+from clickreef.operators.sequences import rows_before_first
 
 
 def seconds_between(start: str, end: str) -> Column:
@@ -86,14 +87,8 @@ def time_to_purchase(cs: Clickstream) -> DataFrame:
         F.min("event_time").alias("visit_start"),
         F.min(F.when(_purchase_flag(cs), F.col("event_time"))).alias("first_purchase_time"),
     ).filter(F.col("first_purchase_time").isNotNull())
-    # Joining events to one row per purchasing visit; adaptive execution splits
-    # a hot visit's partition if one visit dominates.
-    before = (
-        ev.join(firsts.select("visit_id", "first_purchase_time"), "visit_id")
-        .filter(F.col("event_time") < F.col("first_purchase_time"))
-        .groupBy("visit_id")
-        .agg(F.count("*").alias("events_before_purchase"))
-    )
+    before = rows_before_first(ev, ev, _purchase_flag(cs), order_cols=("event_time",)).filter(F.col("_first").isNotNull())
+    before = before.groupBy("visit_id").agg(F.count("*").alias("events_before_purchase"))
     return firsts.join(before, "visit_id", "left").select(
         "visit_id",
         "visit_start",

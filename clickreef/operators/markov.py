@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickreef.model import Clickstream
 from clickreef.operators.lookups import with_event_names, with_pages
-from clickreef.operators.sequences import consecutive_pairs
+from clickreef.operators.sequences import consecutive_pairs, rows_before_first
 from clickreef.session import checkpointed
 
 BUY = -1
@@ -34,24 +34,15 @@ def page_moves(cs: Clickstream) -> DataFrame:
     )
     named = with_event_names(ev, cs.event_types, "inner")
     steps = with_pages(named, cs.pages, "inner", columns=["page_name"])
-    key = F.struct("event_time", "event_id")
-    first_buy = named.groupBy("visit_id").agg(
-        F.min(F.when(F.col("event_name") == v.purchase, key)).alias("_first_buy")
-    )
-    # One row per visit on the right side; adaptive execution splits a hot
-    # visit's partition on the left.
-    cut = steps.join(first_buy, "visit_id").filter(
-        F.col("_first_buy").isNull() | (key < F.col("_first_buy"))
-    )
+    cut = rows_before_first(steps, named, F.col("event_name") == v.purchase)
     inner = consecutive_pairs(cut, "visit_id", ["page_id"]).select(
         F.col("first.page_id").alias("from_page"), F.col("second.page_id").alias("to_page")
     )
-    last = cut.groupBy("visit_id").agg(F.max_by("page_id", key).alias("from_page")).join(
-        first_buy, "visit_id"
-    ).select(
-        "from_page",
-        F.when(F.col("_first_buy").isNotNull(), F.lit(BUY)).otherwise(F.lit(EXIT)).alias("to_page"),
+    ends = cut.groupBy("visit_id").agg(
+        F.max_by("page_id", F.struct("event_time", "event_id")).alias("from_page"),
+        F.max("_first").isNotNull().alias("_buys"),
     )
+    last = ends.select("from_page", F.when(F.col("_buys"), F.lit(BUY)).otherwise(F.lit(EXIT)).alias("to_page"))
     return inner.unionByName(last).groupBy("from_page", "to_page").agg(F.count("*").alias("moves"))
 
 

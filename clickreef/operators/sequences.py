@@ -64,6 +64,29 @@ def consecutive_pairs(
     return inner.unionByName(boundary)
 
 
+def rows_before_first(
+    rows: DataFrame,
+    events: DataFrame,
+    match: Column,
+    visit_col: str = "visit_id",
+    order_cols=("event_time", "event_id"),
+    slice_hours: int = DEFAULT_SLICE_HOURS,
+) -> DataFrame:
+    """``rows`` that come before the visit's first row of ``events`` for which ``match`` holds.
+
+    ``rows`` must be among ``events``. Adds ``_first``, the ``order_cols`` of that row; it is null in visits
+    without one, which stay whole. The join is on (visit, time slice), so a
+    visit with very many rows is spread over tasks.
+    """
+    part = F.coalesce(time_slice(order_cols[0], slice_hours), F.lit(-1)).alias("_slice")
+    key = F.struct(*order_cols)
+    first = events.select(visit_col, part, F.when(match, key).alias("_first"))
+    first = first.groupBy(visit_col, "_slice").agg(F.min("_first").alias("_first"))
+    first = first.withColumn("_first", F.min("_first").over(Window.partitionBy(visit_col)))
+    joined = rows.select("*", part).join(first, [visit_col, "_slice"]).drop("_slice")
+    return joined.filter(F.col("_first").isNull() | (key < F.col("_first")))
+
+
 def first_steps(
     df: DataFrame, visit_col: str, value_col: str, depth: int, order_cols=("event_time", "event_id")
 ) -> DataFrame:

@@ -9,7 +9,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from clickreef.operators.sequences import consecutive_pairs, first_steps
+from pyspark.sql import functions as F
+
+from clickreef.operators.sequences import consecutive_pairs, first_steps, rows_before_first
 
 
 def _rows(seed: int = 3):
@@ -59,3 +61,14 @@ def test_first_steps_across_slices_equal_plain_order(spark):
         want.setdefault(v, []).append(x)
     got = {r["visit_id"]: r["steps"] for r in first_steps(df, "visit_id", "x", 5).collect()}
     assert got == {v: xs[:5] for v, xs in want.items()}
+
+
+def test_rows_before_first_match_in_any_slice(spark):
+    """Visits made up for the test: a match some hours in, at the start, at a shared moment, or never."""
+    start = dt.datetime(2025, 1, 1, 0, 50)
+    rows = [(v, start + dt.timedelta(minutes=7 * i), i, v in "abc" and i in match) for v, match in
+            {"a": (40, 55), "b": (0,), "c": (8,), "d": ()}.items() for i in range(60)]
+    rows.append(("c", start + dt.timedelta(minutes=56), 5, False))
+    events = spark.createDataFrame(rows, "visit_id string, event_time timestamp_ntz, event_id bigint, hit boolean")
+    got = rows_before_first(events, events, F.col("hit")).groupBy("visit_id").count().collect()
+    assert {tuple(r) for r in got} == {("a", 40), ("c", 9), ("d", 60)}

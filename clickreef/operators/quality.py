@@ -30,7 +30,8 @@ def orphan_event_report(cs: Clickstream) -> DataFrame:
     """Events with missing or unresolvable keys, one row per problem code.
 
     Events are reduced to per-(visit, cookie) problem counts first; only
-    those rows meet the cookie list of ``shop_users``.
+    those rows meet the cookie list of ``shop_users``. One row per visit then
+    tells how many visits each problem touches.
     """
     pages = cs.pages.select("page_id", F.lit(True).alias("_page_ok"))
     types = cs.event_types.select("event_type", F.lit(True).alias("_type_ok"))
@@ -53,13 +54,11 @@ def orphan_event_report(cs: Clickstream) -> DataFrame:
         "unknown_cookie",
         F.when(~is_blank("cookie_id") & F.col("_known").isNull(), F.col("rows_all")).otherwise(F.lit(0)),
     )
+    per_visit = per_vc.groupBy("visit_id").agg(*[F.sum(p).alias(p) for p in PROBLEMS])
     visit_ok = ~is_blank("visit_id")
-    agg = per_vc.agg(
+    agg = per_visit.agg(
         *[F.sum(p).cast("bigint").alias(f"{p}__rows") for p in PROBLEMS],
-        *[
-            F.count_distinct(F.when(visit_ok & (F.col(p) > 0), F.col("visit_id"))).alias(f"{p}__visits")
-            for p in PROBLEMS
-        ],
+        *[F.count_if(visit_ok & (F.col(p) > 0)).alias(f"{p}__visits") for p in PROBLEMS],
     )
     stacked = ", ".join(f"'{p}', `{p}__rows`, `{p}__visits`" for p in PROBLEMS)
     out = agg.select(F.expr(f"stack({len(PROBLEMS)}, {stacked}) as (problem, rows, visits)"))

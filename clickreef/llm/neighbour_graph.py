@@ -152,33 +152,16 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
         linked &= ids[asks][:, None] != ids[~asks][None, :]
         return pa.table({"vec_id": ids[asks], "n": linked @ tile["copies"].to_numpy()[~asks]})
 
-    pairs = asking.unionByName(asked).groupBy("component", "tile", "other").applyInArrow(count, "vec_id bigint, n bigint")
+    # dealt by tile: after the join, all tiles of a component would otherwise stay in one task
+    pairs = asking.unionByName(asked).repartition("component", "tile", "other").groupBy("component", "tile", "other").applyInArrow(count, "vec_id bigint, n bigint")
     return pairs.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
 
 
-def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, passes: int = 3, recall: float = 0.99, audit: int = 500) -> DataFrame:
-    """Link vectors with a cosine of ``threshold`` or more and group what is linked.
+def linked_groups(distinct: DataFrame, threshold: float, passes: int, recall: float, audit: int) -> DataFrame:
+    """``key``, ``n_links`` and ``component`` of different vectors of one length.
 
-    Neighbour lists start from vectors that lie side by side in random orders.
-    In each of ``passes``, the neighbours of every vector are compared with one
-    another and the lists keep the nearest. Then about ``audit`` vectors are
-    compared with all others, and the links found join the rest. Unless the
-    search had put ``recall`` of a vector's links in its component, on average
-    over the audited vectors that have links, it goes on from new random orders.
-    Each vector counts alike there, so a large group can't hide that small ones
-    are missed. Finally each vector's links are counted exactly in its
-    component. Exact copies take part as one vector until then.
-
-    ``embeddings`` needs ``vec_id`` and ``embedding``. Vectors that are null,
-    empty, zero or hold a null or non-finite component link with nothing, and
-    neither do those of a rarer length than most. Rows that repeat an id count
-    once. Returns ``vec_id``, ``n_links``, ``component_id`` (lowest id that links
-    lead to) and ``kept`` (whether that is the vector itself).
+    ``distinct`` has ``key``, ``vec_id``, ``unit`` and ``copies``, the number of rows with this vector.
     """
-    units = stored(unit_vectors(embeddings).groupBy("vec_id").agg(F.max("unit").alias("unit")))
-    common = units.where("unit is not null").groupBy(F.length("unit").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    usable = units.where(F.length("unit") == (common["size"] if common else 0)).withColumn("key", F.md5("unit"))
-    distinct = stored(usable.groupBy("key").agg(F.min("vec_id").alias("vec_id"), F.max("unit").alias("unit"), F.count(F.lit(1)).alias("copies")))
     vectors = distinct.select("vec_id", "unit")
     links, pairs, seed = None, None, 0
     while True:
@@ -206,7 +189,37 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, passes: int =
     members = distinct.join(classes, F.col("vec_id") == F.col("node")).select("vec_id", "unit", "copies", "component")
     counted = count_links(members, threshold)
     groups = distinct.select("key", "vec_id", "copies").join(classes.withColumnRenamed("node", "vec_id"), "vec_id", "left").join(counted, "vec_id", "left")
-    groups = groups.select("key", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component"))
+    return groups.select("key", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component"))
+
+
+def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, passes: int = 3, recall: float = 0.99, audit: int = 500) -> DataFrame:
+    """Link vectors with a cosine of ``threshold`` or more and group what is linked.
+
+    Neighbour lists start from vectors that lie side by side in random orders.
+    In each of ``passes``, the neighbours of every vector are compared with one
+    another and the lists keep the nearest. Then about ``audit`` vectors are
+    compared with all others, and the links found join the rest. Unless the
+    search had put ``recall`` of a vector's links in its component, on average
+    over the audited vectors that have links, it goes on from new random orders.
+    Each vector counts alike there, so a large group can't hide that small ones
+    are missed. Finally each vector's links are counted exactly in its
+    component. Exact copies take part as one vector until then.
+
+    ``embeddings`` needs ``vec_id`` and ``embedding``. Vectors that are null,
+    empty, zero or hold a null or non-finite component link with nothing.
+    Vectors of different lengths don't link with one another; each length is
+    searched by itself. Rows that repeat an id count once. Returns ``vec_id``,
+    ``n_links``, ``component_id`` (lowest id that links lead to) and ``kept``
+    (whether that is the vector itself).
+    """
+    units = stored(unit_vectors(embeddings).groupBy("vec_id").agg(F.max("unit").alias("unit")))
+    usable = units.where("unit is not null").withColumn("key", F.md5("unit"))
+    distinct = stored(usable.groupBy("key").agg(F.min("vec_id").alias("vec_id"), F.max("unit").alias("unit"), F.count(F.lit(1)).alias("copies")))
+    size = F.length("unit")
+    several = [row["size"] for row in distinct.groupBy(size.alias("size")).count().where("count > 1").orderBy("size").collect()]
+    groups = distinct.where(~size.isin(several)).select("key", (F.col("copies") - 1).alias("n_links"), F.col("vec_id").alias("component"))
+    for bytes_each in several:
+        groups = groups.union(linked_groups(distinct.where(size == bytes_each), threshold, passes, recall, audit))
     result = units.select("vec_id", F.md5("unit").alias("key")).join(groups, "key", "left")
     component = F.coalesce("component", "vec_id")
     return result.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))

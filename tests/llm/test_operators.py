@@ -149,6 +149,8 @@ def test_embeddings_link_as_by_brute_force(spark):
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
     odd = [None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16, [1.0]]
     rows += [(1000 + i, v) for i, v in enumerate(odd)]
+    # vectors of a rarer length: three in about one direction, one in another, and a pair of copies of yet another length
+    rows += [(2000 + i, v) for i, v in enumerate([[1.0, 2.0], [2.0, 4.0], [1.0, 2.1], [2.0, -1.0], [3.0, 1.0, 1.0], [3.0, 1.0, 1.0]])]
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.9
     group = np.arange(len(unit))
@@ -156,6 +158,7 @@ def test_embeddings_link_as_by_brute_force(spark):
         group = np.array([group[row].min() for row in linked])
     got = {r.vec_id: (r.n_links, r.component_id) for r in neighbour_graph.link_embeddings(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()}
     want = {i: (int(linked[i].sum()) - 1, int(group[i])) for i in range(len(unit))} | {1000 + i: (0, 1000 + i) for i in range(len(odd))}
+    want |= {2000: (2, 2000), 2001: (2, 2000), 2002: (2, 2000), 2003: (0, 2003), 2004: (1, 2004), 2005: (1, 2004)}
     assert got == want
 
 

@@ -61,12 +61,14 @@ class Marks:
     """Places of a text, chosen by content, such that every ``length`` bytes hold one; with hashes of what is around them.
 
     Two equal runs of ``length`` bytes have a mark at the same place in them,
-    so only texts around equal marks need comparing.
+    so only texts around equal marks need comparing. A run belongs to one mark
+    alone: the one with from ``near`` to ``far`` bytes of the run before it.
     """
 
     def __init__(self, text: bytes, length: int):
         self.before, codes = length - MARK, np.frombuffer(text, np.uint8)
-        at, key, context = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+        at, near, far = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        key, context = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
         for low in range(0, len(codes) - length + 1, SEGMENT):
             # one segment, with what its marks can reach on either side
             begin, end = max(low - length, 0), min(low + SEGMENT + 2 * length, len(codes))
@@ -87,19 +89,26 @@ class Marks:
             right = np.minimum(len(codes) - begin - found, length)
             around = (sums[found + right] - sums[found - left]) * back[found - left]
             at.append(found + begin)
+            opens = np.flatnonzero(new)
+            far.append(found + begin - low - opens)
+            near.append(found + begin - low - np.r_[opens[1:], len(new)] + 1)
             key.append(grams[found])
             context.append(mixed(around + mixed((left * 4096 + right).astype(np.uint64))))
         self.at, keep = np.unique(np.concatenate(at), return_index=True)
         self.key, self.context = (np.concatenate(x)[keep].view(np.int64) for x in (key, context))
+        # a mark of two segments is listed twice, with its foremost runs first
+        again = np.r_[keep[1:], sum(map(len, at))][: len(keep)] - 1
+        self.far, self.near = np.concatenate(far)[keep], np.concatenate(near)[again]
         self.left = np.minimum(self.at, self.before)
         self.right = np.minimum(len(codes) - self.at, length)
 
 
 class Contexts:
-    """Texts around equal marks, grouped by mark, compared by prefix hashes."""
+    """Texts around equal marks, grouped by mark, compared by prefix hashes; ``rows`` has the columns left, right, near and far."""
 
-    def __init__(self, group: np.ndarray, left: list[bytes], right: list[bytes]):
-        self.group = group
+    def __init__(self, group: np.ndarray, rows: pa.RecordBatch | pa.Table):
+        self.group, self.near, self.far = group, np.asarray(rows["near"]), np.asarray(rows["far"])
+        left, right = rows["left"].to_pylist(), rows["right"].to_pylist()
         self.sides = [self.hashed([x[::-1] for x in left]), self.hashed(right)]
 
     @staticmethod
@@ -154,6 +163,17 @@ class Contexts:
             order, width = merged, 2 * width
         return order
 
+    def shared_outside(self, side: int) -> np.ndarray:
+        """The most that each text can share with one outside, when these texts are a stretch of a longer sorted list.
+
+        Whatever shares more with a text outside shares it with the first or the last one here too.
+        """
+        most, rows = np.zeros(len(self.group), np.int64), np.arange(len(self.group))
+        for end in (0, len(rows) - 1):
+            shared = self.common(side, rows, np.full(len(rows), end))
+            most = np.maximum(most, np.where(self.group == self.group[end], shared, 0))
+        return most
+
     def most_shared(self, side: int, part_of_more: bool = False) -> np.ndarray:
         """The most that each text shares with any other of its group: no other shares more than a sorted neighbour.
 
@@ -173,11 +193,12 @@ class Contexts:
 
 
 class Windows:
-    """All runs of ``length`` bytes around the marks that may occur twice, given the most each text shares on either side."""
+    """All runs of ``length`` bytes that belong to the marks and may occur twice, given the most each text shares on either side."""
 
     def __init__(self, contexts: Contexts, back: np.ndarray, on: np.ndarray, length: int):
         self.contexts, self.length = contexts, length
-        count = np.maximum(back + on - length + 1, 0)
+        back = np.minimum(back, contexts.far)
+        count = np.maximum(back - np.maximum(length - on, contexts.near) + 1, 0)
         self.row = np.repeat(np.arange(len(count)), count)
         self.before = np.repeat(back + np.cumsum(count) - count, count) - np.arange(count.sum())
         (_, _, left), (_, _, right) = contexts.sides
@@ -225,7 +246,7 @@ class Windows:
 def marked(texts: DataFrame, length: int) -> DataFrame:
     """Each different mark and context of each text, how often the text has it (1 or 2), and one place.
 
-    ``place`` holds the mark's offset and, in its lowest 10 bits, the bytes that follow up to ``length``.
+    ``place`` holds the mark's offset and, in 10 bits each, ``near``, ``far`` and the bytes that follow up to ``length``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,7 +257,7 @@ def marked(texts: DataFrame, length: int) -> DataFrame:
                 if len(text) >= length:
                     marks = Marks(text, length)
                     _, one, n = np.unique(marks.context, return_index=True, return_counts=True)
-                    found.append((np.full(len(one), doc), np.full(len(one), version), marks.key[one], marks.context[one], np.minimum(n, 2), marks.at[one] << 10 | marks.right[one]))
+                    found.append((np.full(len(one), doc), np.full(len(one), version), marks.key[one], marks.context[one], np.minimum(n, 2), ((marks.at << 10 | marks.near) << 10 | marks.far)[one] << 10 | marks.right[one]))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found)], names)
 
@@ -253,27 +274,28 @@ def shared_extents(texts: DataFrame, marks: DataFrame, length: int, together: in
         F.sum("n").over(same).alias("uses"), F.min("n").over(same).alias("rarest"),
     )
     contexts = stored(contexts.where("uses > 1"))
-    at, after = F.shiftright("place", 10), F.col("place").bitwiseAND(F.lit(1023))
+    at = F.shiftright("place", 30)
+    near, far, after = (F.shiftright("place", bits).bitwiseAND(F.lit(1023)) for bits in (20, 10, 0))
     before = F.least(at, F.lit(length - MARK))
     repeated = contexts.where("n > 1").select("key", "context", before.alias("back"), after.alias("on"))
 
     # one text for each context of the marks that have several
     texts = contexts.where("kinds > 1 and rarest = 1").join(texts, ["doc_id", "version"]).select(
-        "key", "context", "kinds",
+        "key", "context", "kinds", near.alias("near"), far.alias("far"),
         F.substring("text", at - before + 1, before).alias("left"), F.substring("text", at + 1, after).alias("right"),
     )
     # a mark in many contexts is mostly part of a short common phrase, which is too short to remove. Of any run of
     # ``length`` bytes around it, one of these two stretches is a part, so only texts that share a stretch are compared.
-    step = (length - MARK) // 2
-    stretches = [
-        F.when((F.length("left") >= step * i) & (F.length("right") >= length - step * (i + 1)), F.xxhash64(
-            F.lit(i), F.substring("left", F.length("left") - step * i + 1, F.lit(step * i)), F.substring("right", F.lit(1), F.lit(length - step * (i + 1)))
-        )) for i in range(2)
-    ]
-    whole = F.array(F.lit(0).cast("bigint"))
-    texts = texts.withColumn("part", F.explode(F.when(F.col("kinds") <= together, whole).otherwise(F.array_compact(F.array(*stretches)))))
+    step = (length - MARK + 1) // 2
+    stretches = []
+    for low, high in ((0, step), (step, length - MARK)):
+        held = (F.length("left") >= low) & (F.length("right") >= length - high) & (F.col("near") <= high) & (F.col("far") >= low)
+        shared = F.xxhash64(F.lit(low), F.substring("left", F.length("left") - low + 1, F.lit(low)), F.substring("right", F.lit(1), F.lit(length - high)))
+        stretches.append(F.when(held, F.struct(shared.alias("part"), F.greatest("near", F.lit(low)).alias("near"), F.least("far", F.lit(high)).alias("far"))))
+    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("part"), "near", "far"))
+    part = F.explode(F.when(F.col("kinds") <= together, whole).otherwise(F.array_compact(F.array(*stretches))))
+    texts = texts.select("key", "context", "left", "right", part.alias("in")).select("key", "context", "left", "right", "in.*")
     texts = texts.withColumn("alike", F.count(F.lit(1)).over(Window.partitionBy("key", "part"))).where("alike > 1")
-    texts = texts.select("key", "part", "context", "left", "right", "alike")
     few = compared_together(texts.where(F.col("alike") <= together), length)
     many = compared_across(texts.where(F.col("alike") > together), length)
     return repeated.union(few.union(many).groupBy("key", "context").agg(F.max("back").alias("back"), F.max("on").alias("on")))
@@ -281,18 +303,18 @@ def shared_extents(texts: DataFrame, marks: DataFrame, length: int, together: in
 
 def compared_together(texts: DataFrame, length: int) -> DataFrame:
     """Extents of the repeated runs in groups that fit in one task."""
-    groups = texts.groupBy("key", "part").agg(F.collect_list(F.struct("context", "left", "right")).alias("texts"))
+    groups = texts.groupBy("key", "part").agg(F.collect_list(F.struct("context", "left", "right", "near", "far")).alias("texts"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in bounded_runs(batch.column(1), 4096):
                 keys, lists = batch.column(0)[low:high], batch.column(1)[low:high]
-                rows, group = lists.flatten(), np.repeat(np.arange(high - low), lists.value_lengths())
-                contexts = Contexts(group, rows.field("left").to_pylist(), rows.field("right").to_pylist())
+                rows, group = pa.RecordBatch.from_struct_array(lists.flatten()), np.repeat(np.arange(high - low), lists.value_lengths())
+                contexts = Contexts(group, rows)
                 back, on = Windows(contexts, contexts.most_shared(0), contexts.most_shared(1), length).extents()
                 hit = np.flatnonzero(back + on)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.asarray(keys)[group[hit]]), rows.field("context").take(pa.array(hit)), pa.array(back[hit]), pa.array(on[hit])],
+                    [pa.array(np.asarray(keys)[group[hit]]), rows["context"].take(pa.array(hit)), pa.array(back[hit]), pa.array(on[hit])],
                     ["key", "context", "back", "on"],
                 )
 
@@ -304,14 +326,15 @@ def compared_across(texts: DataFrame, length: int) -> DataFrame:
 
     The cluster sorts the texts before the marks, then those after them. Sorted
     neighbours tell how much a text can share on either side, which leaves few
-    runs that may be repeated. Tasks settle the runs they hold twice, and
-    the others are counted over all tasks by a 128-bit digest of their bytes.
+    runs that may be repeated. Tasks settle the runs they hold twice. Only runs
+    that a task's first or last text shares on one side can occur in another
+    task too; those are counted over all tasks by a 128-bit digest.
     """
 
     def grouped(batch: pa.RecordBatch) -> Contexts:
         key, part = np.asarray(batch["key"]), np.asarray(batch["part"])
         group = np.cumsum(np.r_[False, (key[1:] != key[:-1]) | (part[1:] != part[:-1])])
-        return Contexts(group, batch["left"].to_pylist(), batch["right"].to_pylist())
+        return Contexts(group, batch)
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -325,6 +348,8 @@ def compared_across(texts: DataFrame, length: int) -> DataFrame:
             back, on = windows.extents()
             hit = np.flatnonzero(back + on)
             one = windows.order[windows.first]
+            elsewhere = length - windows.before[one] <= contexts.shared_outside(1)[windows.row[one]]
+            one, held = one[elsewhere], windows.times[elsewhere]
             row, before = windows.row[one], windows.before[one]
             left, right = batch["left"], batch["right"]
             runs = [blake2b(left[r].as_py()[-b:] * (b > 0) + right[r].as_py()[: length - b], digest_size=16).digest() for r, b in zip(row.tolist(), before.tolist())]
@@ -333,15 +358,15 @@ def compared_across(texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["key"].take(pa.array(rows)), batch["context"].take(pa.array(rows)), pa.array(np.r_[back[hit], before]),
-                    pa.array(np.r_[on[hit], length - before]), pa.array(np.r_[np.full(len(hit), 2), np.minimum(windows.times, 2)]), pa.array(own + runs, pa.binary()),
+                    pa.array(np.r_[on[hit], length - before]), pa.array(np.r_[np.full(len(hit), 2), np.minimum(held, 2)]), pa.array(own + runs, pa.binary()),
                 ],
                 ["key", "context", "back", "on", "n", "run"],
             )
 
     # one character for each byte, so that the text can be reversed
     backward = F.reverse(F.decode("left", "ISO-8859-1"))
-    texts = texts.select("key", "part", "context", "left", "right")
-    kind = "key bigint, part bigint, context bigint, left binary, right binary, most bigint"
+    texts = texts.select("key", "part", "context", "left", "right", "near", "far")
+    kind = "key bigint, part bigint, context bigint, left binary, right binary, near bigint, far bigint, most bigint"
     texts = texts.repartitionByRange("key", "part", backward).sortWithinPartitions("key", "part", backward).mapInArrow(bound, kind)
     texts = texts.repartitionByRange("key", "part", "right").sortWithinPartitions("key", "part", "right")
     found = texts.mapInArrow(compare, "key bigint, context bigint, back bigint, on bigint, n bigint, run binary")
@@ -398,7 +423,8 @@ def cut_text(text: bytes, cuts: pa.StructArray, length: int) -> tuple[bytes, int
     """The bytes outside all cuts, and the number of separate runs removed."""
     marks = Marks(text, length)
     context, back, on = (np.asarray(cuts.field(f)) for f in ("context", "back", "on"))
-    order = np.argsort(context)
+    # a context that is repeated as a whole may be listed with a shorter run too; the longest comes first
+    order = np.lexsort((-back - on, context))
     at = np.minimum(np.searchsorted(context[order], marks.context), len(order) - 1)
     known = context[order][at] == marks.context
     change = np.zeros(len(text) + 1, np.int64)

@@ -143,26 +143,26 @@ def late_event_impact(cs: Clickstream, thresholds_days: tuple[int, ...] = LATE_T
     many events and distinct visits are that late. Events with no event or
     receive time cannot be judged and always count as on time.
 
-    Each comparison is a set difference (``EXCEPT``) in both directions, a
-    shuffle of report rows keyed by all their columns; the reports themselves
-    are the usual partial aggregations.
+    Every report is built once for each threshold and once over all events.
+    Its key occurs once in each version, so one aggregation by key puts the
+    versions of a row side by side and counts those that differ.
     """
     lag = seconds_between("event_time", "received_time")
-    spark = cs.events.sparkSession
-    frames, sizes, changed = [], [], []
+    compared = []
     for report, key, build in _impact_reports():
         full = build(cs)
-        sizes.append(full.groupBy(F.lit(report).alias("report")).agg(F.count("*").alias("rows")))
+        versions = [full.select(F.lit(0).alias("late_after_days"), F.col(key).alias("key"), F.struct(*full.columns).alias("row"))]
         for days in thresholds_days:
-            on_time = cs.events.filter(~F.coalesce(lag > days * 86400, F.lit(False)))
-            part = build(cs.with_events(on_time)).select(*full.columns)
-            keys = full.exceptAll(part).select(key).unionByName(part.exceptAll(full).select(key))
-            changed.append(
-                keys.distinct()
-                .groupBy(F.lit(report).alias("report"), F.lit(days).alias("late_after_days"))
-                .agg(F.count("*").alias("changed_rows"))
-            )
-            frames.append((report, days))
+            part = build(cs.with_events(cs.events.filter(~F.coalesce(lag > days * 86400, F.lit(False)))))
+            versions.append(part.select(F.lit(days).alias("late_after_days"), F.col(key).alias("key"), F.struct(*full.columns).alias("row")))
+        of = {days: F.max(F.when(F.col("late_after_days") == days, F.col("row"))).alias(f"row_{days}") for days in (0, *thresholds_days)}
+        beside = reduce(DataFrame.unionByName, versions).groupBy("key").agg(*of.values())
+        counts = beside.agg(
+            F.count("row_0").alias("rows"),
+            *[F.count_if(~F.col("row_0").eqNullSafe(F.col(f"row_{days}"))).alias(f"changed_{days}") for days in thresholds_days],
+        )
+        changed = F.explode(F.array(*[F.struct(F.lit(days).alias("late_after_days"), F.col(f"changed_{days}").alias("changed_rows")) for days in thresholds_days]))
+        compared.append(counts.select(F.lit(report).alias("report"), "rows", changed.alias("c")).select("report", "rows", "c.*"))
     late = cs.events.select(
         "visit_id",
         F.explode(
@@ -172,17 +172,12 @@ def late_event_impact(cs: Clickstream, thresholds_days: tuple[int, ...] = LATE_T
     late_counts = late.groupBy("late_after_days").agg(
         F.count("*").alias("late_events"), F.count_distinct("visit_id").alias("late_visits")
     )
-    frame = spark.createDataFrame(frames, "report string, late_after_days int")
-    out = (
-        frame.join(reduce(DataFrame.unionByName, sizes), "report", "left")
-        .join(reduce(DataFrame.unionByName, changed), ["report", "late_after_days"], "left")
-        .join(late_counts, "late_after_days", "left")
-    )
+    out = reduce(DataFrame.unionByName, compared).join(late_counts, "late_after_days", "left")
     return out.select(
         "report",
         F.col("late_after_days").cast("int").alias("late_after_days"),
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("changed_rows", F.lit(0)).cast("bigint").alias("changed_rows"),
+        "rows",
+        "changed_rows",
         F.coalesce("late_events", F.lit(0)).cast("bigint").alias("late_events"),
         F.coalesce("late_visits", F.lit(0)).cast("bigint").alias("late_visits"),
     )

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickreef.session import checkpointed
+from clickreef.session import checkpointed, run_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -30,6 +30,13 @@ def stored(df: DataFrame) -> DataFrame:
     return checkpointed(df)
 
 
+def sized(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back as a table, so that Spark plans joins by its real size."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bounded_sample(df: DataFrame, row_id: str, rows: int) -> DataFrame:
     """At most about ``rows`` rows of ``df``, the same ones on every run.
 

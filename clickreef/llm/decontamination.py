@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickreef.llm.corpus import sized
+
 #: Words in a shingle; an item with fewer words is one shingle.
 SHINGLE_WORDS = 5
 #: Largest number of item shingles that is sent to every executor; beyond it the join shuffles.
@@ -76,7 +78,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     found = reduce(DataFrame.union, found)
     hits = found.join(marks, ["shingle", "width"])
     windows = hits.select("doc_id", "item", "n_words", "width", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start_word")).distinct()
+    windows = sized(windows, "benchmark_windows")
 
+    # few documents share a shingle with an item; only their texts are shuffled
+    texts = docs.select("doc_id", "text").join(windows.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", word_list(F.col("text")).alias("words"))
     inside = F.slice("words", F.col("start_word") + 1, F.col("n_words"))
     windows = windows.join(texts, "doc_id").select("doc_id", "item", "start_word", "width", F.xxhash64("words").alias("version"), inside.alias("words"))
     key = ["doc_id", "item", "start_word", "version"]

@@ -142,6 +142,51 @@ def test_benchmark_items_are_found(spark):
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_match_as_by_brute_force(spark):
+    # made-up items, put into made-up documents with up to six words changed, added or left out
+    rng = random.Random(21)
+    items = [words(rng, rng.randint(6, 60)).split() for _ in range(40)]
+    items += [items[0][:20] + items[1][:20], items[2] * 2]
+    texts = []
+    for i in range(200):
+        part = list(rng.choice(items))
+        for _ in range(i % 7):
+            at = rng.randrange(len(part))
+            part[at : at + rng.randint(0, 1)] = rng.choice([[], ["new"], ["one", "more"]])
+            part = part or ["none"]
+        texts.append(words(rng, rng.randint(1, 60)).split() + part + words(rng, rng.randint(1, 60)).split())
+
+    def shingles(run: list[str]) -> Counter:
+        return Counter(tuple(run[i : i + 5]) for i in range(len(run) - 4))
+
+    wanted = set()
+    sets = [shingles(item) for item in items]
+    for doc, text in enumerate(texts):
+        own = shingles(text)
+        for item, asked in enumerate(sets):
+            size = len(items[item])
+            windows = [shingles(text[i : i + size]) for i in range(len(text))] if own & asked else []
+            if any((w & asked).total() >= 0.8 * (w | asked).total() for w in windows):
+                wanted.add((doc, item))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, benchmark).collect()}
+    assert found == wanted and len(wanted) > 40
+
+
+def test_maximal_conversations_match_all_prefixes(spark):
+    # made-up chats over few different turns, so that many begin with one another or are equal
+    rng = random.Random(13)
+    chats = {i: [(rng.choice(["user", None]), rng.choice(["a", "b"])) for _ in range(rng.randint(1, 5))] for i in range(150)}
+    rows = [(i, place, *turn) for i, chat in chats.items() for place, turn in enumerate(chat)]
+    begun = {tuple(chat[:n]) for chat in chats.values() for n in range(1, len(chat))}
+    alike = Counter(map(tuple, chats.values()))
+    first = {tuple(chats[i]): i for i in sorted(chats, reverse=True)}
+    wanted = {(i, len(chat), alike[chat]) for chat, i in first.items() if chat not in begun}
+    kept = chat_snapshots.maximal_conversations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"))
+    assert {(r.conv_id, r.n_turns, r.n_logged) for r in kept.collect()} == wanted
+
+
 def test_embeddings_link_as_by_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((300, 16))

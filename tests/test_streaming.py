@@ -23,7 +23,7 @@ from clickreef.sources.tables import load_clickstream
 from clickreef.streaming import deltas
 from clickreef.streaming import events as st
 from clickreef.streaming import reminders
-from tests.conftest import rows_of_spark
+from tests.conftest import assert_same_rows, duck_for, rows_of_spark
 
 PARTS = 4
 
@@ -297,3 +297,25 @@ def test_rows_read_long_after_newer_ones_are_stored_and_counted(spark, cs, odd):
     # nothing is stored twice when the job is repeated
     st.store_read_out_of_order(cs.events, spark.read.parquet(os.path.join(out, "out")), os.path.join(out, "out_of_order"))
     assert spark.read.parquet(os.path.join(out, "out_of_order")).count() == behind
+
+
+#: Stream jobs that must read an event table stored as a folder of files like one stored as a file.
+FOLDER_TABLE_JOBS = [
+    (incremental.ingest_site_events, incremental.INGEST_SITE_EVENTS_SQL),
+]
+
+
+@pytest.fixture(scope="module")
+def folder_table(sf0001):
+    """The small tables with the events split into several files in a folder of the table's name."""
+    folder = tempfile.mkdtemp(prefix="clickreef-folder-table-")
+    for table in ("event_types", "page_hierarchy", "shop_users", "campaigns"):
+        os.symlink(os.path.join(sf0001, f"{table}.parquet"), os.path.join(folder, f"{table}.parquet"))
+    os.mkdir(os.path.join(folder, "site_events.parquet"))
+    _split_by_arrival(os.path.join(sf0001, "site_events.parquet"), os.path.join(folder, "site_events.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("job, sql", FOLDER_TABLE_JOBS, ids=lambda x: getattr(x, "__name__", ""))
+def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, folder_table, job, sql):
+    assert_same_rows(job(spark, folder_table), duck_for(sf0001), sql)

@@ -303,6 +303,7 @@ def test_rows_read_long_after_newer_ones_are_stored_and_counted(spark, cs, odd):
 FOLDER_TABLE_JOBS = [
     (incremental.ingest_site_events, incremental.INGEST_SITE_EVENTS_SQL),
     (streams.stream_campaign_visit_counts, streams.STREAM_CAMPAIGN_VISIT_COUNTS_SQL),
+    (streams.stream_dedupe_events, streams.STREAM_DEDUPE_EVENTS_SQL),
 ]
 
 

@@ -305,6 +305,7 @@ FOLDER_TABLE_JOBS = [
     (streams.stream_campaign_visit_counts, streams.STREAM_CAMPAIGN_VISIT_COUNTS_SQL),
     (streams.stream_dedupe_events, streams.STREAM_DEDUPE_EVENTS_SQL),
     (streams.stream_enriched_events, streams.STREAM_ENRICHED_EVENTS_SQL),
+    (streams.stream_hourly_event_counts, streams.STREAM_HOURLY_EVENT_COUNTS_SQL),
 ]
 
 

@@ -307,6 +307,7 @@ FOLDER_TABLE_JOBS = [
     (streams.stream_enriched_events, streams.STREAM_ENRICHED_EVENTS_SQL),
     (streams.stream_hourly_event_counts, streams.STREAM_HOURLY_EVENT_COUNTS_SQL),
     (streams.stream_product_funnel, streams.STREAM_PRODUCT_FUNNEL_SQL),
+    (streams.stream_visit_summary, streams.STREAM_VISIT_SUMMARY_SQL),
 ]
 
 

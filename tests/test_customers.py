@@ -71,6 +71,12 @@ def test_crawler_removal_lists_the_limit_and_adds_up(spark):
     assert kept.count() == len(rows) - 7 and crawlers.crawler_visits(kept, most_events=4).isEmpty()
 
 
+def test_events_of_a_busy_crawler_are_counted_in_parts(spark):
+    table = events(spark, [(i % 500, "busy", "a", 1, 1, 0, None) for i in range(1000)])
+    parts = [r.events for r in crawlers.event_counts(table, table.select("visit_id").distinct()).collect()]
+    assert sum(parts) == 500 and max(parts) < 50
+
+
 def test_credits_add_up_to_conversions(spark, sf001):
     cs = load_clickstream(spark, sf001)
     total = marketing.channel_attribution(cs).agg(F.sum("first_touch"), F.sum("last_touch"), F.round(F.sum("equal_share"), 6)).first()

@@ -3,35 +3,29 @@
 Both results are small (one row per product page or per campaign) but depend
 on per-visit facts that change as rows arrive: a late purchase moves a visit's
 carts from abandoned to bought, and a late earlier event can move a visit to
-another campaign. Each stream emits only the *change* of the result per
-batch; ``foreachBatch`` adds the batch's changes to the stored result,
-versioned by batch id, so a replayed batch rebuilds the same version instead
-of adding twice.
-
-The funnel's changes come from Spark's built-in stateful operators
-(deduplication and a stream-stream join). The campaign counts need a visit's
-old start day to retract it, so each visit's (start, purchased) pair is kept
-through ``applyInPandasWithState``; that state is a constant per visit and the
-state function reads a visit's rows in Arrow-sized chunks, so a hot visit
-never has to fit in memory at once.
+another campaign. Results are versioned by batch id, so a replayed batch
+rebuilds the same version instead of adding twice.
+
+The funnel's stream emits only the *change* of the result per batch, from
+Spark's built-in stateful operators (deduplication and a stream-stream join);
+``foreachBatch`` adds it to the stored result. The campaign counts are taken
+from a log of each visit's start and purchases, which a streaming aggregation
+keeps current.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clickreef.model import Clickstream
 from clickreef.operators.campaigns import attach_campaign
 from clickreef.operators.lookups import with_event_names, with_pages
-from clickreef.streaming.events import drop_resent
+from clickreef.streaming.events import campaign_visit_counts, compact_log, drop_resent, latest_rows
 
 FUNNEL_DELTA = T.StructType(
     [
@@ -105,48 +99,13 @@ def funnel_delta_stream(stream: DataFrame, cs: Clickstream) -> DataFrame:
     )
 
 
-VISIT_STATE = T.StructType(
-    [T.StructField("visit_start", T.TimestampNTZType()), T.StructField("purchased", T.BooleanType())]
-)
-
-VISIT_DELTA = T.StructType(
-    [
-        T.StructField("visit_start", T.TimestampNTZType()),
-        T.StructField("visits", T.LongType()),
-        T.StructField("purchasing_visits", T.LongType()),
-    ]
-)
-
-
-def _visit_state(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    # A visit seen for the first time always adds itself, even with no event
-    # time yet (its start, and so its campaign, is NULL until one arrives);
-    # any earlier contribution is retracted before the new one is added.
-    seen = state.exists
-    start, purchased = state.get if seen else (None, False)
-    old = (start, purchased)
-    for pdf in chunks:
-        first = pdf["event_time"].min()
-        if pd.notna(first) and (start is None or first < start):
-            start = first
-        purchased = purchased or bool(pdf["is_buy"].any())
-    state.update((start, purchased))
-    rows = []
-    if not seen or old != (start, purchased):
-        if seen:
-            rows.append((old[0], -1, -int(old[1])))
-        rows.append((start, 1, int(purchased)))
-    yield pd.DataFrame(rows, columns=[f.name for f in VISIT_DELTA.fields])
-
-
-def visit_delta_stream(stream: DataFrame, cs: Clickstream) -> DataFrame:
-    """Per batch, each touched visit's old (start, purchased) retracted and its new one added."""
+def visit_start_stream(stream: DataFrame, cs: Clickstream) -> DataFrame:
+    """Per batch, the start and the purchases so far of each touched visit."""
     kept = drop_resent(stream).filter(F.col("visit_id").isNotNull())
-    rows = with_event_names(kept, cs.event_types).select(
-        "visit_id", "event_time", F.coalesce(F.col("event_name") == cs.vocabulary.purchase, F.lit(False)).alias("is_buy")
-    )
-    return rows.groupBy("visit_id").applyInPandasWithState(
-        _visit_state, VISIT_DELTA, VISIT_STATE, "append", GroupStateTimeout.NoTimeout
+    rows = with_event_names(kept.select("visit_id", "event_time", "event_type"), cs.event_types)
+    return rows.groupBy("visit_id").agg(
+        F.min("event_time").alias("visit_start"),
+        F.count_if(F.col("event_name") == cs.vocabulary.purchase).alias("purchase"),
     )
 
 
@@ -190,6 +149,9 @@ class VersionedResult:
         previous = self.before(batch_id)
         merged = changes if previous is None else previous.unionByName(changes)
         total = merged.groupBy(*self.keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+        self.store(batch_id, total)
+
+    def store(self, batch_id: int, total: DataFrame) -> None:
         total.write.mode("overwrite").parquet(self._path(batch_id))
 
     def latest(self) -> DataFrame:
@@ -215,17 +177,25 @@ def run_funnel_delta_stream(stream: DataFrame, cs: Clickstream, out: str, checkp
 
 
 def run_campaign_delta_stream(
-    stream: DataFrame, cs: Clickstream, out: str, checkpoint: str, once: bool = True
+    stream: DataFrame, cs: Clickstream, out: str, checkpoint: str, once: bool = True, compact_every: int = 50
 ):
-    """Keep visits and purchasing visits per campaign of the visit's start current at ``out``."""
-    result = VersionedResult(stream.sparkSession, out, ["campaign"])
+    """Keep visits and purchasing visits per campaign of the visit's start current at ``out``.
+
+    The touched visits of each batch are logged in ``out/_visits``, and the
+    counts are taken from the newest row of every visit. Every
+    ``compact_every`` batches the log is folded into a base.
+    """
+    spark = stream.sparkSession
+    result, log = VersionedResult(spark, out, ["campaign"]), os.path.join(out, "_visits")
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        labelled = attach_campaign(df, "visit_start", cs.campaigns, inclusive=True)
-        changes = labelled.select(F.col("campaign_name").alias("campaign"), "visits", "purchasing_visits")
-        result.add(batch_id, changes, ["visits", "purchasing_visits"])
+        df.write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_log(log, spark, ["visit_id"], batch_id)
+        labelled = attach_campaign(latest_rows(log, spark, ["visit_id"]), "visit_start", cs.campaigns, inclusive=True)
+        result.store(batch_id, campaign_visit_counts(labelled.withColumnRenamed("campaign_name", "campaign")))
 
-    w = visit_delta_stream(stream, cs).writeStream.outputMode("append").foreachBatch(write_batch)
+    w = visit_start_stream(stream, cs).writeStream.outputMode("update").foreachBatch(write_batch)
     w = w.option("checkpointLocation", checkpoint)
     q = (w.trigger(availableNow=True) if once else w).start()
     if once:

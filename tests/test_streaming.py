@@ -155,6 +155,16 @@ def test_campaign_counts_stream_equals_counts_of_corrected_summary(spark, cs, st
     _same(got.select(*want.columns), want)
 
 
+def test_campaign_counts_do_not_change_when_the_visit_log_is_folded(spark, cs, stream_source):
+    out = tempfile.mkdtemp(prefix="clickreef-out-")
+    result = deltas.run_campaign_delta_stream(
+        _stream(spark, stream_source), cs, out, os.path.join(out, "_c"), compact_every=2
+    )
+    assert os.path.isdir(os.path.join(out, "_visits", "_base", "upto=2"))
+    want = st.campaign_visit_counts(visits.visit_summary_corrected(cs, _first_arrivals(cs)))
+    _same(result.latest().select(want.columns), want)
+
+
 def test_campaign_counts_stream_counts_visits_first_seen_without_a_time(spark, cs, odd):
     import datetime as dt
 

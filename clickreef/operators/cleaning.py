@@ -48,13 +48,12 @@ def deduplicate_events(events: DataFrame, key=tuple(ACTION_KEY)) -> DataFrame:
 
     Exact repeats and replays of one action (same visit, cookie, page, type
     and time under a new id) collapse to one row. NULL key values compare
-    equal. This is an aggregation rather than a ``row_number`` window: it
-    combines copies map-side before the shuffle, so one action replayed a
-    huge number of times is reduced in every task instead of landing whole in
-    one.
+    equal. Rows are dealt by action before they are aggregated. Text columns
+    make Spark aggregate by sorting, and a sort before the shuffle would hold
+    all rows of an input split to find the few copies among them.
     """
     others = [c for c in events.columns if c not in key]
-    kept = events.groupBy(*key).agg(
+    kept = events.repartition(*key).groupBy(*key).agg(
         F.min_by(F.struct(*others), F.col("event_id")).alias("_row")
     )
     return kept.select(*[F.col(c) if c in key else F.col("_row")[c].alias(c) for c in events.columns])

@@ -234,5 +234,11 @@ def test_skewed_visit_is_combined_before_the_shuffle(spark, sf001, capsys):
     assert "partial_count" in plan or "partial_count_if" in plan
 
 
+def test_copies_are_removed_without_sorting_before_the_shuffle(spark, sf001, capsys):
+    cleaning.deduplicate_events(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+
+
 def test_duckdb_is_available_for_checks():
     assert duckdb.connect().execute("SELECT 1").fetchone() == (1,)

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickreef.operators import markov, models, quality
+from clickreef.operators.cleaning import clean_events as clean_rows
 from clickreef.plans import analytics, cleaning, tables
 from clickreef.sources.csv_lookups import LOOKUP_FILES, parse_csv_bodies
 from clickreef.sources.tables import load_clickstream
@@ -240,5 +241,12 @@ def test_copies_are_removed_without_sorting_before_the_shuffle(spark, sf001, cap
     assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
 
 
+def test_cleaning_does_not_sort_before_the_shuffle(spark, sf001, capsys):
+    cs = load_clickstream(spark, sf001)
+    clean_rows(cs.events, cs.event_types, cs.pages)[0].explain()
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning" in plan and "Sort" not in plan.split("Exchange hashpartitioning", 1)[1]
+
+
 def test_duckdb_is_available_for_checks():
     assert duckdb.connect().execute("SELECT 1").fetchone() == (1,)

@@ -38,13 +38,14 @@ def enriched_events(cs: Clickstream, dated: bool = False, events: DataFrame | No
     ``start_date`` is the user row's exported start date read as a day-first date.
     """
     src = events if events is not None else cs.events
-    decoded = with_pages(with_event_names(src, cs.event_types), cs.pages)
     users = cs.users.select(
         F.col("cookie_id").alias("_user_cookie"),
         day_first_date("start_date").alias("start_date"),
         "user_id",
     )
-    with_users = decoded.join(users, decoded["cookie_id"] == users["_user_cookie"], "left")
+    # Many users mean a shuffle of all events, so the names are added after it.
+    with_users = src.join(users, src["cookie_id"] == users["_user_cookie"], "left")
+    decoded = with_pages(with_event_names(with_users, cs.event_types), cs.pages)
     camp = cs.campaigns.select(
         F.col("products").alias("_camp_product"),
         "campaign_id",
@@ -52,9 +53,9 @@ def enriched_events(cs: Clickstream, dated: bool = False, events: DataFrame | No
         F.col("start_date").alias("_camp_start"),
         "end_date",
     )
-    cond = with_users["product_id"] == camp["_camp_product"]
+    cond = decoded["product_id"] == camp["_camp_product"]
     if dated:
-        day = F.to_date(with_users["event_time"])
+        day = F.to_date(decoded["event_time"])
         cond = cond & (day >= camp["_camp_start"]) & (day <= camp["end_date"])
-    joined = with_users.join(camp, cond, "left")
+    joined = decoded.join(camp, cond, "left")
     return joined.select(*EVENT_COLUMNS, *ENRICHED_EXTRA)

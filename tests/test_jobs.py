@@ -248,5 +248,13 @@ def test_cleaning_does_not_sort_before_the_shuffle(spark, sf001, capsys):
     assert "Exchange hashpartitioning" in plan and "Sort" not in plan.split("Exchange hashpartitioning", 1)[1]
 
 
+def test_events_meet_users_before_names_widen_them(spark, sf001, capsys):
+    from clickreef.operators import enrich
+
+    enrich.enriched_events(load_clickstream(spark, sf001)).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert "_user_cookie" in joins[-1]
+
+
 def test_duckdb_is_available_for_checks():
     assert duckdb.connect().execute("SELECT 1").fetchone() == (1,)

@@ -10,12 +10,22 @@ from pyspark.sql import functions as F
 
 from clickreef.functions.text import is_blank
 from clickreef.model import Clickstream
-from clickreef.operators.cleaning import deduplicate_events
+from clickreef.operators.cleaning import ACTION_KEY, deduplicate_events
 from clickreef.operators.lookups import with_event_names, with_pages
 from clickreef.operators.sequences import time_slice
 from clickreef.session import checkpointed
 
 
+def page_views(cs: Clickstream) -> DataFrame:
+    """The page views of visits, without copies.
+
+    Copies agree in type, page and visit, so only page views are compared, without the columns that no trip needs.
+    """
+    named = with_event_names(cs.events, cs.event_types, "inner").where(F.col("event_name") == cs.vocabulary.page_view)
+    views = with_pages(named.where(~is_blank("visit_id")), cs.pages, "inner", columns=["page_name"])
+    return deduplicate_events(views.select("event_id", *ACTION_KEY))
+
+
 def numbered_views(views: DataFrame, slice_hours: int = 24) -> DataFrame:
     """``visit_id``, ``slice``, ``page_id`` and ``place`` in the visit; directly repeated views of a page count once.
 
@@ -60,9 +70,7 @@ def navigation_detours(cs: Clickstream) -> DataFrame:
     A trip leads from a view of a page to the next view of another one, with neither of them in between. Each time
     slice of a visit starts with the latest earlier view of every page, so slices are worked on by themselves.
     """
-    named = with_event_names(deduplicate_events(cs.events), cs.event_types, "inner").where(F.col("event_name") == cs.vocabulary.page_view)
-    views = with_pages(named.where(~is_blank("visit_id")), cs.pages, "inner", columns=["page_name"])
-    numbered = checkpointed(numbered_views(views))
+    numbered = checkpointed(numbered_views(page_views(cs)))
     last = numbered.groupBy("visit_id", F.col("slice").alias("old"), "page_id").agg(F.max("place").alias("place"))
     carried = numbered.select("visit_id", "slice").distinct().join(last, "visit_id").where("old < slice")
     carried = carried.groupBy("visit_id", "slice", "page_id").agg(F.max("place").alias("place"))

@@ -248,6 +248,15 @@ def test_cleaning_does_not_sort_before_the_shuffle(spark, sf001, capsys):
     assert "Exchange hashpartitioning" in plan and "Sort" not in plan.split("Exchange hashpartitioning", 1)[1]
 
 
+def test_trips_shuffle_only_the_columns_of_page_views(spark, sf001, capsys):
+    from clickreef.operators import detours
+
+    detours.page_views(load_clickstream(spark, sf001)).explain()
+    plan = capsys.readouterr().out
+    assert "page_url" not in plan and "received_time" not in plan
+    assert "event_name" in plan.split("Exchange", 1)[1]
+
+
 def test_events_meet_users_before_names_widen_them(spark, sf001, capsys):
     from clickreef.operators import enrich
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickreef.functions.text import blank_to_null, label_normal_form
 from clickreef.model import EVENT_COLUMNS
+from clickreef.operators.spread import dealt_by, tasks_for
 
 ACTION_KEY = ["visit_id", "cookie_id", "page_id", "event_type", "event_time"]
 
@@ -43,17 +44,20 @@ def standardize_event_names(events: DataFrame, event_types: DataFrame) -> DataFr
     return keyed.join(names, "_label_key", "left").select(*events.columns, "event_name")
 
 
-def deduplicate_events(events: DataFrame, key=tuple(ACTION_KEY)) -> DataFrame:
+def deduplicate_events(events: DataFrame, key=tuple(ACTION_KEY), table: DataFrame | None = None) -> DataFrame:
     """Keep the row with the lowest ``event_id`` per action key.
 
     Exact repeats and replays of one action (same visit, cookie, page, type
     and time under a new id) collapse to one row. NULL key values compare
     equal. Rows are dealt by action before they are aggregated. Text columns
     make Spark aggregate by sorting, and a sort before the shuffle would hold
-    all rows of an input split to find the few copies among them.
+    all rows of an input split to find the few copies among them. The number
+    of tasks follows the rows of ``table``, the stored table that ``events``
+    come from (by default ``events`` themselves).
     """
     others = [c for c in events.columns if c not in key]
-    kept = events.repartition(*key).groupBy(*key).agg(
+    tasks = tasks_for(events if table is None else table)
+    kept = dealt_by(events, tasks, *key).groupBy(*key).agg(
         F.min_by(F.struct(*others), F.col("event_id")).alias("_row")
     )
     return kept.select(*[F.col(c) if c in key else F.col("_row")[c].alias(c) for c in events.columns])
@@ -94,7 +98,7 @@ def clean_events(
     flagged = checked.withColumn("reason", F.when(reasons != "", reasons))
     quarantine = flagged.filter(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason")
     valid = flagged.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS, "event_name")
-    deduped = deduplicate_events(valid)
+    deduped = deduplicate_events(valid, table=events)
     mismatch = F.when(
         F.col("event_label").isNotNull(),
         label_normal_form("event_label") != label_normal_form("event_name"),

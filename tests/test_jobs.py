@@ -248,6 +248,15 @@ def test_cleaning_does_not_sort_before_the_shuffle(spark, sf001, capsys):
     assert "Exchange hashpartitioning" in plan and "Sort" not in plan.split("Exchange hashpartitioning", 1)[1]
 
 
+def test_cleaning_uses_more_tasks_for_a_longer_table(spark, sf001, capsys, monkeypatch):
+    from clickreef.operators import spread
+
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 1000)
+    cs = load_clickstream(spark, sf001)
+    clean_rows(cs.events, cs.event_types, cs.pages)[0].explain()
+    assert f", {-(-cs.events.count() // 1000)}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_trips_shuffle_only_the_columns_of_page_views(spark, sf001, capsys):
     from clickreef.operators import detours
 

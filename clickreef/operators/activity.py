@@ -87,7 +87,8 @@ def time_to_purchase(cs: Clickstream) -> DataFrame:
         F.min("event_time").alias("visit_start"),
         F.min(F.when(_purchase_flag(cs), F.col("event_time"))).alias("first_purchase_time"),
     ).filter(F.col("first_purchase_time").isNotNull())
-    before = rows_before_first(ev, ev, _purchase_flag(cs), order_cols=("event_time",)).filter(F.col("_first").isNotNull())
+    before = rows_before_first(ev, ev, _purchase_flag(cs), order_cols=("event_time",), table=cs.events)
+    before = before.filter(F.col("_first").isNotNull())
     before = before.groupBy("visit_id").agg(F.count("*").alias("events_before_purchase"))
     return firsts.join(before, "visit_id", "left").select(
         "visit_id",

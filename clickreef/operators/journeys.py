@@ -25,7 +25,7 @@ def _page_views(cs: Clickstream) -> DataFrame:
 
 def common_event_sequences(cs: Clickstream, k: int = 10) -> DataFrame:
     """The ``k`` most frequent pairs of consecutive event names within a visit."""
-    pairs = consecutive_pairs(_named_events(cs), "visit_id", ["event_name"])
+    pairs = consecutive_pairs(_named_events(cs), "visit_id", ["event_name"], table=cs.events)
     seq = F.concat_ws(" > ", F.col("first.event_name"), F.col("second.event_name"))
     return (
         pairs.groupBy(seq.alias("sequence"))
@@ -49,7 +49,7 @@ def top_navigation_paths(cs: Clickstream, depth: int = 5, k: int = 10) -> DataFr
 def section_flow(cs: Clickstream) -> DataFrame:
     """Moves between site sections on consecutive page views of a visit."""
     pv = _page_views(cs).withColumn("section", section_of("page_name", "product_category"))
-    pairs = consecutive_pairs(pv, "visit_id", ["section"])
+    pairs = consecutive_pairs(pv, "visit_id", ["section"], table=cs.events)
     moves = pairs.select(
         F.col("first.section").alias("from_section"), F.col("second.section").alias("to_section")
     ).filter(F.col("from_section") != F.col("to_section"))

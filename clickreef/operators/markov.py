@@ -34,8 +34,8 @@ def page_moves(cs: Clickstream) -> DataFrame:
     )
     named = with_event_names(ev, cs.event_types, "inner")
     steps = with_pages(named, cs.pages, "inner", columns=["page_name"])
-    cut = rows_before_first(steps, named, F.col("event_name") == v.purchase)
-    inner = consecutive_pairs(cut, "visit_id", ["page_id"]).select(
+    cut = rows_before_first(steps, named, F.col("event_name") == v.purchase, table=cs.events)
+    inner = consecutive_pairs(cut, "visit_id", ["page_id"], table=cs.events).select(
         F.col("first.page_id").alias("from_page"), F.col("second.page_id").alias("to_page")
     )
     ends = cut.groupBy("visit_id").agg(

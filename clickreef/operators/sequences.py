@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickreef.operators.spread import dealt_by, tasks_for
+
 DEFAULT_SLICE_HOURS = 1
 
 
@@ -31,20 +33,24 @@ def consecutive_pairs(
     value_cols: list[str],
     order_cols=("event_time", "event_id"),
     slice_hours: int = DEFAULT_SLICE_HOURS,
+    table: DataFrame | None = None,
 ) -> DataFrame:
     """Every two consecutive rows of a visit, ordered by ``order_cols``.
 
     Returns ``visit_col``, ``first`` and ``second`` (structs of ``value_cols``).
     Rows with equal order keys keep a stable order, so exact repeats stay as
-    separate steps.
+    separate steps. The number of tasks follows the rows of ``table``, the
+    stored table that ``df`` comes from (by default ``df`` itself).
     """
     ts = order_cols[0]
+    tasks = tasks_for(df if table is None else table)
     x = df.select(
         visit_col,
         time_slice(ts, slice_hours).alias("_slice"),
         F.struct(*order_cols).alias("_ord"),
         F.struct(*value_cols).alias("_val"),
     )
+    x = dealt_by(x, tasks, visit_col, "_slice")
     in_slice = Window.partitionBy(visit_col, "_slice").orderBy("_ord")
     inner = x.select(
         visit_col,
@@ -56,7 +62,7 @@ def consecutive_pairs(
         F.max_by("_val", "_ord").alias("_tail"),
     )
     across = Window.partitionBy(visit_col).orderBy("_slice")
-    boundary = ends.select(
+    boundary = dealt_by(ends, tasks, visit_col).select(
         visit_col,
         F.col("_tail").alias("first"),
         F.lead("_head").over(across).alias("second"),
@@ -71,19 +77,26 @@ def rows_before_first(
     visit_col: str = "visit_id",
     order_cols=("event_time", "event_id"),
     slice_hours: int = DEFAULT_SLICE_HOURS,
+    table: DataFrame | None = None,
 ) -> DataFrame:
     """``rows`` that come before the visit's first row of ``events`` for which ``match`` holds.
 
     ``rows`` must be among ``events``. Adds ``_first``, the ``order_cols`` of that row; it is null in visits
     without one, which stay whole. The join is on (visit, time slice), so a
-    visit with very many rows is spread over tasks.
+    visit with very many rows is spread over tasks. Their number follows the
+    rows of ``table``, the stored table that ``rows`` come from (by default
+    ``rows`` themselves).
     """
+    tasks = tasks_for(rows if table is None else table)
     part = F.coalesce(time_slice(order_cols[0], slice_hours), F.lit(-1)).alias("_slice")
     key = F.struct(*order_cols)
     first = events.select(visit_col, part, F.when(match, key).alias("_first"))
-    first = first.groupBy(visit_col, "_slice").agg(F.min("_first").alias("_first"))
-    first = first.withColumn("_first", F.min("_first").over(Window.partitionBy(visit_col)))
-    joined = rows.select("*", part).join(first, [visit_col, "_slice"]).drop("_slice")
+    first = dealt_by(first, tasks, visit_col, "_slice").groupBy(visit_col, "_slice").agg(F.min("_first").alias("_first"))
+    first = dealt_by(first, tasks, visit_col).withColumn("_first", F.min("_first").over(Window.partitionBy(visit_col)))
+    parts = rows.select("*", part)
+    if tasks:  # a short table may need no shuffle for the join
+        parts = dealt_by(parts, tasks, visit_col, "_slice")
+    joined = parts.join(first, [visit_col, "_slice"]).drop("_slice")
     return joined.filter(F.col("_first").isNull() | (key < F.col("_first")))
 
 

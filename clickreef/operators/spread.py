@@ -1,8 +1,8 @@
 """Deal rows to tasks so that a task's share doesn't grow with the table.
 
 A task keeps the rows it sorts in memory. The session's number of shuffle
-partitions is fixed, so on a table that outgrows it every task would sort more
-and more rows.
+partitions is fixed, and adaptive execution merges partitions by their
+compressed size, so on a long table every task would sort more and more rows.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ ROWS_PER_TASK = 500_000
 
 
 def tasks_for(table: DataFrame) -> int | None:
-    """Tasks that rows of ``table`` need, or None if the session's own number is enough.
+    """Tasks that rows of ``table`` need, or None if there is a core for each, so that Spark may choose.
 
     Counts the rows, which for a stored table only reads the file footers.
     """
     needed = -(-table.count() // ROWS_PER_TASK)
-    return needed if needed > int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+    return needed if needed > table.sparkSession.sparkContext.defaultParallelism else None
 
 
 def dealt_by(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
-    """``df`` with equal ``keys`` in one task, over ``tasks`` tasks or the session's own number."""
+    """``df`` with equal ``keys`` in one task, over ``tasks`` tasks or as many as Spark chooses."""
     return df.repartition(tasks, *keys) if tasks else df.repartition(*keys)

@@ -257,6 +257,18 @@ def test_cleaning_uses_more_tasks_for_a_longer_table(spark, sf001, capsys, monke
     assert f", {-(-cs.events.count() // 1000)}), REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
+def test_moves_are_the_same_with_more_tasks_for_a_longer_table(spark, sf0001, capsys, monkeypatch):
+    from clickreef.operators import spread
+
+    cs = load_clickstream(spark, sf0001)
+    few = sorted(markov.page_moves(cs).collect())
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)
+    moves = markov.page_moves(cs)
+    assert sorted(moves.collect()) == few
+    moves.explain()
+    assert f", {-(-cs.events.count() // 100)}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_trips_shuffle_only_the_columns_of_page_views(spark, sf001, capsys):
     from clickreef.operators import detours
 
